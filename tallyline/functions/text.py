@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space in the Unicode sense, including the no-break space U+00A0,
-# which Java's \s alone does not match.
-UNICODE_EDGE_SPACE = r"^[\s\p{Z}\x{0085}\x{FEFF}]+|[\s\p{Z}\x{0085}\x{FEFF}]+$"
+# Leading and trailing white space in the Unicode sense: ASCII tab to carriage return, next
+# line U+0085, and every space separator (\p{Z}, which includes the no-break space U+00A0).
+UNICODE_SPACE_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+UNICODE_EDGE_SPACE = f"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$"
 
 
 def _col(c: Column | str) -> Column:

@@ -59,15 +59,37 @@ def _money_sql(col: str) -> str:
     )
 
 
+_ISO = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+
+def money_sql(col: str) -> str:
+    """DuckDB: money text to DECIMAL(10,2), NULL when it is not a plain or exponent number."""
+    return _money_sql(col)
+
+
+def utc_ts_sql(col: str) -> str:
+    """DuckDB: ISO text with ``Z`` or an offset to a UTC timestamp, NULL otherwise."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, '{_ISO}(Z|[+-][0-9]{{2}}:[0-9]{{2}})') "
+        f"THEN timezone('UTC', try_strptime(regexp_replace({col}, 'Z$', '+00:00'), "
+        f"'%Y-%m-%dT%H:%M:%S%z')) END"
+    )
+
+
+def local_ts_sql(col: str, offset: str = "-05:00") -> str:
+    """DuckDB: zone-less ISO text at a fixed offset to a UTC timestamp, NULL otherwise."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, '{_ISO}') "
+        f"THEN timezone('UTC', try_strptime({col} || '{offset}', '%Y-%m-%dT%H:%M:%S%z')) END"
+    )
+
+
 NORMALIZED_FEEDS_SQL = f"""
 ledger AS (
   SELECT nullif(order_id, '') AS order_id,
          nullif(user_id, '') AS user_id,
          {_money_sql('amount')} AS amount,
-         CASE WHEN regexp_full_match(timestamp_utc,
-                   '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
-              THEN timezone('UTC', try_strptime(regexp_replace(timestamp_utc, 'Z$', '+00:00'),
-                                                '%Y-%m-%dT%H:%M:%S%z')) END AS timestamp_utc,
+         {utc_ts_sql('timestamp_utc')} AS timestamp_utc,
          batch_id
   FROM ledger_feed),
 settlements AS (
@@ -75,10 +97,7 @@ settlements AS (
          nullif(order_id, '') AS order_id,
          {_money_sql('settled_amount')} AS settled_amount,
          {_money_sql('fee')} AS fee,
-         CASE WHEN regexp_full_match(timestamp_est,
-                   '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
-              THEN timezone('UTC', try_strptime(timestamp_est || '-05:00', '%Y-%m-%dT%H:%M:%S%z'))
-              END AS timestamp_utc,
+         {local_ts_sql('timestamp_est')} AS timestamp_utc,
          nullif(gateway, '') AS gateway,
          batch_id
   FROM settlement_feed)"""
