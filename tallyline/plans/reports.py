@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import metrics, rules
 from tallyline.operators.pairing import keyed_pairs, merged_pairs, pair_feeds
+from tallyline.plans.pipeline import snapshot_of
 from tallyline.plans.tables import (
     LATEST_LANDING_SQL,
     NORMALIZED_FEEDS_SQL,
@@ -22,7 +23,6 @@ from tallyline.plans.tables import (
     silver_ledger,
     silver_settlements,
 )
-from tallyline.schemas import SNAPSHOT_ORDER
 
 
 def paired_feeds(spark: SparkSession, root: str) -> DataFrame:
@@ -158,12 +158,7 @@ def multi_gateway_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def break_snapshot_rows(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
     """The first ``n`` amount-rule breaks in a total order, without their label."""
-    breaks = rules.amount_rule_breaks(merged_pairs(paired_feeds(spark, root)))
-    return (
-        breaks.drop("discrepancy_reason")
-        .orderBy(*[F.asc_nulls_last(c) for c in SNAPSHOT_ORDER])
-        .limit(n)
-    )
+    return snapshot_of(silver_ledger(spark, root), silver_settlements(spark, root), n)
 
 
 # --- reference SQL -------------------------------------------------------------------------

@@ -31,11 +31,18 @@ def build_session(master: str | None = None, app: str = "tallyline", **conf: str
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
+    """The cluster's shared folder for job outputs.
+
+    This is ``spark.checkpoint.dir`` when the cluster names one. Otherwise it is the catalog's
+    warehouse folder, which the catalog already requires every executor to reach.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
+            "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set; "
+            "set one to a folder every executor can reach"
         )
     return base.rstrip("/")
 

@@ -123,3 +123,44 @@ def table_exists(spark: SparkSession, name: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+# Error conditions that mean "the table or folder is not there", as opposed to a failure while
+# reading something that is there.
+_NOT_FOUND = ("TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND", "PATH_NOT_FOUND")
+
+
+def _not_found(err: AnalysisException) -> bool:
+    condition = err.getCondition() or ""
+    return condition.startswith(_NOT_FOUND)
+
+
+def read_breaks_with_fallback(
+    spark: SparkSession, gold_table: str, snapshot_path: str
+) -> tuple[DataFrame, str]:
+    """Breaks from the gold table, else from the snapshot, else none; and which one answered.
+
+    Gold rows come back as stored, with lower-case column names and source ``gold``. When gold
+    cannot be resolved, the snapshot's rows come back labelled by the amount rule (``Other`` for a
+    row that does not break) with source ``snapshot``; the snapshot is a capped sample. With
+    neither, the result is empty with source ``none``. Any other error is raised.
+    """
+    from tallyline.operators.rules import label_snapshot
+    from tallyline.schemas import MERGED_PAIRS
+
+    try:
+        gold = scan_table(spark, gold_table)
+        gold.schema
+        return gold.withColumn("source", F.lit("gold")), "gold"
+    except AnalysisException as err:
+        if not _not_found(err):
+            raise
+    try:
+        snap = read_parquet_folder(spark, snapshot_path)
+        snap.schema
+        return label_snapshot(snap).withColumn("source", F.lit("snapshot")), "snapshot"
+    except AnalysisException as err:
+        if not _not_found(err):
+            raise
+    empty = spark.createDataFrame([], MERGED_PAIRS)
+    return label_snapshot(empty).withColumn("source", F.lit("none")), "none"
