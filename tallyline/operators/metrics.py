@@ -166,3 +166,33 @@ def largest_mismatches(breaks: DataFrame, n: int = 100) -> DataFrame:
 
 def zero_money() -> F.Column:
     return F.lit(Decimal("0.00")).cast("decimal(20,2)")
+
+
+def rule_break_counts(pairs: DataFrame) -> DataFrame:
+    """Break rows per rule (``key``, ``amount``) and reason, from one pass over the pairing.
+
+    Each pair carries both rules' labels; the two are stacked and counted together, so both
+    rules are checked over the same rows with a single aggregation.
+    """
+    from tallyline.operators.rules import amount_rule_filter, amount_rule_reason, key_rule_reason
+
+    labels = F.array(
+        F.struct(F.lit("key").alias("rule"), key_rule_reason().alias("reason")),
+        F.struct(
+            F.lit("amount").alias("rule"),
+            F.when(amount_rule_filter(), amount_rule_reason()).alias("reason"),
+        ),
+    )
+    return (
+        pairs.select(F.inline(labels))
+        .filter(F.col("reason").isNotNull())
+        .groupBy("rule", F.col("reason").alias("discrepancy_reason"))
+        .agg(F.count(F.lit(1)).alias("break_count"))
+    )
+
+
+def finance_metrics(breaks: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Leaked, orphaned, net and gross slipped value of key-rule breaks, and all fees."""
+    return business_metrics_summary(breaks, settlements).select(
+        "leaked_amount", "orphaned_amount", "net_slippage", "gross_slippage", "total_fees"
+    )

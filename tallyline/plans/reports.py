@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import metrics, rules
+from tallyline.operators.normalize import normalize_ledger, normalize_settlements
 from tallyline.operators.pairing import keyed_pairs, merged_pairs, pair_feeds
 from tallyline.plans.pipeline import snapshot_of
 from tallyline.plans.tables import (
@@ -375,3 +376,16 @@ LIMIT 1000"""
 
 NORMALIZE_LEDGER_SQL = NORMALIZED_LEDGER_SQL
 NORMALIZE_SETTLEMENTS_SQL = NORMALIZED_SETTLEMENTS_SQL
+
+
+def feed_break_counts(ledger_raw: DataFrame, settlements_raw: DataFrame) -> DataFrame:
+    """Break counts per rule and reason for any pair of raw feeds, normalized first."""
+    pairs = pair_feeds(normalize_ledger(ledger_raw), normalize_settlements(settlements_raw))
+    return metrics.rule_break_counts(pairs)
+
+
+def feed_finance_metrics(ledger_raw: DataFrame, settlements_raw: DataFrame) -> DataFrame:
+    """The key-rule finance metrics for any pair of raw feeds, normalized first."""
+    settlements = normalize_settlements(settlements_raw)
+    pairs = pair_feeds(normalize_ledger(ledger_raw), settlements)
+    return metrics.finance_metrics(rules.key_rule_breaks(pairs), settlements)
