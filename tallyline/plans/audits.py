@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.operators import audits, dedup, rules
+from tallyline.operators import audits, dedup, rematch, rules
 from tallyline.operators.pairing import pair_feeds
 from tallyline.plans.tables import (
     LATEST_LANDING_SQL,
@@ -147,6 +147,13 @@ def ledger_upsert_by_order(spark: SparkSession, root: str) -> DataFrame:
 
 # --- reference SQL -------------------------------------------------------------------------
 
+def orphan_rematch(spark: SparkSession, root: str, window_days: int = 8) -> DataFrame:
+    """Links between unpaired orders and unpaired settlements of equal amount, 0-8 days apart."""
+    return rematch.orphan_rematch(
+        silver_ledger(spark, root), silver_settlements(spark, root), window_days
+    )
+
+
 _PAIRS = f"""WITH {NORMALIZED_FEEDS_SQL},
 matched AS (
   SELECT l.order_id, l.user_id, l.amount, l.timestamp_utc AS order_timestamp,

@@ -50,3 +50,17 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run's outputs."""
     return f"{shared_root(spark)}/tallyline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def use_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint()`` at the cluster's shared folder and return that folder.
+
+    Keeps a checkpoint folder already set on the context; otherwise uses the shared root.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{shared_root(spark)}/tallyline/checkpoints"
+    sc.setCheckpointDir(folder)
+    return folder
