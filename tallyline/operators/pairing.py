@@ -106,9 +106,12 @@ def keyed_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def merged_pairs(pairs: DataFrame) -> DataFrame:
-    """The pairing with one merged id: the ledger's, else the settlement's."""
-    return pairs.select(
-        F.coalesce("ledger_order_id", "settlement_order_id").alias("order_id"),
+    """The pairing with one merged id: the ledger's, else the settlement's.
+
+    Side columns that the inputs did not carry (user, settlement id, times) are left out, so
+    feeds with only ids and amounts pair and label the same way.
+    """
+    side = [
         "user_id",
         "amount",
         "order_timestamp",
@@ -116,6 +119,10 @@ def merged_pairs(pairs: DataFrame) -> DataFrame:
         "settled_amount",
         "fee",
         "settlement_timestamp",
+    ]
+    return pairs.select(
+        F.coalesce("ledger_order_id", "settlement_order_id").alias("order_id"),
+        *[c for c in side if c in pairs.columns],
     )
 
 
