@@ -19,9 +19,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+EDGE_SPACE_CHARS = " \t\n\x0b\f\r"
+
+
 def money_text(c: Column | str) -> Column:
     """The value with surrounding white space removed, which money parsing ignores."""
-    return F.regexp_replace(_col(c).cast("string"), EDGE_SPACE_PATTERN, "")
+    return F.btrim(_col(c).cast("string"), F.lit(EDGE_SPACE_CHARS))
 
 
 def parse_money(c: Column | str, strict: bool = False, name: str = "amount") -> Column:

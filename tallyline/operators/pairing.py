@@ -13,13 +13,14 @@ It is not planned as one full outer join, because that plan does not scale:
 
 Instead the pairing is the union of
 
-1. keyed ledger rows LEFT JOIN keyed settlement rows (matched pairs and ledger-only rows), which
-   adaptive skew handling may split on the ledger side;
-2. keyed settlement rows LEFT ANTI JOIN the distinct ledger ids (settlement-only rows); the ids are
-   pre-aggregated map-side, so a hot id arrives once per map task, not once per row;
-3. rows with a NULL id from either side, which never enter a shuffle.
-
-Both keyed inputs feed two branches from the same plan, so Spark reuses their shuffle output.
+1. ledger rows LEFT JOIN settlement rows (matched pairs and ledger-only rows), which adaptive
+   skew handling may split on the ledger side;
+2. settlement rows LEFT ANTI JOIN the distinct ledger ids (settlement-only rows); the ids are
+   pre-aggregated map-side, so a hot id arrives once per map task, not once per row.
+
+A NULL id is shuffled on a salt unique to the row, so such rows spread over all
+partitions instead of one, and the join condition keeps them from matching. The settlement
+side of both branches is the same shuffle, which Spark reuses.
 """
 
 from __future__ import annotations
@@ -63,25 +64,28 @@ def full_outer_pairs(
     clash = set(left.columns) & set(right.columns)
     if clash:
         raise ValueError(f"pairing inputs share column names: {sorted(clash)}")
-    lk, rk = F.col(left_key), F.col(right_key)
-    left_keyed = left.filter(lk.isNotNull())
-    right_keyed = right.filter(rk.isNotNull())
-
-    left_rows = left_keyed.join(right_keyed, lk == rk, "left")
-    left_ids = left_keyed.select(lk.alias("__pair_key")).distinct()
-    right_only = right_keyed.join(left_ids, rk == F.col("__pair_key"), "left_anti")
-
-    out_cols = left.columns + right.columns
-    parts = [
-        left_rows.select(*out_cols),
-        right_only.select(*_nulls(left), *right.columns),
-        left.filter(lk.isNull()).select(*left.columns, *_nulls(right)),
-        right.filter(rk.isNull()).select(*_nulls(left), *right.columns),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lk = F.col(left_key)
+    # Shuffle keys: (False, id) for a row with an id; for a NULL id, (True, a salt unique to the
+    # row and its side), which spreads such rows and can never equal any other key.
+    left_salted = left.withColumn("__lk", _shuffle_key(left, left_key, "L"))
+    right_salted = right.withColumn("__rk", _shuffle_key(right, right_key, "R"))
+
+    left_rows = left_salted.join(right_salted, F.col("__lk") == F.col("__rk"), "left")
+    left_ids = left_salted.filter(lk.isNotNull()).select(F.col("__lk").alias("__pair_key"))
+    right_only = right_salted.join(
+        left_ids.distinct(), F.col("__rk") == F.col("__pair_key"), "left_anti"
+    )
+    return left_rows.select(*left.columns, *right.columns).unionByName(
+        right_only.select(*_nulls(left), *right.columns)
+    )
+
+
+def _shuffle_key(df: DataFrame, key: str, side: str):
+    # The row's position in its input split: reads no column, so column pruning is unaffected.
+    salt = F.concat(F.lit(side), F.monotonically_increasing_id().cast("string"))
+    return F.struct(
+        F.col(key).isNull().alias("no_id"), F.coalesce(F.col(key), salt).alias("id")
+    )
 
 
 def _nulls(df: DataFrame):
