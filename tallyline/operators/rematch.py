@@ -108,23 +108,25 @@ def greedy_links(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     for _ in range(max_rounds):
         first_l = remaining.groupBy("l_end").agg(F.min("rank").alias("l_first"))
         first_s = remaining.groupBy("s_end").agg(F.min("rank").alias("s_first"))
-        kept = (
+        marked = (
             remaining.join(first_l, "l_end")
             .join(first_s, "s_end")
-            .where((F.col("rank") == F.col("l_first")) & (F.col("rank") == F.col("s_first")))
+            .withColumn(
+                "kept", (F.col("rank") == F.col("l_first")) & (F.col("rank") == F.col("s_first"))
+            )
             .drop("l_first", "s_first")
             .checkpoint()
         )
+        kept = marked.filter("kept").drop("kept")
         if kept.isEmpty():
             break
         kept_parts.append(kept)
         remaining = (
-            remaining.join(kept.select("l_end"), "l_end", "left_anti")
+            marked.filter("NOT kept")
+            .drop("kept")
+            .join(kept.select("l_end"), "l_end", "left_anti")
             .join(kept.select("s_end"), "s_end", "left_anti")
-            .checkpoint()
         )
-        if remaining.isEmpty():
-            break
     else:
         raise RuntimeError(f"re-matching did not settle within {max_rounds} rounds")
     if not kept_parts:
