@@ -97,10 +97,16 @@ def break_metrics(breaks: DataFrame) -> DataFrame:
 def business_metrics_summary(breaks: DataFrame, settlements: DataFrame) -> DataFrame:
     """The four finance metrics in one row.
 
-    Both inputs reduce to exactly one row each before they meet, so the final join pairs one row
-    with one row and nothing grows with the data.
+    Both inputs reduce to one row each; the two rows are stacked and folded into one with a
+    global aggregate, so nothing is joined and nothing grows with the data.
     """
-    return break_metrics(breaks).join(fee_transparency(settlements), how="inner")
+    left, right = break_metrics(breaks), fee_transparency(settlements)
+
+    def nulls(df: DataFrame):
+        return [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields]
+
+    stacked = left.select("*", *nulls(right)).unionByName(right.select(*nulls(left), "*"))
+    return stacked.agg(*[F.max(c).alias(c) for c in left.columns + right.columns])
 
 
 def leakage_by_user(breaks_with_user: DataFrame) -> DataFrame:
