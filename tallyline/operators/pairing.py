@@ -13,14 +13,15 @@ It is not planned as one full outer join, because that plan does not scale:
 
 Instead the pairing is the union of
 
-1. ledger rows LEFT JOIN settlement rows (matched pairs and ledger-only rows), which adaptive
-   skew handling may split on the ledger side;
-2. settlement rows LEFT ANTI JOIN the distinct ledger ids (settlement-only rows); the ids are
-   pre-aggregated map-side, so a hot id arrives once per map task, not once per row.
-
-A NULL id is shuffled on a salt unique to the row, so such rows spread over all
-partitions instead of one, and the join condition keeps them from matching. The settlement
-side of both branches is the same shuffle, which Spark reuses.
+1. ledger rows INNER JOIN settlement rows (the matched pairs); adaptive skew handling can split a
+   hot id on either side of an inner join;
+2. ledger rows LEFT ANTI JOIN the distinct settlement ids (ledger-only rows);
+3. settlement rows LEFT ANTI JOIN the distinct ledger ids (settlement-only rows).
+
+The distinct ids are pre-aggregated map-side, so a hot id crosses the shuffle once per map task,
+not once per row. A NULL id is shuffled on a salt unique to the row, so such rows spread over all
+partitions, and the salt can never equal another key. Each side's rows are shuffled once on the
+key and that shuffle is reused by its join and its anti join.
 """
 
 from __future__ import annotations
@@ -70,13 +71,21 @@ def full_outer_pairs(
     left_salted = left.withColumn("__lk", _shuffle_key(left, left_key, "L"))
     right_salted = right.withColumn("__rk", _shuffle_key(right, right_key, "R"))
 
-    left_rows = left_salted.join(right_salted, F.col("__lk") == F.col("__rk"), "left")
+    matched = left_salted.join(right_salted, F.col("__lk") == F.col("__rk"), "inner")
     left_ids = left_salted.filter(lk.isNotNull()).select(F.col("__lk").alias("__pair_key"))
+    right_ids = right_salted.filter(F.col(right_key).isNotNull()).select(
+        F.col("__rk").alias("__pair_key")
+    )
+    left_only = left_salted.join(
+        right_ids.distinct(), F.col("__lk") == F.col("__pair_key"), "left_anti"
+    )
     right_only = right_salted.join(
         left_ids.distinct(), F.col("__rk") == F.col("__pair_key"), "left_anti"
     )
-    return left_rows.select(*left.columns, *right.columns).unionByName(
-        right_only.select(*_nulls(left), *right.columns)
+    return (
+        matched.select(*left.columns, *right.columns)
+        .unionByName(left_only.select(*left.columns, *_nulls(right)))
+        .unionByName(right_only.select(*_nulls(left), *right.columns))
     )
 
 

@@ -49,6 +49,23 @@ def key_rule_reason(
     return expr.otherwise(F.lit(otherwise)) if otherwise is not None else expr
 
 
+def key_rule_filter(
+    ledger_key: str = "ledger_order_id",
+    settlement_key: str = "settlement_order_id",
+    tolerance=None,
+) -> Column:
+    """Key rule as a predicate: either id missing, or both amounts present and different.
+
+    Written as a plain OR (not as "has a label") so that the optimizer can fold it to true on
+    rows where one id is known to be missing.
+    """
+    return (
+        F.col(ledger_key).isNull()
+        | F.col(settlement_key).isNull()
+        | amounts_differ(tolerance=tolerance)
+    )
+
+
 def amount_rule_reason(otherwise: str | None = None) -> Column:
     """Amount-rule label: NULL amount is Missing in Internal, NULL settled amount Missing in Gateway."""
     expr = (
@@ -78,7 +95,7 @@ def key_rule_breaks(pairs: DataFrame, as_of=None, tolerance=None) -> DataFrame:
     and matched pairs with a NULL amount are not breaks.
     """
     reason = key_rule_reason(tolerance=tolerance)
-    return pairs.filter(reason.isNotNull()).select(
+    return pairs.filter(key_rule_filter(tolerance=tolerance)).select(
         F.coalesce("ledger_order_id", "settlement_order_id").alias("order_id"),
         F.col("amount").alias("internal_amount"),
         F.col("settled_amount").alias("gateway_amount"),

@@ -121,7 +121,7 @@ def business_metrics_summary(spark: SparkSession, root: str) -> DataFrame:
 def _breaks_with_side_columns(spark: SparkSession, root: str, *extra: str) -> DataFrame:
     pairs = paired_feeds(spark, root)
     reason = rules.key_rule_reason()
-    return pairs.filter(reason.isNotNull()).select(
+    return pairs.filter(rules.key_rule_filter()).select(
         F.col("amount").alias("internal_amount"),
         F.col("settled_amount").alias("gateway_amount"),
         reason.alias("discrepancy_reason"),
