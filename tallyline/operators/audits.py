@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tallyline.functions.money import fee_at_rate, is_bad_money, sum_money
 from tallyline.functions.text import hygiene_key
@@ -330,3 +331,65 @@ def approx_lag_quantiles(
     return per_gw.select(
         "gateway", F.explode(F.arrays_zip(q_arr.alias("q"), F.col("__v").alias("lag_hours"))).alias("z")
     ).select("gateway", F.col("z.q").alias("q"), F.col("z.lag_hours").alias("lag_hours"))
+
+
+def gateway_fee_rates(settlements: DataFrame) -> DataFrame:
+    """Per gateway and UTC settlement day: fees charged over the cash they were charged on.
+
+    Only rows with both a fee and a settled amount count, so a missing value cannot bend the
+    rate. The rate is exact decimal division rounded to six places, half away from zero, and NULL
+    on a day with nothing settled. ``rate_change`` is the move from the gateway's previous day
+    with priced rows: a processor changing its pricing shows as a step here before single rows
+    fail the fee audit. The window runs over the daily totals (one row per gateway and day),
+    never over settlement rows.
+    """
+    priced = settlements.filter(
+        F.col("timestamp_utc").isNotNull()
+        & F.col("fee").isNotNull()
+        & F.col("settled_amount").isNotNull()
+    )
+    daily = priced.groupBy("gateway", utc_date("timestamp_utc").alias("settlement_date")).agg(
+        F.count(F.lit(1)).alias("priced_rows"),
+        sum_money("settled_amount").alias("settled_total"),
+        sum_money("fee").alias("fee_total"),
+    )
+    rate = F.when(
+        F.col("settled_total") != 0, F.round(F.col("fee_total") / F.col("settled_total"), 6)
+    ).cast("decimal(12,6)")
+    previous = Window.partitionBy("gateway").orderBy("settlement_date")
+    with_rate = daily.withColumn("fee_rate", rate)
+    return with_rate.withColumn(
+        "rate_change",
+        (F.col("fee_rate") - F.lag("fee_rate").over(previous)).cast("decimal(13,6)"),
+    )
+
+
+def settlement_lag_profile(ledger: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Per gateway and UTC order day: how long matched orders took to settle.
+
+    Counts pairs settled within 2 hours (the normal case), within a day, later than a day, and
+    before the order (a clock or key fault), with the mean and the longest lag in hours. Every
+    figure is a count, sum or maximum, so a gateway-day holding most pairs still aggregates in
+    many tasks; no exact median is taken because it would gather a whole group in one place.
+    """
+    pairs = matched_pairs(ledger, settlements).filter(
+        F.col("order_timestamp").isNotNull() & F.col("settlement_timestamp").isNotNull()
+    )
+    lag = hours_between("settlement_timestamp", "order_timestamp")
+
+    def count_if(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    return (
+        pairs.select("gateway", utc_date("order_timestamp").alias("order_date"), lag.alias("lag"))
+        .groupBy("gateway", "order_date")
+        .agg(
+            F.count(F.lit(1)).alias("pair_count"),
+            count_if(F.col("lag") < 0).alias("settled_before_order"),
+            count_if((F.col("lag") >= 0) & (F.col("lag") <= 2)).alias("within_2h"),
+            count_if((F.col("lag") > 2) & (F.col("lag") <= 24)).alias("within_24h"),
+            count_if(F.col("lag") > 24).alias("after_24h"),
+            F.avg("lag").alias("mean_lag_hours"),
+            F.max("lag").alias("max_lag_hours"),
+        )
+    )

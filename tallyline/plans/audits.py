@@ -122,6 +122,16 @@ def approx_settlement_lag_quantiles(spark: SparkSession, root: str) -> DataFrame
     return audits.approx_lag_quantiles(silver_ledger(spark, root), silver_settlements(spark, root))
 
 
+def gateway_fee_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per gateway and settlement day: effective fee rate and its change from the day before."""
+    return audits.gateway_fee_rates(silver_settlements(spark, root))
+
+
+def settlement_lag_by_gateway_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per gateway and order day: matched pairs by settlement lag band, mean and longest lag."""
+    return audits.settlement_lag_profile(silver_ledger(spark, root), silver_settlements(spark, root))
+
+
 def _ranked(spark, root, rows):
     return dedup.with_merge_rank(rows, feed_batches(spark, root))
 
@@ -347,3 +357,36 @@ SELECT x.order_id, user_id, amount, timestamp_utc, batch_id FROM ranked_ledger x
 JOIN latest USING (order_id) WHERE (x.landed_at, x.batch_id) = latest.r
 UNION ALL
 SELECT order_id, user_id, amount, timestamp_utc, batch_id FROM ranked_ledger WHERE order_id IS NULL"""
+
+# Integer cents keep the rate exact: round half away from zero of fee / settled to 1e-6.
+GATEWAY_FEE_RATE_SQL = f"""WITH {NORMALIZED_FEEDS_SQL},
+d AS (SELECT gateway, timestamp_utc::DATE AS settlement_date, count(*)::BIGINT AS priced_rows,
+             sum(settled_amount)::DECIMAL(20,2) AS settled_total,
+             sum(fee)::DECIMAL(20,2) AS fee_total
+      FROM settlements
+      WHERE timestamp_utc IS NOT NULL AND fee IS NOT NULL AND settled_amount IS NOT NULL
+      GROUP BY 1, 2),
+c AS (SELECT *, (fee_total * 100)::HUGEINT AS a, (settled_total * 100)::HUGEINT AS b FROM d),
+r AS (SELECT gateway, settlement_date, priced_rows, settled_total, fee_total,
+             (CASE WHEN b <> 0 THEN
+                (CASE WHEN (a < 0) <> (b < 0) THEN -1 ELSE 1 END
+                 * ((abs(a) * 2000000 + abs(b)) // (2 * abs(b))))::DECIMAL(18,0) * 0.000001
+              END)::DECIMAL(12,6) AS fee_rate
+      FROM c)
+SELECT *, (fee_rate - lag(fee_rate) OVER (PARTITION BY gateway ORDER BY settlement_date))
+          ::DECIMAL(13,6) AS rate_change
+FROM r"""
+
+SETTLEMENT_LAG_PROFILE_SQL = (
+    _PAIRS
+    + f""", p AS (SELECT gateway, order_timestamp::DATE AS order_date, {_HOURS} AS lag
+             FROM matched
+             WHERE order_timestamp IS NOT NULL AND settlement_timestamp IS NOT NULL)
+SELECT gateway, order_date, count(*)::BIGINT AS pair_count,
+       count(*) FILTER (WHERE lag < 0)::BIGINT AS settled_before_order,
+       count(*) FILTER (WHERE lag >= 0 AND lag <= 2)::BIGINT AS within_2h,
+       count(*) FILTER (WHERE lag > 2 AND lag <= 24)::BIGINT AS within_24h,
+       count(*) FILTER (WHERE lag > 24)::BIGINT AS after_24h,
+       avg(lag) AS mean_lag_hours, max(lag) AS max_lag_hours
+FROM p GROUP BY 1, 2"""
+)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tallyline.functions.money import sum_money
 from tallyline.functions.times import utc_midnight
 from tallyline.operators.normalize import normalize_ledger
 from tallyline.operators.rules import amounts_differ
@@ -171,6 +172,68 @@ def break_history_job(spark: SparkSession, root: str) -> DataFrame:
     return read_break_history(spark, path)
 
 
+# Age bands of an open break, in whole days since it was first open: (lowest age, label).
+AGE_BANDS = [
+    (0, "0-1 days"),
+    (2, "2-3 days"),
+    (4, "4-7 days"),
+    (8, "8-14 days"),
+    (15, "15-30 days"),
+    (31, "over 30 days"),
+]
+
+
+def age_band(age: F.Column) -> tuple[F.Column, F.Column]:
+    """The band label and its lowest age for an age in days."""
+    label, low = F.lit(None).cast("string"), F.lit(None).cast("int")
+    for lowest, name in AGE_BANDS:
+        label = F.when(age >= lowest, F.lit(name)).otherwise(label)
+        low = F.when(age >= lowest, F.lit(lowest)).otherwise(low)
+    return label, low
+
+
+def break_aging(spans: DataFrame, as_of) -> DataFrame:
+    """Breaks open on ``as_of`` per reason and age band, with their value and oldest open date.
+
+    Each break keeps the date it was first open, so its age needs no earlier runs; the result
+    is a grouped aggregate (partial, map-side) of the spans open on that day.
+    """
+    day = F.lit(as_of).cast("date")
+    open_now = (F.col("start") <= day) & (F.col("until").isNull() | (F.col("until") > day))
+    label, low = age_band(F.datediff(day, F.col("start")))
+    return (
+        spans.filter(open_now)
+        .select(
+            "discrepancy_reason",
+            label.alias("age_band"),
+            low.alias("min_age_days"),
+            "internal_amount",
+            "gateway_amount",
+            "start",
+        )
+        .groupBy("discrepancy_reason", "age_band", "min_age_days")
+        .agg(
+            F.count(F.lit(1)).alias("break_count"),
+            sum_money("internal_amount").alias("internal_total"),
+            sum_money("gateway_amount").alias("gateway_total"),
+            F.min("start").alias("oldest_open_date"),
+        )
+        .select(day.alias("as_of_date"), "*")
+    )
+
+
+def break_aging_by_reason(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Breaks open on the last business date (or ``as_of``) per reason and age band.
+
+    This is the list an operations team works down: the oldest unexplained breaks first.
+    """
+    manifest = feed_batches(spark, root)
+    if as_of is None:
+        as_of = manifest.agg(F.max("business_date")).first()[0]
+    spans = open_break_spans(silver_ledger(spark, root), silver_settlements(spark, root), manifest)
+    return break_aging(spans, as_of)
+
+
 # --- silver built one landed file at a time --------------------------------------------------
 
 SILVER_BY_FILE_COLUMNS = [
@@ -296,3 +359,33 @@ SELECT run_date, coalesce(lid, sid) AS order_id, amount AS internal_amount,
        settled_amount AS gateway_amount, fee AS gateway_fee, reason AS discrepancy_reason,
        (run_date + 1)::TIMESTAMP AS reconciled_at
 FROM labelled WHERE reason IS NOT NULL"""
+
+# Breaks open on the last business date, each dated by when it first opened: a mismatch when its
+# later file landed, a missing row when its own file landed.
+BREAK_AGING_SQL = f"""WITH {NORMALIZED_FEEDS_SQL},
+d AS (SELECT max(business_date) AS as_of FROM feed_batches),
+l AS (SELECT ledger.*, f.business_date AS l_date FROM ledger JOIN feed_batches f USING (batch_id)),
+s AS (SELECT settlements.*, f.business_date AS s_date
+      FROM settlements JOIN feed_batches f USING (batch_id)),
+pairs AS (
+  SELECT l.order_id AS lid, l.amount, l.l_date, s.order_id AS sid, s.settled_amount, s.s_date
+  FROM l FULL OUTER JOIN s ON l.order_id = s.order_id),
+labelled AS (
+  SELECT *, CASE WHEN lid IS NULL THEN 'Missing in Internal'
+                 WHEN sid IS NULL THEN 'Missing in Gateway'
+                 WHEN amount <> settled_amount THEN 'Amount Mismatch' END AS reason,
+         CASE WHEN l_date IS NULL THEN s_date WHEN s_date IS NULL THEN l_date
+              ELSE greatest(l_date, s_date) END AS opened
+  FROM pairs),
+aged AS (SELECT *, (SELECT as_of FROM d) - opened AS age FROM labelled WHERE reason IS NOT NULL)
+SELECT (SELECT as_of FROM d) AS as_of_date, reason AS discrepancy_reason,
+       CASE WHEN age >= 31 THEN 'over 30 days' WHEN age >= 15 THEN '15-30 days'
+            WHEN age >= 8 THEN '8-14 days' WHEN age >= 4 THEN '4-7 days'
+            WHEN age >= 2 THEN '2-3 days' WHEN age >= 0 THEN '0-1 days' END AS age_band,
+       CASE WHEN age >= 31 THEN 31 WHEN age >= 15 THEN 15 WHEN age >= 8 THEN 8
+            WHEN age >= 4 THEN 4 WHEN age >= 2 THEN 2 WHEN age >= 0 THEN 0 END AS min_age_days,
+       count(*)::BIGINT AS break_count,
+       coalesce(sum(amount), 0)::DECIMAL(20,2) AS internal_total,
+       coalesce(sum(settled_amount), 0)::DECIMAL(20,2) AS gateway_total,
+       min(opened) AS oldest_open_date
+FROM aged GROUP BY ALL"""

@@ -51,6 +51,9 @@ JOBS = [
     (audits.daily_match_rate, audits.DAILY_MATCH_RATE_SQL),
     (audits.settlement_upsert_by_id, audits.SETTLEMENT_UPSERT_SQL),
     (audits.ledger_upsert_by_order, audits.LEDGER_UPSERT_SQL),
+    (audits.gateway_fee_rate_by_day, audits.GATEWAY_FEE_RATE_SQL),
+    (audits.settlement_lag_by_gateway_day, audits.SETTLEMENT_LAG_PROFILE_SQL),
+    (history.break_aging_by_reason, history.BREAK_AGING_SQL),
     (jobs.read_ledger_csv_job, jobs.LEDGER_CSV_ROUND_TRIP_SQL),
     (jobs.read_settlement_csv_job, jobs.SETTLEMENT_CSV_ROUND_TRIP_SQL),
     (jobs.write_feed_csv_job, jobs.SETTLEMENT_CSV_AS_TEXT_SQL),
