@@ -38,11 +38,13 @@ def candidates(
 ) -> tuple[DataFrame, DataFrame]:
     """Ledger and settlement rows with amount and time whose id has no partner on the other side."""
     led = ledger.select("order_id", "amount", F.col("timestamp_utc").alias("order_time"))
+    fee = F.col("fee") if "fee" in settlements.columns else F.lit(None).cast("decimal(10,2)")
     sett = settlements.select(
         "settlement_id",
         F.col("order_id").alias("s_order_id"),
         F.col("settled_amount").alias("s_amount"),
         F.col("timestamp_utc").alias("settled_time"),
+        fee.alias("s_fee"),
     )
     s_ids = settlements.select(F.col("order_id").alias("pid")).where("pid IS NOT NULL").distinct()
     l_ids = ledger.select(F.col("order_id").alias("pid")).where("pid IS NOT NULL").distinct()
@@ -82,6 +84,8 @@ def candidate_links(
         "s_end",
         "order_id",
         "settlement_id",
+        "s_order_id",
+        "s_fee",
         "amount",
         "order_time",
         "settled_time",
@@ -137,6 +141,14 @@ def greedy_links(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     return out
 
 
+def kept_links(
+    ledger: DataFrame, settlements: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS
+) -> DataFrame:
+    """The greedy links with both ends' columns (order, settlement, amount, times, fee)."""
+    led, sett = candidates(ledger, settlements)
+    return greedy_links(candidate_links(led, sett, window_days))
+
+
 def orphan_rematch(
     ledger: DataFrame, settlements: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS
 ) -> DataFrame:
@@ -145,11 +157,52 @@ def orphan_rematch(
     Returns the ledger ``order_id``, the ``settlement_id``, the shared ``amount`` and the gap in
     hours from order to settlement.
     """
-    led, sett = candidates(ledger, settlements)
-    links = candidate_links(led, sett, window_days)
-    return greedy_links(links).select(
+    return kept_links(ledger, settlements, window_days).select(
         "order_id",
         "settlement_id",
         "amount",
         hours_between("settled_time", "order_time").alias("gap_hours"),
     )
+
+
+def breaks_after_rematch(breaks: DataFrame, links: DataFrame) -> DataFrame:
+    """Key-rule break rows less the two breaks that each re-matching link explains.
+
+    A link joins an unpaired order (a Missing in Gateway row, or Missing in Internal when its id
+    is NULL) and an unpaired settlement (a Missing in Internal row). Such break rows carry no
+    time or row id, so rows equal in every column are interchangeable: per distinct break row,
+    as many copies are removed as links point at it. Both sides are counted with map-side
+    combining, and copies are numbered in chunks, so a repeated row never lands whole in one task.
+    """
+    ledger_ends = links.groupBy("order_id", "amount").agg(F.count(F.lit(1)).alias("n")).select(
+        F.col("order_id"),
+        F.col("amount").alias("internal_amount"),
+        F.lit(None).cast("decimal(10,2)").alias("gateway_amount"),
+        F.lit(None).cast("decimal(10,2)").alias("gateway_fee"),
+        F.when(F.col("order_id").isNull(), F.lit("Missing in Internal"))
+        .otherwise(F.lit("Missing in Gateway"))
+        .alias("discrepancy_reason"),
+        "n",
+    )
+    settlement_ends = links.groupBy("s_order_id", "amount", "s_fee").agg(
+        F.count(F.lit(1)).alias("n")
+    ).select(
+        F.col("s_order_id").alias("order_id"),
+        F.lit(None).cast("decimal(10,2)").alias("internal_amount"),
+        F.col("amount").alias("gateway_amount"),
+        F.col("s_fee").alias("gateway_fee"),
+        F.lit("Missing in Internal").alias("discrepancy_reason"),
+        "n",
+    )
+    keys = ["order_id", "internal_amount", "gateway_amount", "gateway_fee", "discrepancy_reason"]
+    removed = ledger_ends.unionByName(settlement_ends).groupBy(*keys).agg(F.sum("n").alias("n"))
+    numbered = number_copies(breaks)
+    match = None
+    for k in keys:
+        cond = numbered[k].eqNullSafe(removed[k])
+        match = cond if match is None else match & cond
+    return (
+        numbered.join(removed, match, "left")
+        .where(F.col("copy_no") > F.coalesce(removed["n"], F.lit(0)))
+        .select(*[numbered[c] for c in breaks.columns])
+    )

@@ -164,6 +164,19 @@ def orphan_rematch(spark: SparkSession, root: str, window_days: int = 8) -> Data
     )
 
 
+def rematched_breaks(spark: SparkSession, root: str, window_days: int = 8, as_of=None) -> DataFrame:
+    """Key-rule breaks left once re-matching links explain an order and a settlement.
+
+    An order and a settlement that lost their shared id show up as two breaks; each link found
+    by ``orphan_rematch`` removes both, and every other break stays as it is.
+    """
+    ledger, settlements = silver_ledger(spark, root), silver_settlements(spark, root)
+    as_of = latest_landing(spark, root) if as_of is None else as_of
+    breaks = rules.key_rule_breaks(pair_feeds(ledger, settlements), as_of=as_of)
+    links = rematch.kept_links(ledger, settlements, window_days)
+    return rematch.breaks_after_rematch(breaks, links)
+
+
 _PAIRS = f"""WITH {NORMALIZED_FEEDS_SQL},
 matched AS (
   SELECT l.order_id, l.user_id, l.amount, l.timestamp_utc AS order_timestamp,

@@ -82,3 +82,97 @@ def test_odd_tables(spark, data_root):
     )
     got = _got(orphan_rematch(ledger, settlements))
     assert got == _greedy(ledger.collect(), settlements.collect())
+
+
+def _greedy_rows(ledger, settlements, days=8):
+    """The ledger and settlement rows each greedy link joins, in plain Python."""
+    s_ids = {r.order_id for r in settlements if r.order_id is not None}
+    l_ids = {r.order_id for r in ledger if r.order_id is not None}
+    lc = [(i, r) for i, r in enumerate(ledger) if r.amount is not None
+          and r.timestamp_utc is not None and (r.order_id is None or r.order_id not in s_ids)]
+    sc = [(j, r) for j, r in enumerate(settlements) if r.settled_amount is not None
+          and r.timestamp_utc is not None and (r.order_id is None or r.order_id not in l_ids)]
+    links = []
+    for i, l in lc:
+        for j, s in sc:
+            gap = (s.timestamp_utc - l.timestamp_utc).total_seconds()
+            if l.amount == s.settled_amount and 0 <= gap <= days * 86400:
+                links.append(((gap, l.order_id is None, l.order_id or "", s.settlement_id is None,
+                               s.settlement_id or ""), i, j, l, s))
+    links.sort(key=lambda x: x[0])
+    used_l, used_s, out = set(), set(), []
+    for _, i, j, l, s in links:
+        if i not in used_l and j not in used_s:
+            used_l.add(i)
+            used_s.add(j)
+            out.append((l, s))
+    return out
+
+
+def _break_tuple(r):
+    return (r.order_id, r.internal_amount, r.gateway_amount, r.gateway_fee, r.discrepancy_reason)
+
+
+def _expected_after(breaks, ledger, settlements):
+    left = Counter(_break_tuple(r) for r in breaks)
+    for l, s in _greedy_rows(ledger, settlements):
+        reason = "Missing in Internal" if l.order_id is None else "Missing in Gateway"
+        left[(l.order_id, l.amount, None, None, reason)] -= 1
+        left[(s.order_id, None, s.settled_amount, s.fee, "Missing in Internal")] -= 1
+    assert all(n >= 0 for n in left.values())
+    return +left
+
+
+def test_breaks_after_rematch_small(spark):
+    from tallyline.operators.pairing import pair_feeds
+    from tallyline.operators.rematch import breaks_after_rematch, kept_links
+    from tallyline.operators.rules import key_rule_breaks
+
+    t0 = datetime(2026, 11, 1, 10, 0, 0)
+    d = Decimal
+    ledger = spark.createDataFrame(
+        [
+            ("A", "u1", d("10.00"), t0),
+            ("A", "u1", d("10.00"), t0),  # repeated row: two ends, two breaks
+            (None, "u2", d("20.00"), t0),
+            ("M", "u3", d("30.00"), t0),
+            ("N", "u4", None, t0),
+        ],
+        "order_id string, user_id string, amount decimal(10,2), timestamp_utc timestamp",
+    )
+    settlements = spark.createDataFrame(
+        [
+            ("S1", None, d("10.00"), d("0.20"), t0 + timedelta(hours=2)),
+            ("S2", "x", d("10.00"), d("0.20"), t0 + timedelta(hours=3)),
+            ("S3", "x", d("10.00"), d("0.20"), t0 + timedelta(hours=3)),
+            ("S4", None, d("20.00"), None, t0 + timedelta(days=1)),
+            ("S5", "M", d("31.00"), d("0.62"), t0),
+        ],
+        "settlement_id string, order_id string, settled_amount decimal(10,2), "
+        "fee decimal(10,2), timestamp_utc timestamp",
+    )
+    breaks = key_rule_breaks(pair_feeds(ledger, settlements))
+    got = breaks_after_rematch(breaks, kept_links(ledger, settlements))
+    want = _expected_after(breaks.collect(), ledger.collect(), settlements.collect())
+    assert Counter(_break_tuple(r) for r in got.collect()) == want
+    # Both copies of A are linked, to S1 and S2; S3, the amount mismatch on M and the
+    # unpriced order N (no amount, so no link) stay.
+    assert want == Counter({("x", None, d("10.00"), d("0.20"), "Missing in Internal"): 1,
+                            ("M", d("30.00"), d("31.00"), d("0.62"), "Amount Mismatch"): 1,
+                            ("N", None, None, None, "Missing in Gateway"): 1})
+
+
+def test_rematched_breaks_job(spark, data_root):
+    from tallyline.plans.audits import rematched_breaks
+    from tallyline.plans.reports import key_rule_breaks
+
+    for root in (f"{data_root}/odd", f"{data_root}/sf0.001"):
+        ledger = silver_ledger(spark, root).collect()
+        settlements = silver_settlements(spark, root).collect()
+        breaks = key_rule_breaks(spark, root).collect()
+        got = rematched_breaks(spark, root)
+        assert got.columns == ["order_id", "internal_amount", "gateway_amount", "gateway_fee",
+                               "discrepancy_reason", "reconciled_at"]
+        assert Counter(_break_tuple(r) for r in got.collect()) == _expected_after(
+            breaks, ledger, settlements
+        )
