@@ -5,11 +5,19 @@ gateway and a settlement missing in the ledger. Re-matching proposes links betwe
 leftovers: same amount, settled 0 to 8 days after the order. Links are taken greedily, smallest
 gap first (then ledger order id, then settlement id, NULLs last), each end used at most once.
 
-The greedy pass is computed in rounds that Spark can spread out. In every round, a link that is
-the first remaining link of both its ends is kept, since no earlier link can take either end;
-links touching a kept end are dropped, and the rest go to the next round. This keeps exactly
-the links the one-at-a-time greedy pass keeps. Every round is two grouped minimums and a few
-joins, none of which gathers one amount, order or time span into a single task.
+Within one amount, lay the orders and settlements on one time line, an order as an opening
+bracket and a settlement as a closing one. The pair with the smallest gap is always an order
+directly followed by a settlement, and taking it leaves the others as they were; so the greedy
+pass pairs the brackets exactly as bracket matching does, keeping the pairs at most 8 days apart.
+Equal times are ordered so that the tie-breaks pick the inner pair: orders before settlements,
+the preferred order last among its equals and the preferred settlement first.
+
+Bracket matching needs no candidate pairs. A running total of +1 per order and -1 per
+settlement gives each order the level it opens and each settlement the level it closes; on one
+level the brackets alternate (after at most one leading settlement that closes below every
+earlier level), so each order's partner is the next row in (amount, level, time-line) order.
+Both running totals are global scans (``tallyline.operators.prefix``), so an amount that holds a
+third of all rows is still spread over the whole cluster.
 """
 
 from __future__ import annotations
@@ -18,21 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import hours_between
-from tallyline.operators.synth import number_copies, row_key, unique_id
-from tallyline.session import use_checkpoint_dir
+from tallyline.operators.prefix import running_totals
+from tallyline.operators.synth import number_copies
 
 DEFAULT_WINDOW_DAYS = 8
 _DAY_US = 86_400_000_000
 
 
-def _ends(rows: DataFrame, prefix: str) -> DataFrame:
-    """Rows with a unique end id; identical rows become separate ends."""
-    cols = rows.columns
-    return number_copies(rows).withColumn("end_id", unique_id(prefix, 0, row_key(cols))).drop(
-        "copy_no"
-    )
-
-
 def candidates(
     ledger: DataFrame, settlements: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -54,91 +54,38 @@ def candidates(
     sett_c = sett.where("s_amount IS NOT NULL AND settled_time IS NOT NULL").join(
         l_ids, F.col("s_order_id") == F.col("pid"), "left_anti"
     )
-    return _ends(led_c, "L"), _ends(sett_c, "S")
-
-
-def candidate_links(
-    led: DataFrame, sett: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS
-) -> DataFrame:
-    """Every ledger/settlement candidate pair with equal amount and a gap of 0 to the window.
-
-    Times are cut into buckets one window wide, so a settlement can only link to an order of its
-    own bucket or the one before: an equi-join on (amount, bucket), which adaptive execution can
-    split when one amount is common.
-    """
-    width = window_days * _DAY_US
-    order_bucket = F.floor(F.unix_micros("order_time") / F.lit(width))
-    led_b = led.withColumn(
-        "bucket", F.explode(F.array(order_bucket, order_bucket + 1))
-    ).withColumnRenamed("end_id", "l_end")
-    sett_b = sett.withColumn(
-        "s_bucket", F.floor(F.unix_micros("settled_time") / F.lit(width))
-    ).withColumnRenamed("end_id", "s_end")
-    gap_us = F.unix_micros("settled_time") - F.unix_micros("order_time")
-    joined = led_b.join(
-        sett_b,
-        (F.col("amount") == F.col("s_amount")) & (F.col("bucket") == F.col("s_bucket")),
+    return led_c, sett_c
+
+
+def _time_line(led: DataFrame, sett: DataFrame) -> DataFrame:
+    """Orders and settlements as one set of bracket rows with their sort columns."""
+    none_text = F.lit(None).cast("string")
+    none_money = F.lit(None).cast("decimal(10,2)")
+    none_time = F.lit(None).cast("timestamp")
+    orders = led.select(
+        F.col("amount").alias("amt"),
+        F.unix_micros("order_time").alias("t"),
+        F.lit(0).alias("side"),
+        # Preferred order (non-NULL id, then smallest id) sorts last among equal times.
+        F.col("order_id").isNotNull().alias("k1"),
+        F.col("order_id").alias("k2"),
+        F.lit(1).alias("step"),
+        "order_id", "amount", "order_time",
+        none_text.alias("settlement_id"), none_text.alias("s_order_id"),
+        none_money.alias("s_fee"), none_time.alias("settled_time"),
     )
-    return joined.where((gap_us >= 0) & (gap_us <= width)).select(
-        "l_end",
-        "s_end",
-        "order_id",
-        "settlement_id",
-        "s_order_id",
-        "s_fee",
-        "amount",
-        "order_time",
-        "settled_time",
-        F.struct(
-            gap_us.alias("gap"),
-            F.col("order_id").isNull().alias("o_null"),
-            F.col("order_id").alias("o"),
-            F.col("settlement_id").isNull().alias("s_null"),
-            F.col("settlement_id").alias("s"),
-            F.col("l_end").alias("le"),
-            F.col("s_end").alias("se"),
-        ).alias("rank"),
+    settles = sett.select(
+        F.col("s_amount").alias("amt"),
+        F.unix_micros("settled_time").alias("t"),
+        F.lit(1).alias("side"),
+        # Preferred settlement (non-NULL id, then smallest id) sorts first among equal times.
+        F.col("settlement_id").isNull().alias("k1"),
+        F.col("settlement_id").alias("k2"),
+        F.lit(-1).alias("step"),
+        none_text.alias("order_id"), F.col("s_amount").alias("amount"), none_time.alias("order_time"),
+        "settlement_id", "s_order_id", "s_fee", "settled_time",
     )
-
-
-def greedy_links(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """The links a greedy pass in ``rank`` order keeps, each end used at most once.
-
-    Lineage is cut after every round with ``checkpoint()``, into the cluster's checkpoint folder.
-    """
-    use_checkpoint_dir(links.sparkSession)
-    kept_parts: list[DataFrame] = []
-    remaining = links
-    for _ in range(max_rounds):
-        first_l = remaining.groupBy("l_end").agg(F.min("rank").alias("l_first"))
-        first_s = remaining.groupBy("s_end").agg(F.min("rank").alias("s_first"))
-        marked = (
-            remaining.join(first_l, "l_end")
-            .join(first_s, "s_end")
-            .withColumn(
-                "kept", (F.col("rank") == F.col("l_first")) & (F.col("rank") == F.col("s_first"))
-            )
-            .drop("l_first", "s_first")
-            .checkpoint()
-        )
-        kept = marked.filter("kept").drop("kept")
-        if kept.isEmpty():
-            break
-        kept_parts.append(kept)
-        remaining = (
-            marked.filter("NOT kept")
-            .drop("kept")
-            .join(kept.select("l_end"), "l_end", "left_anti")
-            .join(kept.select("s_end"), "s_end", "left_anti")
-        )
-    else:
-        raise RuntimeError(f"re-matching did not settle within {max_rounds} rounds")
-    if not kept_parts:
-        return links.limit(0)
-    out = kept_parts[0]
-    for part in kept_parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return orders.unionByName(settles).withColumn("tie", F.monotonically_increasing_id())
 
 
 def kept_links(
@@ -146,7 +93,40 @@ def kept_links(
 ) -> DataFrame:
     """The greedy links with both ends' columns (order, settlement, amount, times, fee)."""
     led, sett = candidates(ledger, settlements)
-    return greedy_links(candidate_links(led, sett, window_days))
+    line = _time_line(led, sett)
+    is_order = F.col("side") == 0
+    # Orders: k1 descending puts NULL ids first and the id order is reversed; settlements keep
+    # both ascending. The row tie-breaker lets the range partitioner split repeated rows.
+    order = [
+        F.col("amt"), F.col("t"), F.col("side"),
+        F.when(is_order, F.col("k1")).asc_nulls_first(),
+        F.when(is_order, F.col("k2")).desc_nulls_last(),
+        F.when(~is_order, F.col("k1")).asc_nulls_first(),
+        F.when(~is_order, F.col("k2")).asc_nulls_last(),
+        F.col("tie"),
+    ]
+    leveled = running_totals(line, order, ["step"], position="line_pos").withColumn(
+        "level", F.when(is_order, F.col("cum_step") - 1).otherwise(F.col("cum_step"))
+    ).drop("cum_step", "k1", "k2", "tie")
+    by_level = running_totals(
+        leveled.withColumn("one", F.lit(1)),
+        [F.col("amt"), F.col("level"), F.col("line_pos")],
+        ["one"],
+        position="level_pos",
+    )
+    opens = by_level.where(is_order).select(
+        "amt", "level", F.col("level_pos").alias("next_pos"),
+        "order_id", "amount", "order_time",
+    )
+    closes = by_level.where(~is_order).select(
+        "amt", "level", (F.col("level_pos") - 1).alias("next_pos"),
+        "settlement_id", "s_order_id", "s_fee", "settled_time",
+    )
+    pairs = opens.join(closes, ["next_pos", "amt", "level"])
+    gap_us = F.unix_micros("settled_time") - F.unix_micros("order_time")
+    return pairs.where(gap_us <= F.lit(window_days * _DAY_US)).select(
+        "order_id", "settlement_id", "s_order_id", "s_fee", "amount", "order_time", "settled_time"
+    )
 
 
 def orphan_rematch(

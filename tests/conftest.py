@@ -37,8 +37,8 @@ def spark(scratch) -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     # Tests run without a cluster, so the shared folder is a scratch folder of this run.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+        # The setting is fixed once the session starts; point the context's checkpoints there.
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
     yield session
     session.stop()
 

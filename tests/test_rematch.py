@@ -176,3 +176,40 @@ def test_rematched_breaks_job(spark, data_root):
         assert Counter(_break_tuple(r) for r in got.collect()) == _expected_after(
             breaks, ledger, settlements
         )
+
+
+def test_random_ties_match_greedy(spark):
+    """Many equal amounts, equal times, repeated rows and NULL ids: still the greedy pairs."""
+    import random
+
+    rng = random.Random(7)
+    t0 = datetime(2026, 11, 1, 0, 0, 0)
+    d = Decimal
+    for _ in range(3):
+        ledger_rows, settlement_rows = [], []
+        for i in range(60):
+            oid = rng.choice([None, f"O{rng.randrange(40)}", f"O{i}"])
+            row = (oid, "u", d(rng.choice(["5.00", "7.00"])),
+                   t0 + timedelta(days=rng.choice([0, 1, 2, 9, 10]), hours=rng.choice([0, 0, 6])))
+            ledger_rows.append(row)
+            if rng.random() < 0.1:
+                ledger_rows.append(row)  # an exact repeat
+        for j in range(60):
+            sid = rng.choice([None, f"S{rng.randrange(40)}", f"S{j}"])
+            row = (sid, rng.choice([None, f"X{j}", f"O{rng.randrange(80)}"]),
+                   d(rng.choice(["5.00", "7.00"])), d("0.10"),
+                   t0 + timedelta(days=rng.choice([0, 1, 3, 8, 12]), hours=rng.choice([0, 6, 6])))
+            settlement_rows.append(row)
+            if rng.random() < 0.1:
+                settlement_rows.append(row)
+        ledger = spark.createDataFrame(
+            ledger_rows,
+            "order_id string, user_id string, amount decimal(10,2), timestamp_utc timestamp",
+        ).repartition(5)
+        settlements = spark.createDataFrame(
+            settlement_rows,
+            "settlement_id string, order_id string, settled_amount decimal(10,2), "
+            "fee decimal(10,2), timestamp_utc timestamp",
+        ).repartition(5)
+        got = _got(orphan_rematch(ledger, settlements))
+        assert got == _greedy(ledger.collect(), settlements.collect())
