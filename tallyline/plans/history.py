@@ -119,18 +119,35 @@ def open_break_spans(
     return out
 
 
+# Largest date list joined by broadcast: a million dates is a few megabytes on every executor.
+MAX_BROADCAST_DATES = 1_000_000
+
+
 def break_history(ledger: DataFrame, settlements: DataFrame, manifest: DataFrame) -> DataFrame:
     """Key-rule breaks as of every business date of the manifest, stamped at the next midnight.
 
-    The date list has one row per business date, so the range join against it is broadcast;
-    each break is repeated once per date on which it is open, which is the size of the result.
+    Each break is repeated once per date on which it is open, which is the size of the result.
+    The date list has one row per business date; it is counted first and, within
+    ``MAX_BROADCAST_DATES``, broadcast for a range join. A longer list is met by expanding each
+    span into its calendar days and an equi-join on the date, which adaptive execution can split
+    where one date holds many breaks.
     """
     dates = manifest.select(F.col("business_date").alias("run_date")).distinct()
     spans = open_break_spans(ledger, settlements, manifest)
-    open_on = (F.col("run_date") >= F.col("start")) & (
-        F.col("until").isNull() | (F.col("run_date") < F.col("until"))
-    )
-    return spans.join(F.broadcast(dates), open_on).select(
+    if dates.count() <= MAX_BROADCAST_DATES:
+        open_on = (F.col("run_date") >= F.col("start")) & (
+            F.col("until").isNull() | (F.col("run_date") < F.col("until"))
+        )
+        dated = spans.join(F.broadcast(dates), open_on)
+    else:
+        last = F.lit(dates.agg(F.max("run_date")).first()[0])
+        final = F.least(last, F.coalesce(F.date_sub("until", 1), last))
+        dated = (
+            spans.where(F.col("start") <= final)
+            .withColumn("run_date", F.explode(F.sequence(F.col("start"), final)))
+            .join(dates, "run_date")
+        )
+    return dated.select(
         "run_date",
         *BREAK_COLUMNS,
         utc_midnight(F.date_add("run_date", 1)).alias("reconciled_at"),
