@@ -17,6 +17,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType
 from tokenizers import Tokenizer
 
 from tallyline.llm.texts import WHITE, Slice, ranges, slices
@@ -148,7 +149,8 @@ def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, ids) of every text, as the byte-level BPE tokenizer in the file ``tokenizer`` encodes it.
 
     No special tokens are added; where a text holds a special token's string, it becomes that
-    token. Null and empty texts have no ids. Each input row gives one row; further columns are not read.
+    token. Null and empty texts have no ids. Each input row gives one row; further columns are not read,
+    but doc_id may be a struct that carries some.
     """
     definition = _definition(documents, tokenizer)
 
@@ -160,7 +162,8 @@ def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids))
                 yield pa.record_batch([batch.column("doc_id").slice(part.first, part.n), lists], ["doc_id", "ids"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    rows = documents.select("doc_id", "text")
+    return rows.mapInArrow(run, rows.drop("text").schema.add("ids", ArrayType(IntegerType())))
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallyline.llm.stored import stored
 from tallyline.llm.texts import LOWER, MARKS, runs, slices
@@ -181,11 +182,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     Returns doc_id, n_words, n_hit (words inside leaked windows), items (sorted ids of the items that
     leak), spans (word ranges that leak) and contaminated: n_hit is at least five percent of n_words. Null or
     empty texts have no words and are clean; null or empty items leak nowhere; a null item_id is
-    reported as an empty name. Each input row gives one row; further columns are not read.
+    reported as an empty name. Each input row gives one row; further columns are not
+    read, but doc_id may be a struct that carries some.
     """
     spark = documents.sparkSession
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    schema = "row long, doc_id long, n_words long, spans array<struct<from: long, to: long>>, items array<string>"
+    schema = rows.drop("text").schema
+    for name, kind in (("n_words", "long"), ("spans", "array<struct<from: long, to: long>>"), ("items", "array<string>")):
+        schema = schema.add(name, DataType.fromDDL(kind))
     found = [
         rows.mapInArrow(_search(spark.sparkContext.broadcast(SuffixAutomaton(block, window))), schema)
         for block in _blocks(benchmark, block_words)
@@ -196,7 +200,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
         every = stored(found[0], "leaks")
         for one in found[1:]:
             every = every.unionByName(stored(one, "leaks"))
-        leaks = every.groupBy("row", "doc_id", "n_words").agg(
+        leaks = every.groupBy("row").agg(
+            F.first("doc_id").alias("doc_id"),
+            F.first("n_words").alias("n_words"),
             F.flatten(F.collect_list("spans")).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         )

@@ -15,10 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tallyline.llm.texts import WHITE, Slice, covered, mixed, ranges, slices
 
 WINDOW = 8  # words that a repeat needs to count
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat"]
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
 
@@ -125,7 +127,7 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         )
                     ),
                 ],
-                ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat"],
+                ["doc_id", *MEASURES],
             )
 
 
@@ -138,13 +140,14 @@ def quality_rules(
     repeats of eight words or more), longest_repeat (words), base_failed (under ``min_words`` words,
     or repeats cover over ``max_covered`` percent) and kept (false if base_failed, or if one repeat
     is longer than ``max_longest`` percent of the document). A null or empty text has no words and
-    fails. Each input row gives one row; columns other than doc_id and text are not read.
+    fails. Each input row gives one row; columns other than doc_id and text are not
+    read, but doc_id may be a struct that carries some.
     """
-    measured = documents.select("doc_id", "text").mapInArrow(
-        _measured,
-        "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-        "longest_repeat long",
-    )
+    rows = documents.select("doc_id", "text")
+    schema = rows.drop("text").schema
+    for name in MEASURES:
+        schema = schema.add(name, LongType())
+    measured = rows.mapInArrow(_measured, schema)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_covered * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn(
         "kept", ~failed & (100 * F.col("longest_repeat") <= max_longest * F.col("n_words"))

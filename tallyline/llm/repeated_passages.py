@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType
 
 from tallyline.llm.stored import stored
 from tallyline.llm.texts import Slice, covered, ranges, runs, slices
@@ -227,10 +228,11 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH, gram: i
     and strings are judged on the texts as given. Returns doc_id, n_bytes, n_removed, n_spans
     (maximal removed runs) and kept (the remaining UTF-8 bytes; a cut may split a character).
     Null texts count as empty; texts shorter than ``length`` stay whole; every input row gives one
-    row, repeated rows and null ids included. Other columns are not read.
+    row, repeated rows and null ids included. Other columns are not read,
+    but doc_id may be a struct that carries some.
     """
     keyed = documents.select(
-        "doc_id", "text", F.coalesce("doc_id", F.lit(0)).alias("doc"), F.coalesce(F.hash("text"), F.lit(0)).alias("body")
+        "doc_id", "text", F.xxhash64("doc_id").alias("doc"), F.hash("text").alias("body")
     )
     pieces = stored(
         keyed.select("doc", "body", "text").mapInArrow(
@@ -279,8 +281,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH, gram: i
             ).alias("ranges")
         )
     )
-    return (
-        keyed.join(spans, ["doc", "body"], "left")
-        .select("doc_id", "text", "ranges")
-        .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    )
+    schema = keyed.select("doc_id").schema
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        schema = schema.add(name, LongType())
+    whole = keyed.join(spans, ["doc", "body"], "left").select("doc_id", "text", "ranges")
+    return whole.mapInArrow(_cut, schema.add("kept", BinaryType()))
