@@ -9,8 +9,8 @@ the same place. A piece is the text of neighbouring windows with one anchor; pie
 are lined up at it, and at most 2 * LENGTH rounds find every window that two of them share.
 
 Pieces reach the tasks through a sort over all of them, as sequential files. A common passage may
-fill many tasks: groups that touch the edge of a batch also send hashes of their windows, which
-are counted over all batches.
+fill many tasks: groups that touch the edge of a batch also send hashes of their windows, each
+different one once, which are counted over all batches.
 """
 
 from __future__ import annotations
@@ -169,6 +169,9 @@ def _matches(length: int, gram: int):
                 windows = (np.diff(part.starts) - length + 1)[edge]
                 at = np.repeat(part.starts[edge], windows) + ranges(windows)
                 owner = np.repeat(edge, windows)
+                # all places of a window that repeats in this batch are known already: one row tells the other batches
+                window, some, times = np.unique(part.hashes(at, at + length), return_index=True, return_counts=True)
+                at, owner = at[some], owner[some]
                 yield pa.record_batch(
                     {
                         "gram": np.concatenate((g[hit], g[owner])),
@@ -176,9 +179,10 @@ def _matches(length: int, gram: int):
                         "first": np.concatenate((first[hit], at - part.starts[owner])).astype(np.int32),
                         "last": np.concatenate((last[hit], at - part.starts[owner])).astype(np.int32),
                         "window": pa.array(
-                            np.concatenate((np.zeros(len(hit), np.int64), part.hashes(at, at + length).view(np.int64))),
+                            np.concatenate((np.zeros(len(hit), np.int64), window.view(np.int64))),
                             mask=np.arange(len(hit) + len(at)) < len(hit),
                         ),
+                        "alone": np.concatenate((np.zeros(len(hit), bool), times == 1)),
                     }
                 )
 
@@ -259,14 +263,14 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH, gram: i
     matches = stored(
         contents.repartitionByRange("gram", "piece")
         .sortWithinPartitions("gram", "piece")
-        .mapInArrow(_matches(length, gram), "gram long, piece long, first int, last int, window long"),
+        .mapInArrow(_matches(length, gram), "gram long, piece long, first int, last int, window long, alone boolean"),
         "piece-matches",
     )
     edges = matches.where("window is not null")
     again = edges.groupBy("gram", "window").agg(F.count("*").alias("k")).where("k > 1").drop("k")
     partly = (
         matches.where("window is null")
-        .unionByName(edges.join(again, ["gram", "window"]))
+        .unionByName(edges.where("alone").join(again, ["gram", "window"]).select(matches.columns))
         .groupBy("gram", "piece")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
