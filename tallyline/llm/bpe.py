@@ -24,6 +24,8 @@ from tallyline.llm.texts import WHITE, Slice, ranges, slices
 
 # Fragments a worker remembers before it starts anew.
 MOST_KNOWN = 1_000_000
+# Fragments or documents whose Python objects exist at the same time.
+AT_ONCE = 10_000
 
 # Ends of UTF-8 characters that may be white space outside of ASCII: U+0085 and U+00A0, U+1680, and
 # the blocks that hold U+2000 to U+205F and U+3000.
@@ -38,6 +40,14 @@ def _byte_of() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def token_bytes(definition: str) -> list[bytes]:
+    """The bytes of every token of a byte-level BPE tokenizer, by id."""
+    spec = json.loads(definition)
+    tokens = {number: bytes(map(_byte_of().__getitem__, token)) for token, number in spec["model"]["vocab"].items()}
+    tokens |= {x["id"]: x["content"].encode() for x in spec["added_tokens"]}
+    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+
+
 class FragmentCoder:
     """A byte-level BPE tokenizer (its JSON) that encodes fragments between forced boundaries."""
 
@@ -45,15 +55,9 @@ class FragmentCoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        spec = json.loads(definition)
-        self.special = [x["content"].encode() for x in spec["added_tokens"]]
-        specials = {x["content"]: x["id"] for x in spec["added_tokens"]}
-        vocabulary = {**spec["model"]["vocab"], **specials}
-        self.tokens = [b""] * (max(vocabulary.values()) + 1)
+        self.special = [x["content"].encode() for x in json.loads(definition)["added_tokens"]]
         inside = np.zeros((256, 256), bool)
-        for token, number in vocabulary.items():
-            data = token.encode() if token in specials else bytes(map(_byte_of().__getitem__, token))
-            self.tokens[number] = data
+        for data in token_bytes(definition):
             pair = np.frombuffer(data, np.uint8)
             inside[pair[:-1], pair[1:]] = True
         forced = ~inside
@@ -71,14 +75,18 @@ class FragmentCoder:
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         """Encode fragments that are new, each on its own."""
-        coded = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        size = np.fromiter(map(len, coded), np.int64, len(coded))
+        sizes, ids = [], [self.ids]
+        for at in range(0, len(texts), AT_ONCE):
+            coded = [x.ids for x in self.tokenizer.encode_batch_fast(texts[at : at + AT_ONCE], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, coded), np.int64, len(coded)))
+            ids.append(np.fromiter(chain.from_iterable(coded), np.int32, int(sizes[-1].sum())))
+        size = np.concatenate(sizes) if sizes else np.zeros(0, np.int64)
         known = np.concatenate((self.known, hashes))
         order = np.argsort(known, kind="stable")
         self.known = known[order]
         self.begin = np.concatenate((self.begin, len(self.ids) + np.cumsum(size) - size))[order]
         self.size = np.concatenate((self.size, size))[order]
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(coded), np.int32, int(size.sum()))))
+        self.ids = np.concatenate(ids)
 
     def cuts(self, part: Slice) -> np.ndarray:
         """Starts of all fragments of a slice; documents and special tokens start and end one."""
@@ -175,11 +183,11 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     schema = encoded.drop("text").schema.add("text", "string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(definition)
-        size = np.fromiter(map(len, coder.tokens), np.int64, len(coder.tokens))
+        tokens = token_bytes(definition.value)
+        size = np.fromiter(map(len, tokens), np.int64, len(tokens))
         place = np.cumsum(size) - size
-        table = np.frombuffer(b"".join(coder.tokens), np.uint8)
-        for batch in batches:
+        table = np.frombuffer(b"".join(tokens), np.uint8)
+        for batch in (x.slice(at, AT_ONCE // 10) for x in batches for at in range(0, x.num_rows, AT_ONCE // 10)):
             lists = batch.column("ids")
             texts = []
             for i in range(batch.num_rows):

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes worked on at once; a longer document makes a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _PRIME = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_PRIME, -1, 2**64)
