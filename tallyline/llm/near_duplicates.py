@@ -55,7 +55,7 @@ def index_keys(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     begin = (np.cumsum(counts) - counts)[counts > 0]
     symbols = np.empty((len(begin), SYMBOLS), np.uint64)
     for j, salt in enumerate(_SALTS):
-        least = np.minimum.reduceat((shingles * salt) >> np.uint64(16), begin) if len(begin) else begin
+        least = np.minimum.reduceat((shingles * salt) >> np.uint64(16), begin) if len(begin) else shingles[:0]
         symbols[:, j] = least & np.uint64(0xFFFF)
     keys = np.empty_like(symbols)
     for chunk in range(CHUNKS):
