@@ -301,18 +301,17 @@ def daily_match_rate(ledger: DataFrame, settlements: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_customers(ledger: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct accounts and order ids per UTC order day (HyperLogLog++).
+def approx_daily_customers(ledger: DataFrame, lg_size: int = 15) -> DataFrame:
+    """Approximate distinct accounts and order ids per UTC order day (HyperLogLog).
 
-    The sketch is merged map-side, so memory per day is fixed whatever the volume.
+    A sketch has 2 ** ``lg_size`` registers, for a standard error of about half a percent at 15.
+    Sketches are merged map-side, so memory per day is fixed whatever the volume.
     """
+    count = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(lg_size)))
     return (
         ledger.filter(F.col("timestamp_utc").isNotNull())
         .groupBy(utc_date("timestamp_utc").alias("order_date"))
-        .agg(
-            F.approx_count_distinct("user_id", rsd).alias("customers"),
-            F.approx_count_distinct("order_id", rsd).alias("orders"),
-        )
+        .agg(count("user_id").alias("customers"), count("order_id").alias("orders"))
     )
 
 

@@ -50,11 +50,21 @@ def number_copies(df: DataFrame, name: str = "copy_no") -> DataFrame:
     return spread.select(*cols, F.explode(F.sequence(first, last)).alias(name))
 
 
-def row_key(cols: list[str], copy_col: str = "copy_no") -> Column:
-    """Text that identifies a numbered row: its values and its copy number."""
-    return F.concat_ws(
-        "\u001f", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols], copy_col
-    )
+def row_key(df: DataFrame, copy_col: str = "copy_no") -> Column:
+    """Text that identifies a numbered row of ``df``: its values and its copy number.
+
+    Times count as microseconds, so the session's time zone has no part in it.
+    """
+    texts = [
+        (F.unix_micros(c) if kind == "timestamp" else F.col(c)).cast("string")
+        for c, kind in df.dtypes
+    ]
+    return F.concat_ws("\u001f", *[F.coalesce(t, F.lit("\u0000")) for t in texts], copy_col)
+
+
+def days_later(time: Column, days: Column) -> Column:
+    """``time`` and so many times 24 hours, across clock changes too."""
+    return F.timestamp_micros(F.unix_micros(time) + days.cast("long") * 86_400_000_000)
 
 
 def unique_id(prefix: str, seed: int, key: Column) -> Column:
@@ -99,7 +109,7 @@ def derive_settlements(
         & F.col("timestamp_utc").isNotNull()
     )
     numbered = number_copies(base)
-    key = row_key(cols)
+    key = row_key(base)
     lag_hours = (F.lit(1) + draw_int(seed, "lag", key) % F.lit(2)).cast("int")
     return numbered.select(
         unique_id("SET-", seed, key).alias("settlement_id"),
@@ -136,7 +146,7 @@ def inject_anomalies(
     """
     cols = settlements.columns
     numbered = number_copies(settlements)
-    key = row_key(cols)
+    key = row_key(settlements)
     kind = anomaly_type(seed, key, rate)
     out = numbered.withColumn("anomaly_type", kind)
     t = F.col("anomaly_type")
@@ -161,7 +171,7 @@ def _faulted(name: str, kind: Column, seed: int, key: Column) -> Column:
             .otherwise(col)
             .alias(name)
         )
-    delayed = col + F.make_dt_interval(days=delay_days(seed, key))
+    delayed = days_later(col, delay_days(seed, key))
     return F.when(kind == DELAYED, delayed).otherwise(col).alias(name)
 
 
@@ -180,7 +190,7 @@ def mock_settlement_feed(
     expected = derive_settlements(ledger, fee_rate, seed)
     key = F.col("row_key")
     kind = anomaly_type(seed, key, rate)
-    delayed_at = F.col("order_time") + F.make_dt_interval(days=delay_days(seed, key))
+    delayed_at = days_later(F.col("order_time"), delay_days(seed, key))
     return expected.withColumn("anomaly_type", kind).select(
         "settlement_id",
         F.when(F.col("anomaly_type") == MISSING_ORDER_ID, F.lit(None).cast("string"))

@@ -66,4 +66,4 @@ def mock_feed_generation(spark: SparkSession, root: str) -> DataFrame:
     """Mock feeds made from the ledger and written as CSV; the settlement feed as read back."""
     out = Layout(new_work_dir(spark, "mock-feeds"))
     write_mock_feeds(silver_ledger(spark, root), out, synth.DEFAULT_RATE, SEED)
-    return read_feed_csv(spark, out.bronze_settlements, MOCK_SETTLEMENT_FEED)
+    return read_feed_csv(spark, out.bronze_settlements, MOCK_SETTLEMENT_FEED, multi_line=True)

@@ -119,34 +119,29 @@ def open_break_spans(
     return out
 
 
-# Largest date list joined by broadcast: a million dates is a few megabytes on every executor.
-MAX_BROADCAST_DATES = 1_000_000
-
-
-def break_history(ledger: DataFrame, settlements: DataFrame, manifest: DataFrame) -> DataFrame:
+def break_history(
+    ledger: DataFrame, settlements: DataFrame, manifest: DataFrame, run_date: str | None = None
+) -> DataFrame:
     """Key-rule breaks as of every business date of the manifest, stamped at the next midnight.
 
-    Each break is repeated once per date on which it is open, which is the size of the result.
-    The date list has one row per business date; it is counted first and, within
-    ``MAX_BROADCAST_DATES``, broadcast for a range join. A longer list is met by expanding each
-    span into its calendar days and an equi-join on the date, which adaptive execution can split
-    where one date holds many breaks.
+    Each break is repeated once per date on which it is open, which is the size of the result:
+    its span is expanded into calendar days, which are joined with the business dates. With
+    ``run_date`` only that date's breaks are computed.
     """
     dates = manifest.select(F.col("business_date").alias("run_date")).distinct()
     spans = open_break_spans(ledger, settlements, manifest)
-    if dates.count() <= MAX_BROADCAST_DATES:
-        open_on = (F.col("run_date") >= F.col("start")) & (
-            F.col("until").isNull() | (F.col("run_date") < F.col("until"))
-        )
-        dated = spans.join(F.broadcast(dates), open_on)
-    else:
-        last = F.lit(dates.agg(F.max("run_date")).first()[0])
-        final = F.least(last, F.coalesce(F.date_sub("until", 1), last))
-        dated = (
-            spans.where(F.col("start") <= final)
-            .withColumn("run_date", F.explode(F.sequence(F.col("start"), final)))
-            .join(dates, "run_date")
-        )
+    if run_date is not None:
+        day = F.lit(run_date).cast("date")
+        dates = dates.where(F.col("run_date") == day)
+        open_then = (F.col("start") <= day) & (F.col("until").isNull() | (F.col("until") > day))
+        spans = spans.where(open_then).withColumns({"start": day, "until": F.date_add(day, 1)})
+    last = F.lit(dates.agg(F.max("run_date")).first()[0]).cast("date")
+    final = F.least(last, F.coalesce(F.date_sub("until", 1), last))
+    dated = (
+        spans.where(F.col("start") <= final)
+        .withColumn("run_date", F.explode(F.sequence(F.col("start"), final)))
+        .join(dates, "run_date")
+    )
     return dated.select(
         "run_date",
         *BREAK_COLUMNS,
@@ -155,19 +150,18 @@ def break_history(ledger: DataFrame, settlements: DataFrame, manifest: DataFrame
 
 
 def write_break_history(history: DataFrame, path: str) -> None:
-    """Write every date's breaks, replacing the dates present and keeping all others."""
+    """Write the breaks of all dates; a date that has none any more loses its old ones."""
     (
         history.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("run_date")
         .parquet(path)
     )
 
 
 def rebuild_history_date(history: DataFrame, path: str, run_date: str) -> None:
-    """Recompute one date and replace only its folder, even when it now has no breaks."""
-    one = history.filter(F.col("run_date") == F.lit(run_date).cast("date")).drop("run_date")
-    write_parquet(one, f"{path.rstrip('/')}/run_date={run_date}")
+    """Replace only the folder of one date by its ``history``, even when it now has no breaks."""
+    write_parquet(history.drop("run_date"), f"{path.rstrip('/')}/run_date={run_date}")
 
 
 def read_break_history(spark: SparkSession, path: str) -> DataFrame:
@@ -185,7 +179,7 @@ def break_history_job(spark: SparkSession, root: str) -> DataFrame:
     write_break_history(history, path)
     # Rebuild the earliest date, as a correction run would; other dates stay as written.
     first = manifest.agg(F.min("business_date").cast("string")).first()[0]
-    rebuild_history_date(history, path, first)
+    rebuild_history_date(break_history(ledger, settlements, manifest, first), path, first)
     return read_break_history(spark, path)
 
 

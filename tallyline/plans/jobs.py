@@ -52,14 +52,14 @@ def read_ledger_csv_job(spark: SparkSession, root: str) -> DataFrame:
     """The ledger feed written as CSV with a header, then read against the declared schema."""
     layout = _layout(spark, "ledger-csv")
     write_feed_csv(raw_ledger(spark, root), layout.bronze_ledger)
-    return read_ledger_csv(spark, layout.bronze_ledger)
+    return read_ledger_csv(spark, layout.bronze_ledger, multi_line=True)
 
 
 def read_settlement_csv_job(spark: SparkSession, root: str) -> DataFrame:
     """The settlement feed written as CSV with a header, then read against the declared schema."""
     layout = _layout(spark, "settlement-csv")
     write_feed_csv(raw_settlements(spark, root), layout.bronze_settlements)
-    return read_settlement_csv(spark, layout.bronze_settlements)
+    return read_settlement_csv(spark, layout.bronze_settlements, multi_line=True)
 
 
 def write_feed_csv_job(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +68,7 @@ def write_feed_csv_job(spark: SparkSession, root: str) -> DataFrame:
     feed = raw_settlements(spark, root)
     write_feed_csv(feed, layout.bronze_settlements)
     write_feed_csv(feed, layout.bronze_settlements)
-    return read_feed_csv(spark, layout.bronze_settlements, all_text(RAW_SETTLEMENT))
+    return read_feed_csv(spark, layout.bronze_settlements, all_text(RAW_SETTLEMENT), multi_line=True)
 
 
 def bronze_landing(spark: SparkSession, root: str) -> DataFrame:

@@ -79,8 +79,8 @@ def land_bronze(ledger_raw: DataFrame, settlements_raw: DataFrame, layout: Layou
 def read_bronze(spark: SparkSession, layout: Layout) -> tuple[DataFrame, DataFrame]:
     """The landed raw feeds, as text."""
     return (
-        read_ledger_csv(spark, layout.bronze_ledger),
-        read_settlement_csv(spark, layout.bronze_settlements),
+        read_ledger_csv(spark, layout.bronze_ledger, multi_line=True),
+        read_settlement_csv(spark, layout.bronze_settlements, multi_line=True),
     )
 
 

@@ -24,6 +24,8 @@ from tallyline.plans.tables import (
     silver_ledger,
     silver_settlements,
 )
+from tallyline.session import new_work_dir
+from tallyline.sources.files import write_parquet
 
 
 def paired_feeds(spark: SparkSession, root: str) -> DataFrame:
@@ -158,8 +160,10 @@ def multi_gateway_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def break_snapshot_rows(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
-    """The first ``n`` amount-rule breaks in a total order, without their label."""
-    return snapshot_of(silver_ledger(spark, root), silver_settlements(spark, root), n)
+    """Write the first ``n`` amount-rule breaks in a total order, without their label; read back."""
+    path = new_work_dir(spark, "break-snapshot")
+    write_parquet(snapshot_of(silver_ledger(spark, root), silver_settlements(spark, root), n), path)
+    return spark.read.parquet(path)
 
 
 # --- reference SQL -------------------------------------------------------------------------

@@ -13,19 +13,22 @@ from pyspark.sql.utils import AnalysisException
 
 from tallyline.schemas import RAW_LEDGER, RAW_SETTLEMENT
 
-# CSV options that keep text exactly as sent: no trimming on write or read, empty fields read
-# as NULL, and a header that must match the declared schema by name and position.
+# CSV options that keep text exactly as sent: quotes inside values are doubled, nothing is
+# trimmed on write or read, empty fields read as NULL, and a header must match the declared
+# schema by name and position.
 _CSV_READ = {
     "header": "true",
     "enforceSchema": "false",
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
 }
 _CSV_WRITE = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
 }
 
 

@@ -119,3 +119,18 @@ def test_nightly_rerun_is_identical(spark, data_root):
     assert {tuple(r) for r in second.collect()} == first
     assert spark.read.parquet(layout.snapshot).count() <= 1000
     spark.sql(f"DROP DATABASE {db} CASCADE")
+
+
+def test_csv_keeps_quotes_commas_and_line_breaks(spark):
+    rows = [('say "hi", twice', "a\nb", "1,5", "back\\slash", 1), ('"', "c\r\nd", "\\\"", " e ", 2)]
+    path = os.path.join(_folder(), "quoted")
+    write_feed_csv(spark.createDataFrame(rows, RAW_LEDGER), path)
+    assert {tuple(r) for r in read_ledger_csv(spark, path, multi_line=True).collect()} == set(rows)
+
+
+def test_csv_reads_doubled_quotes(spark):
+    path = os.path.join(_folder(), "sent")
+    os.makedirs(path)
+    with open(os.path.join(path, "part.csv"), "w") as f:
+        f.write('order_id,user_id,amount,timestamp_utc,batch_id\n"say ""hi"", then",U1,1.00,x,1\n')
+    assert read_ledger_csv(spark, path).first().order_id == 'say "hi", then'

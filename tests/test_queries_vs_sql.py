@@ -87,14 +87,3 @@ def test_job_matches_statement(spark, data_root, folder, job, sql):
     cols, want = duck_bag(duck_over(root), sql)
     assert df.columns == cols
     assert got == want
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_break_history_without_broadcast(spark, data_root, folder, monkeypatch):
-    """A date list over the broadcast limit is met by expanding spans; the rows are the same."""
-    monkeypatch.setattr(history, "MAX_BROADCAST_DATES", 0)
-    root = f"{data_root}/{folder}"
-    df = history.break_history_job(spark, root)
-    cols, want = duck_bag(duck_over(root), history.BREAK_HISTORY_SQL)
-    assert df.columns == cols
-    assert spark_bag(df) == want

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter
 from decimal import Decimal
@@ -127,3 +128,26 @@ def test_mock_feed_faults_become_breaks(spark, data_root):
     assert got["Missing in Internal"] == kinds["missing_order_id"]
     assert got["Missing in Gateway"] == kinds["missing_order_id"]
     feed.unpersist()
+
+
+def test_faults_do_not_depend_on_the_session_zone(spark):
+    at = [dt.datetime(2026, 11, 1, hour, 30, tzinfo=dt.timezone.utc) for hour in range(4, 8)]
+    rows = [("O1", Decimal("5.00"), t) for t in at]
+    schema = "order_id string, settled_amount decimal(10,2), timestamp_utc timestamp"
+    seen = []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            feed = spark.createDataFrame(rows, schema)
+            faulty = synth.inject_anomalies(feed, rate=1.0, seed=3).selectExpr("*", "unix_micros(timestamp_utc) AS us")
+            ids = synth.derive_settlements(feed.withColumnRenamed("settled_amount", "amount"), seed=3)
+            seen.append(
+                (
+                    sorted((r.anomaly_type, r.us) for r in faulty.collect()),
+                    sorted(r.settlement_id for r in ids.collect()),
+                )
+            )
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert seen[0] == seen[1]
+    assert len(set(seen[0][1])) == len(rows)
