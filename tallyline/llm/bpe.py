@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from tallyline.llm.texts import WHITE, Slice, ranges, slices
 
 # Fragments a worker remembers before it starts anew.
-MOST_KNOWN = 1_000_000
+MOST_KNOWN = 250_000
 # Fragments or documents whose Python objects exist at the same time.
 AT_ONCE = 10_000
 
@@ -153,6 +153,33 @@ def _coder(definition) -> FragmentCoder:
     return _coder_of(definition.value)
 
 
+def _encoded(definition, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, ids) for batches of doc_id and text."""
+    coder = _coder(definition)
+    for batch in batches:
+        for part in slices(batch.column("text")):
+            ids, first = coder.encode(part)
+            lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids))
+            yield pa.record_batch([batch.column("doc_id").slice(part.first, part.n), lists], ["doc_id", "ids"])
+
+
+def _decoded(definition, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, with the text of their ids as a further column."""
+    tokens = token_bytes(definition.value)
+    size = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    place = np.cumsum(size) - size
+    table = np.frombuffer(b"".join(tokens), np.uint8)
+    for batch in (x.slice(at, AT_ONCE // 10) for x in batches for at in range(0, x.num_rows, AT_ONCE // 10)):
+        lists = batch.column("ids")
+        texts = []
+        for i in range(batch.num_rows):
+            ids = lists[i].values
+            ids = ids.to_numpy(zero_copy_only=False) if ids is not None else np.zeros(0, np.int64)
+            data = table[np.repeat(place[ids], size[ids]) + ranges(size[ids])]
+            texts.append(data.tobytes().decode("utf-8", "replace"))
+        yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+
+
 def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, ids) of every text, as the byte-level BPE tokenizer in the file ``tokenizer`` encodes it.
 
@@ -161,17 +188,9 @@ def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
     but doc_id may be a struct that carries some.
     """
     definition = _definition(documents, tokenizer)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(definition)
-        for batch in batches:
-            for part in slices(batch.column("text")):
-                ids, first = coder.encode(part)
-                lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids))
-                yield pa.record_batch([batch.column("doc_id").slice(part.first, part.n), lists], ["doc_id", "ids"])
-
     rows = documents.select("doc_id", "text")
-    return rows.mapInArrow(run, rows.drop("text").schema.add("ids", ArrayType(IntegerType())))
+    schema = rows.drop("text").schema.add("ids", ArrayType(IntegerType()))
+    return rows.mapInArrow(lambda batches: _encoded(definition, batches), schema)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -180,24 +199,17 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     Bytes that form no character become U+FFFD. Null ids give an empty text. Other columns stay.
     """
     definition = _definition(encoded, tokenizer)
+    rows = encoded.drop("text")
     schema = encoded.drop("text").schema.add("text", "string")
+    return rows.mapInArrow(lambda batches: _decoded(definition, batches), schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = token_bytes(definition.value)
-        size = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        place = np.cumsum(size) - size
-        table = np.frombuffer(b"".join(tokens), np.uint8)
-        for batch in (x.slice(at, AT_ONCE // 10) for x in batches for at in range(0, x.num_rows, AT_ONCE // 10)):
-            lists = batch.column("ids")
-            texts = []
-            for i in range(batch.num_rows):
-                ids = lists[i].values
-                ids = ids.to_numpy(zero_copy_only=False) if ids is not None else np.zeros(0, np.int64)
-                data = table[np.repeat(place[ids], size[ids]) + ranges(size[ids])]
-                texts.append(data.tobytes().decode("utf-8", "replace"))
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
-
-    return encoded.drop("text").mapInArrow(run, schema)
+
+def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """(doc_id, ids, text): :func:`encode`, then :func:`decode`, in one Python worker for each task."""
+    definition = _definition(documents, tokenizer)
+    rows = documents.select("doc_id", "text")
+    schema = rows.drop("text").schema.add("ids", ArrayType(IntegerType())).add("text", "string")
+    return rows.mapInArrow(lambda batches: _decoded(definition, _encoded(definition, batches)), schema)
 
 
 def _definition(df: DataFrame, tokenizer: str):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm import token_counts
-from tallyline.llm.bpe import decode, encode
+from tallyline.llm.bpe import round_trip
 from tallyline.llm.decontamination import find_leaks
 from tallyline.llm.near_duplicates import near_duplicates
 from tallyline.llm.quality_classifier import score_quality, train_quality
@@ -73,7 +73,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Per document: number of tokens, and checksums of its ids and of the text decoded from them."""
-    text = decode(encode(documents, tokenizer), tokenizer)
+    text = round_trip(documents, tokenizer)
     return text.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -100,6 +100,7 @@ def test_tokens_and_round_trip(documents, rows):
     got = {r.doc_id: (r.ids, r.text) for r in bpe.decode(bpe.encode(documents, TOKENIZER), TOKENIZER).collect()}
     assert {i: ids for i, (ids, _) in got.items()} == {i: library.encode(t or "", add_special_tokens=False).ids for i, t in rows}
     assert {i: text for i, (_, text) in got.items()} == {i: t or "" for i, t in rows}
+    assert {r.doc_id: (r.ids, r.text) for r in bpe.round_trip(documents, TOKENIZER).collect()} == got
 
 
 def test_shards(documents, rows):
