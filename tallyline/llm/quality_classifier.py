@@ -19,7 +19,9 @@ from tallyline.llm.texts import WHITE, Slice, mixed, slices
 
 # Rows of each kind that the model is fitted on, at most. Scoring covers all documents.
 SAMPLE_ROWS = 10_000
-EPOCHS = 60
+STEPS = 3_000
+BATCH = 500
+DECAY = 1e-4
 SEED = 7
 
 _PUNCTUATION = b"#*$%&|<>!?.,;:\"'()[]{}-_/\\@=+~^"
@@ -67,33 +69,34 @@ def features(part: Slice) -> np.ndarray:
 
 
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """Weights of a logistic model (the last one is the constant) under the non-negative PU risk."""
+    """Weights of a logistic model (the last one is the constant) under the non-negative PU risk.
+
+    Features are brought to one scale for training, and the weights back to the scale given.
+    """
     rng = np.random.default_rng(SEED)
-    add_one = lambda x: np.column_stack((x, np.ones(len(x)))).astype(np.float64)
-    positive, unlabelled = add_one(positive), add_one(unlabelled)
+    centre = unlabelled.mean(axis=0, dtype=np.float64)
+    spread = unlabelled.std(axis=0, dtype=np.float64)
+    spread[spread < 1e-6] = np.inf  # the same in every text: no weight
+    scaled = lambda x: np.column_stack(((x - centre) / spread, np.ones(len(x))))
+    positive, unlabelled = scaled(positive), scaled(unlabelled)
     weights = np.zeros(positive.shape[1])
-    mean, square, step = np.zeros_like(weights), np.zeros_like(weights), 0
+    mean, square = np.zeros_like(weights), np.zeros_like(weights)
     chance = lambda x: 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-    batches = max(1, len(unlabelled) // 500)
-    for _ in range(EPOCHS):
-        of_p = np.array_split(rng.permutation(len(positive)), batches)
-        of_u = np.array_split(rng.permutation(len(unlabelled)), batches)
-        for i, j in zip(of_p, of_u, strict=True):
-            if not len(i) or not len(j):
-                continue
-            p, u = positive[i], unlabelled[j]
-            at_p, at_u = chance(p), chance(u)
-            # gradients of the log loss: positives as positives, and both kinds as negatives
-            as_positive = p.T @ (at_p - 1) / len(p)
-            as_negative = u.T @ at_u / len(u) - prior * (p.T @ at_p) / len(p)
-            hidden = -np.log1p(-at_u + 1e-12).mean() + prior * np.log1p(-at_p + 1e-12).mean()
-            slope = prior * as_positive + as_negative if hidden >= 0 else -as_negative
-            slope = slope + 1e-4 * weights
-            step += 1
-            mean = 0.9 * mean + 0.1 * slope
-            square = 0.999 * square + 0.001 * slope**2
-            weights = weights - 0.03 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return weights
+    for step in range(1, STEPS + 1):
+        p = positive[rng.integers(len(positive), size=BATCH)]
+        u = unlabelled[rng.integers(len(unlabelled), size=BATCH)]
+        at_p, at_u = chance(p), chance(u)
+        # gradients of the log loss: positives as positives, and both kinds as negatives
+        as_positive = p.T @ (at_p - 1) / BATCH
+        as_negative = u.T @ at_u / BATCH - prior * (p.T @ at_p) / BATCH
+        hidden = -np.log1p(-at_u + 1e-12).mean() + prior * np.log1p(-at_p + 1e-12).mean()
+        slope = prior * as_positive + as_negative if hidden >= 0 else -as_negative
+        slope = slope + DECAY * weights
+        mean = 0.9 * mean + 0.1 * slope
+        square = 0.999 * square + 0.001 * slope**2
+        weights = weights - 0.01 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+    slopes = weights[:-1] / spread
+    return np.append(slopes, weights[-1] - slopes @ centre)
 
 
 def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
