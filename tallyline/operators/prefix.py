@@ -3,18 +3,13 @@
 A running sum over ``Window.partitionBy(key).orderBy(...)`` puts every row of one key in one
 task. Here the rows are range-partitioned on the whole sort order instead, so a key that holds a
 third of all rows is spread over many partitions, and the sum is taken in two passes: totals per
-partition (one small row each), then one pass over every partition adding its offset. This is
-the same scheme as ``RDD.zipWithIndex``, extended to sums of any integer columns.
+partition (one small row each), then a window over every partition, plus its offset.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyline.session import use_checkpoint_dir
 
@@ -45,23 +40,11 @@ def running_totals(
             for v in values
         ],
     )
-    with_offsets = tagged.join(F.broadcast(offsets), "__pid")
-    out_fields = [f for f in with_offsets.schema.fields] + [
-        StructField(f"cum_{v}", LongType()) for v in values
-    ] + [StructField(position, LongType())]
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = {v: 0 for v in values}
-        seen = 0
-        for b in batches:
-            if b.empty:
-                continue
-            for v in values:
-                b[f"cum_{v}"] = b[f"__off_{v}"] + carry[v] + b[v].astype("int64").cumsum()
-                carry[v] += int(b[v].astype("int64").sum())
-            b[position] = b["__off_n"] + seen + pd.RangeIndex(1, len(b) + 1).to_numpy()
-            seen += len(b)
-            yield b
-
-    scanned = with_offsets.mapInPandas(scan, StructType(out_fields))
-    return scanned.drop("__pid", "__off_n", *[f"__off_{v}" for v in values])
+    # Each window is one range partition, so its size does not depend on how often a key repeats.
+    within = Window.partitionBy("__pid").orderBy(*order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return tagged.join(F.broadcast(offsets), "__pid").select(
+        *[F.col(c) for c in df.columns],
+        *[(F.col(f"__off_{v}") + F.sum(v).over(so_far)).alias(f"cum_{v}") for v in values],
+        (F.col("__off_n") + F.row_number().over(within)).alias(position),
+    )

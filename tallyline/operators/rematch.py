@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.times import hours_between
 from tallyline.operators.prefix import running_totals
 from tallyline.operators.synth import number_copies
+from tallyline.session import use_checkpoint_dir
 
 DEFAULT_WINDOW_DAYS = 8
 _DAY_US = 86_400_000_000
@@ -85,7 +86,9 @@ def _time_line(led: DataFrame, sett: DataFrame) -> DataFrame:
         none_text.alias("order_id"), F.col("s_amount").alias("amount"), none_time.alias("order_time"),
         "settlement_id", "s_order_id", "s_fee", "settled_time",
     )
-    return orders.unionByName(settles).withColumn("tie", F.monotonically_increasing_id())
+    # Row numbers are taken from stored rows, so a task that runs again numbers them as before.
+    use_checkpoint_dir(led.sparkSession)
+    return orders.unionByName(settles).checkpoint().withColumn("tie", F.monotonically_increasing_id())
 
 
 def kept_links(

@@ -83,15 +83,16 @@ def bronze_landing(spark: SparkSession, root: str) -> DataFrame:
 def load_internal_orders(spark: SparkSession, root: str) -> DataFrame:
     """Silver ledger loaded into the fixed four-column ledger table."""
     layout = _layout(spark, "warehouse")
-    pipeline.write_silver(raw_ledger(spark, root), raw_settlements(spark, root), layout)
-    return pipeline.load_warehouse_tables(spark, layout)[0]
+    write_parquet(pipeline.normalize_ledger(raw_ledger(spark, root)), layout.silver_ledger)
+    return pipeline.load_ledger_table(spark, layout)
 
 
 def load_gateway_settlements(spark: SparkSession, root: str) -> DataFrame:
     """Silver settlements loaded into the fixed five-column settlement table."""
     layout = _layout(spark, "warehouse")
-    pipeline.write_silver(raw_ledger(spark, root), raw_settlements(spark, root), layout)
-    return pipeline.load_warehouse_tables(spark, layout)[1]
+    settlements = pipeline.normalize_settlements(raw_settlements(spark, root))
+    write_parquet(settlements, layout.silver_settlements)
+    return pipeline.load_settlement_table(spark, layout)
 
 
 def _gold_breaks(spark: SparkSession, root: str) -> DataFrame:
@@ -153,9 +154,12 @@ def read_breaks_with_fallback_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def break_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """Break total and counts per reason from gold, else the snapshot, with the answering source."""
+    """Break total and counts per reason from gold, else the snapshot, with the answering source.
+
+    The gold table is one of this run's own, so the daily job's table stays as it is.
+    """
     layout = _layout(spark, "dashboard")
-    name = pipeline.BREAK_TABLE
+    name = f"{pipeline.BREAK_TABLE}_{uuid.uuid4().hex[:12]}"
     replace_table(_gold_breaks(spark, root), name, layout.table(name))
     _write_snapshot(spark, root, layout)
     breaks, source = read_breaks_with_fallback(spark, name, layout.snapshot)

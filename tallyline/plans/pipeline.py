@@ -25,6 +25,8 @@ from tallyline.sources.files import (
     load_fixed,
     read_ledger_csv,
     read_parquet_folder,
+    read_sent_ledger,
+    read_sent_settlements,
     read_settlement_csv,
     replace_table,
     write_feed_csv,
@@ -121,20 +123,32 @@ def write_snapshot(
     write_parquet(snapshot_of(ledger, settlements, n), layout.snapshot)
 
 
+def load_ledger_table(spark: SparkSession, layout: Layout, database: str | None = None) -> DataFrame:
+    """Replace the fixed-schema ledger table from silver and return it."""
+    name = _qualified(database, LEDGER_TABLE)
+    rows = load_fixed(spark, layout.silver_ledger, INTERNAL_ORDERS)
+    replace_table(rows, name, layout.table(LEDGER_TABLE))
+    return spark.table(name)
+
+
+def load_settlement_table(
+    spark: SparkSession, layout: Layout, database: str | None = None
+) -> DataFrame:
+    """Replace the fixed-schema settlement table from silver and return it."""
+    name = _qualified(database, SETTLEMENT_TABLE)
+    rows = load_fixed(spark, layout.silver_settlements, GATEWAY_SETTLEMENTS)
+    replace_table(rows, name, layout.table(SETTLEMENT_TABLE))
+    return spark.table(name)
+
+
 def load_warehouse_tables(
     spark: SparkSession, layout: Layout, database: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Replace the fixed-schema ledger and settlement tables from silver; return both tables."""
-    names = [_qualified(database, LEDGER_TABLE), _qualified(database, SETTLEMENT_TABLE)]
-    replace_table(
-        load_fixed(spark, layout.silver_ledger, INTERNAL_ORDERS), names[0], layout.table(LEDGER_TABLE)
-    )
-    replace_table(
-        load_fixed(spark, layout.silver_settlements, GATEWAY_SETTLEMENTS),
-        names[1],
-        layout.table(SETTLEMENT_TABLE),
+    """Replace both fixed-schema tables from silver and return them."""
+    return (
+        load_ledger_table(spark, layout, database),
+        load_settlement_table(spark, layout, database),
     )
-    return spark.table(names[0]), spark.table(names[1])
 
 
 def replace_gold(
@@ -166,6 +180,21 @@ def run_nightly(
     return spark.table(replace_gold(ledger, settlements, layout, as_of, database))
 
 
+def run_nightly_from_files(
+    spark: SparkSession,
+    ledger_path: str,
+    settlement_path: str,
+    batches: DataFrame,
+    layout: Layout,
+    as_of,
+    database: str | None = None,
+) -> DataFrame:
+    """The daily job over feed files as they were sent, with the manifest ``batches`` of them."""
+    ledger = read_sent_ledger(spark, ledger_path, batches)
+    settlements = read_sent_settlements(spark, settlement_path, batches)
+    return run_nightly(spark, ledger, settlements, layout, as_of, database)
+
+
 def validate_and_load_ledger(raw: DataFrame, quarantine_path: str, silver_path: str) -> None:
     """Write unparseable ledger rows, with their reasons, to quarantine; load the rest strictly.
 

@@ -57,6 +57,32 @@ def read_settlement_csv(spark: SparkSession, path: str, multi_line: bool = False
     return read_feed_csv(spark, path, RAW_SETTLEMENT, multi_line)
 
 
+def _read_sent(
+    spark: SparkSession, path: str, batches: DataFrame, schema: T.StructType, known: list[str]
+) -> DataFrame:
+    """Feed files without the columns ``known``, which the manifest gives for each file name."""
+    sent = T.StructType([f for f in schema.fields if f.name not in known])
+    rows = read_feed_csv(spark, path, sent, multi_line=True).select("*", "_metadata.file_name")
+    files = batches.select("file_name", *known).dropDuplicates(["file_name"])
+    return conform(rows.join(files, "file_name", "left"), schema)
+
+
+def read_sent_ledger(spark: SparkSession, path: str, batches: DataFrame) -> DataFrame:
+    """Ledger files as the order system sends them: order_id, user_id, amount, timestamp_utc.
+
+    ``batches`` is the manifest of landed files (file_name, batch_id); rows of a file it does not
+    list have no batch.
+    """
+    return _read_sent(spark, path, batches, RAW_LEDGER, ["batch_id"])
+
+
+def read_sent_settlements(spark: SparkSession, path: str, batches: DataFrame) -> DataFrame:
+    """Settlement files as gateways send them: settlement_id, order_id, settled_amount, fee,
+    timestamp_est. The manifest ``batches`` gives the gateway and batch of each file.
+    """
+    return _read_sent(spark, path, batches, RAW_SETTLEMENT, ["gateway", "batch_id"])
+
+
 def write_feed_csv(df: DataFrame, path: str) -> None:
     """Write a feed as CSV with a header, replacing earlier output at ``path``.
 

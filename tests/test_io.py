@@ -5,15 +5,19 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from datetime import datetime
 
 import pytest
 
 from tallyline.plans import pipeline
+from tallyline.plans.jobs import break_dashboard
 from tallyline.plans.pipeline import Layout
 from tallyline.schemas import RAW_LEDGER
 from tallyline.sources.files import (
     read_breaks_with_fallback,
     read_ledger_csv,
+    read_sent_ledger,
+    read_sent_settlements,
     replace_table,
     write_feed_csv,
 )
@@ -134,3 +138,46 @@ def test_csv_reads_doubled_quotes(spark):
     with open(os.path.join(path, "part.csv"), "w") as f:
         f.write('order_id,user_id,amount,timestamp_utc,batch_id\n"say ""hi"", then",U1,1.00,x,1\n')
     assert read_ledger_csv(spark, path).first().order_id == 'say "hi", then'
+
+
+def test_daily_job_reads_files_as_sent(spark):
+    # Feed rows made up for this test; the files lack the columns that the manifest holds.
+    folder = _folder()
+    for name, lines in {
+        "ledger/orders_1.csv": [
+            "order_id,user_id,amount,timestamp_utc",
+            'A,"say ""hi"", then\ngo",10.00,2026-11-01T10:00:00Z',
+            "B,u2,5.00,2026-11-01T11:00:00Z",
+        ],
+        "settlements/one_1.csv": [
+            "settlement_id,order_id,settled_amount,fee,timestamp_est",
+            "S1,A,9.99,0.30,2026-11-01 06:00:00",
+        ],
+    }.items():
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path))
+        with open(path, "w", newline="") as file:
+            file.write("\n".join(lines) + "\n")
+    batches = spark.createDataFrame(
+        [("orders_1.csv", None, 7), ("one_1.csv", "one", 8)],
+        "file_name string, gateway string, batch_id long",
+    )
+    sent = read_sent_settlements(spark, f"{folder}/settlements", batches).collect()
+    assert [(r.settlement_id, r.gateway, r.batch_id) for r in sent] == [("S1", "one", 8)]
+    ledger = read_sent_ledger(spark, f"{folder}/ledger", batches).orderBy("order_id").collect()
+    assert [(r.user_id, r.batch_id) for r in ledger] == [('say "hi", then\ngo', 7), ("u2", 7)]
+
+    database = f"sent_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database}")
+    gold = pipeline.run_nightly_from_files(
+        spark, f"{folder}/ledger", f"{folder}/settlements", batches,
+        Layout(os.path.join(folder, "out")), datetime(2026, 11, 2), database,
+    )
+    reasons = {r.order_id: r.discrepancy_reason for r in gold.collect()}
+    assert reasons == {"A": "Amount Mismatch", "B": "Missing in Gateway"}
+
+
+def test_dashboard_leaves_the_gold_table_alone(spark, data_root):
+    replace_table(spark.range(3), pipeline.BREAK_TABLE, os.path.join(_folder(), "gold"))
+    assert break_dashboard(spark, f"{data_root}/sf0.001").count() > 0
+    assert spark.table(pipeline.BREAK_TABLE).count() == 3

@@ -213,3 +213,20 @@ def test_random_ties_match_greedy(spark):
         ).repartition(5)
         got = _got(orphan_rematch(ledger, settlements))
         assert got == _greedy(ledger.collect(), settlements.collect())
+
+
+def test_gaps_and_far_dates_do_not_depend_on_the_session_zone(spark):
+    # One pair across the end of daylight saving time in New York, one at the end of time.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ledger = spark.sql("""SELECT * FROM VALUES
+            ('A', 10.00BD, timestamp'2026-11-01T05:30:00Z'), ('B', 20.00BD, timestamp'9999-12-30T00:00:00Z')
+            AS t(order_id, amount, timestamp_utc)""")
+        settlements = spark.sql("""SELECT * FROM VALUES
+            ('S1', 'x', 10.00BD, timestamp'2026-11-01T06:30:00Z'), ('S2', 'y', 20.00BD, timestamp'9999-12-30T02:00:00Z')
+            AS t(settlement_id, order_id, settled_amount, timestamp_utc)""")
+        links = orphan_rematch(ledger, settlements).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert {(r.order_id, r.settlement_id, float(r.gap_hours)) for r in links} == {("A", "S1", 1.0), ("B", "S2", 2.0)}
