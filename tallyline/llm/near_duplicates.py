@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.components import connected_components
@@ -140,8 +140,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     Documents with equal sets are joined first and only their smallest doc_id goes on. In each key's
     bucket, all documents are compared with the one that shares most buckets with others, and
-    again with the next such one among those not yet grouped, until a round adds no link; so
-    the work stays in proportion to the rows of the index, whatever the size of a bucket.
+    again with the next such one among those not yet grouped, until a round adds no link. That
+    joins large groups in proportion to the rows of the index. Buckets that still hold more than one
+    group are then searched in full, by the rarest shingles of their documents.
     """
     signed = stored(
         documents.select("doc_id", "text").mapInArrow(
@@ -172,6 +173,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
             break
         links = found if links is None else links.unionByName(found)
         labels = stored(connected_components(links), "components")
+    found = stored(_links(_rare_pairs(_open(filed, labels), sets, percent), sets, percent), "links")
+    if not found.isEmpty():
+        links = found if links is None else links.unionByName(found)
+        labels = stored(connected_components(links), "components")
     groups = classes
     if labels is not None:
         groups = classes.join(
@@ -184,14 +189,18 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
 
 
+def _grouped(filed: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The index with each document's group so far."""
+    if labels is None:
+        return filed.withColumn("group", F.col("doc"))
+    return filed.join(labels.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
+        "group", F.coalesce("component", "doc")
+    )
+
+
 def _stars(filed: DataFrame, labels: DataFrame | None) -> DataFrame:
     """Pairs of a bucket's centre with its other members, none of them in one group already."""
-    if labels is None:
-        rows = filed.withColumn("group", F.col("doc"))
-    else:
-        rows = filed.join(labels.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
-            "group", F.coalesce("component", "doc")
-        )
+    rows = _grouped(filed, labels)
     order = F.struct("weight", "doc", "group")
     centre = rows.groupBy("key").agg(F.max(order).alias("c"), F.min("group").alias("lo"), F.max("group").alias("hi"))
     if labels is not None:
@@ -204,6 +213,57 @@ def _stars(filed: DataFrame, labels: DataFrame | None) -> DataFrame:
     return pairs.where("group <> of").select(F.least("doc", "mid").alias("a"), F.greatest("doc", "mid").alias("b")).distinct()
 
 
+def _open(filed: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """(doc, group) of all documents in buckets that hold more than one group."""
+    rows = _grouped(filed, labels)
+    mixed_keys = rows.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
+    return rows.join(mixed_keys.select("key"), "key").select("doc", "group").distinct()
+
+
+def _rare_pairs(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``docs`` (doc, group) from different groups that can be similar enough.
+
+    With the shingles of every set in one order, rarest first, the first one that two similar sets
+    share stands near the start of both: at most ``n - least overlap + 1`` places in. The
+    overlap is at least ``percent`` of the larger set, and 2 * percent / (100 + percent) of the smaller
+    one. Shingles that only one group has come first; no pair can share them, so they only take
+    up places. What a large family has in common comes last and makes no pairs.
+    """
+    docs = stored(docs.join(sets, "doc").withColumn("n", F.size("shingles")), "open-sets")
+    sizes = docs.groupBy("group").agg(F.count("*").alias("members"))
+    held = docs.join(sizes, "group").select("doc", "group", "n", "members", F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"),
+        F.min("group").alias("lo"),
+        F.max("group").alias("hi"),
+        F.max(F.struct("members", "group"))["group"].alias("largest"),
+    )
+    held = held.join(shared.where("lo < hi").drop("lo", "hi"), "shingle")
+    of_doc = Window.partitionBy("doc")
+    place = F.col("n") - F.count("*").over(of_doc) + F.row_number().over(of_doc.orderBy("holders", "shingle"))
+    least = lambda share, of: F.expr(f"({share} * n + {of} - 1) div {of}")
+    early = stored(
+        held.withColumn("place", place)
+        .where(F.col("place") <= F.col("n") - least(percent, 100) + 1)
+        .select(
+            "shingle",
+            "doc",
+            "group",
+            "n",
+            (F.col("group") == F.col("largest")).alias("in_largest"),
+            (F.col("place") <= F.col("n") - least(2 * percent, 100 + percent) + 1).alias("first"),
+        ),
+        "rare-shingles",
+    )
+    # members of a shingle's largest group don't meet each other
+    meets = F.when(F.col("in_largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    larger = early.select("shingle", F.explode(meets).alias("in_largest"), *(F.col(c).alias(f"{c}_a") for c in ("doc", "group", "n")))
+    pairs = larger.join(early.where("first"), ["shingle", "in_largest"]).where(
+        (F.col("group_a") != F.col("group")) & (F.col("n_a") >= F.col("n")) & (100 * F.col("n") >= percent * F.col("n_a"))
+    )
+    return pairs.select(F.least("doc", "doc_a").alias("a"), F.greatest("doc", "doc_a").alias("b")).distinct()
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     side = lambda c: sets.select(F.col("doc").alias(c), F.col("shingles").alias(f"set_of_{c}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirmed(percent), "a long, b long")

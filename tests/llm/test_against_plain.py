@@ -62,6 +62,21 @@ def test_near_duplicates(documents, rows, words):
     assert got == plain.groups(rows, words, 80)
 
 
+def test_pairs_within_a_family_of_forms(spark):
+    # made-up forms: all are just too different from each other, but for one partner each
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=9))
+    form, texts = [word() for _ in range(260)], []
+    for _ in range(40):
+        own = [word() for _ in range(37)]
+        texts += [" ".join([*form, *own]), " ".join([*form, *own[:9], *(word() for _ in range(28))])]
+    rows = list(enumerate(texts))
+    expected = plain.groups(rows, 4, 80)
+    assert len({group for _, group in expected.values()}) == 40
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, 4).collect()} == expected
+
+
 def test_repeated_passages(documents, rows):
     got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_passages(documents).collect())
     assert got == [(i, *x) for (i, _), x in zip(rows, plain.without_repeats([t for _, t in rows], 200), strict=True)]
