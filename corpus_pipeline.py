@@ -30,10 +30,27 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return quality_rules(every).where("kept").select("doc_id.*")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """(doc_id, row) for a table read from files: each stored row under a number of its own.
+
+    The number comes from the row's file and its place there, so it is the same in every read.
+    """
+    files = sorted(r.file for r in docs.select(F.col("_metadata.file_path").alias("file")).distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "file_number long, file string")
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("place"),
+    )
+    number = F.shiftleft("file_number", 40) + F.col("place")
+    return rows.join(F.broadcast(numbers), "file").select(number.alias("doc_id"), "row")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates; documents without an id stay."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates, whether its rows have ids of their own, share one or have none."""
+    rows = _numbered(docs)
+    copies = near_duplicates(rows.select("doc_id", "row.text")).where("not kept").select("doc_id")
+    return rows.join(copies, "doc_id", "left_anti").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
