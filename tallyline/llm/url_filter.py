@@ -1,7 +1,8 @@
 """Allow or block urls by rules, and by templates of their paths where no rule speaks.
 
 The urls that rules decide serve as labels. Each host's paths form a tree: segment by segment, values
-that are common under their parent stay, all others become the wildcard ``*``. Branches of the same
+that lead to many different paths, on the host or over all hosts, stay; all others become the
+wildcard ``*``. How often a url is repeated plays no part. Branches of the same
 template on different hosts are merged unless a host's labels differ from the rest by more than
 chance, and a template is rejected if the smoothed share of blocked urls reaches one half.
 """
@@ -13,8 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.llm.stored import stored
+
 DEPTH = 2  # path segments told apart; the rest of a path counts as one wildcard
-COMMON_SHARE = 0.02  # of a parent's urls, for a segment to be a branch of its own
+COMMON_PATHS = 5  # different ones, for a segment to be a branch of its own
+COMMON_SHARE = 0.02  # of a parent's different paths, needed as well
 PRIOR_SHARE = 0.25  # of blocked urls, expected of a template before its labels are seen
 PRIOR_WEIGHT = 5.0  # labels that this expectation counts for
 UNLIKELY = 2.6  # standard errors by which a host's branch differs to stand alone
@@ -58,7 +62,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]]) -> Data
     rows = rows.withColumn("template", F.concat("template", F.when(deeper, "/**").otherwise("")))
     labelled = F.col("match.verdict").isNotNull().cast("int")
     blocked = F.coalesce((F.col("match.verdict") == "block").cast("int"), F.lit(0))
-    branches = rows.groupBy("host", "template").agg(F.sum(labelled).alias("n"), F.sum(blocked).alias("bad"))
+    paths = rows.select("host", "path", "template", "match").distinct()
+    branches = paths.groupBy("host", "template").agg(F.sum(labelled).alias("n"), F.sum(blocked).alias("bad"))
     merged = branches.groupBy("template").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
     merged = merged.withColumn(
         "of_template", (F.col("all_bad") + PRIOR_WEIGHT * PRIOR_SHARE) / (F.col("all_n") + PRIOR_WEIGHT)
@@ -85,16 +90,24 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]]) -> Data
     )
 
 
+def _common(paths: DataFrame, parent: list[str]) -> DataFrame:
+    """Segments that enough of their parent's different paths go through."""
+    values = paths.select(*parent, "segment", "path").distinct().groupBy(*parent, "segment").agg(F.count("*").alias("n"))
+    totals = values.groupBy(*parent).agg(F.sum("n").alias("total"))
+    enough = F.greatest(F.lit(COMMON_PATHS), COMMON_SHARE * F.col("total"))
+    return values.join(totals, parent).where(F.col("n") >= enough).select(*parent, "segment")
+
+
 def _branch(rows: DataFrame, depth: int) -> DataFrame:
-    """Add each path's next segment to its template, as a wildcard unless many paths share it."""
+    """Add each path's next segment to its template, as a wildcard unless it is common.
+
+    A host takes over the segments that are common over all hosts, so small hosts have them too.
+    """
     rows = rows.withColumn("segment", F.coalesce(F.get(F.split("path", "/"), F.lit(depth + 1)), F.lit("")))
-    values = rows.groupBy("host", "template", "segment").agg(F.count("*").alias("n"))
-    parents = values.groupBy("host", "template").agg(F.sum("n").alias("total"))
-    common = (
-        values.join(parents, ["host", "template"])
-        .where(F.col("n") >= F.greatest(F.lit(5), COMMON_SHARE * F.col("total")))
-        .select("host", "template", "segment", F.col("segment").alias("name"))
-    )
+    paths = rows.select("host", "template", "segment", "path").distinct()
+    everywhere = paths.select("host", "template", "segment").distinct().join(_common(paths, ["template"]), ["template", "segment"])
+    common = _common(paths, ["host", "template"]).unionByName(everywhere).distinct().withColumn("name", F.col("segment"))
+    common = stored(common, "url-branches")  # else each further segment multiplies the plan
     named = F.when(F.col("segment") == "", F.lit("")).otherwise(F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
     return (
         rows.join(common, ["host", "template", "segment"], "left")

@@ -52,6 +52,17 @@ def test_url_rules(spark):
     assert filter_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_small_hosts_and_repeated_urls(spark):
+    rules = (("allow", "org", "/"), ("block", "org", "/es/"))
+    urls = [f"https://h{i % 3}.org/{part}/{i}" for part in ("es", "en") for i in range(60)]
+    small = {f"https://tiny.net/{part}/{i}": verdict for part, verdict in (("es", "block"), ("en", "allow")) for i in range(3)}
+    table = lambda urls: spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = lambda urls: {(r.host, r.path, r.template, r.verdict, r.block_share) for r in filter_urls(table(urls), rules).collect()}
+    once = judged([*urls, *small])
+    assert {f"https://{host}{path}": verdict for host, path, _, verdict, _ in once if host == "tiny.net"} == small
+    assert judged([*urls, *small] * 20) == once
+
+
 def test_page_texts(spark):
     def page(i: int) -> str:
         return (
