@@ -17,8 +17,11 @@ from tallyline.llm.decontamination import find_leaks
 from tallyline.llm.near_duplicates import near_duplicates
 from tallyline.llm.quality_classifier import score_quality, train_quality
 from tallyline.llm.quality_rules import quality_rules
+from tallyline.llm.repeated_lines import drop_repeated_lines
 from tallyline.llm.repeated_passages import remove_repeated_passages
 from tallyline.llm.sharding import shard_rows
+from tallyline.llm.stored import stored
+from tallyline.llm.token_alignment import align_tokens, link_counts, score_links
 from tallyline.llm.url_filter import filter_urls
 from tallyline.llm.wrappers import extract_text
 from tallyline.session import new_work_dir
@@ -42,6 +45,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_file() -> str:
+    """The sentence-piece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicates(_table(spark, folder, "documents"), words=4, percent=80)
@@ -118,3 +126,30 @@ def token_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition measures of every document and whether it passes."""
     return quality_rules(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What lines that an earlier document has already take from each document."""
+    cut = drop_repeated_lines(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are."""
+    aligned = align_tokens(_table(spark, folder, "documents"), tokenizer_file(), piece_file())
+    ids = lambda group, side: F.concat_ws(",", group[side].cast("array<string>"))
+    groups = F.concat_ws(";", F.transform("groups", lambda g: F.concat(ids(g, "a"), F.lit("|"), ids(g, "b"))))
+    linked = stored(
+        aligned.select(
+            "doc_id",
+            "n_a",
+            "n_b",
+            F.size("groups").cast("long").alias("n_groups"),
+            F.when(F.size("groups") > 0, F.sha2(groups, 256)).otherwise("").alias("groups_sha256"),
+            F.transform("groups", lambda g: F.struct(F.element_at(g["a"], -1).alias("a"), F.element_at(g["b"], -1).alias("b"))).alias("links"),
+        ),
+        "token-links",
+    )
+    scored = score_links(linked, link_counts(linked))
+    n_links = F.size("links").cast("long").alias("n_links")
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", n_links, "n_best", "count_sum", "groups_sha256")

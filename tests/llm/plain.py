@@ -80,3 +80,58 @@ def repetition(text: str | None, window: int = 8) -> tuple[int, int, int, int, i
     seen = Counter(tuple(words[i : i + window]) for i in range(len(words) - window + 1))
     hit = {j for i in range(len(words) - window + 1) if seen[tuple(words[i : i + window])] > 1 for j in range(i, i + window)}
     return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(hit)
+
+
+def first_lines(rows: list[tuple[int | None, str | None]], least: int = 10) -> list[tuple[int, int, str]]:
+    """(lines, dropped lines, text left) of each row: a line stays with the smallest id that has it, null ids last."""
+    key = lambda line: lower(line.strip(" \t\n\v\f\r"))
+    order = lambda i: (i is None, i or 0)
+    holders = defaultdict(set)
+    for i, text in rows:
+        for line in (text or "").split("\n"):
+            holders[key(line)].add(order(i))
+    out = []
+    for i, text in rows:
+        lines = (text or "").split("\n")
+        kept = [x for x in lines if len(key(x)) < least or min(holders[key(x)]) == order(i)]
+        out.append((len(lines), len(lines) - len(kept), "\n".join(kept)))
+    return out
+
+
+def spellings(texts: list[str | None], characters: int = 5, count: int = 3) -> dict[str, tuple]:
+    """word -> (form, root, n, number of near words, n of the form)."""
+    seen = Counter(w for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", lower(t)))
+    words = {w: n for w, n in seen.items() if len(w) >= characters and n >= count}
+
+    def near(a: str, b: str) -> bool:
+        a, b = sorted((a, b), key=len)
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        return len(a) + 1 == len(b) and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+    forms, partners = {}, {w: [v for v in words if near(w, v)] for w in words}
+    for word, others in partners.items():
+        best = min(others, key=lambda v: (-words[v], v), default=None)
+        if best and words[best] >= 2 * words[word]:
+            forms[word] = best
+    out = {}
+    for word, n in words.items():
+        root = word
+        while root in forms:
+            root = forms[root]
+        out[word] = (forms.get(word), root, n, len(partners[word]), words.get(forms.get(word)))
+    return out
+
+
+def aligned(a: list[tuple[int, bytes]], b: list[tuple[int, bytes]]) -> list[tuple[list[int], list[int]]]:
+    """Groups of ids that stand for the same bytes, from two lists of (id, bytes) with the same bytes in all."""
+    out, a, b = [], list(a), list(b)
+    while a:
+        group, ends = ([], []), [0, 0]
+        while not group[0] or ends[0] != ends[1]:
+            side = 0 if ends[0] <= ends[1] else 1
+            number, data = (a, b)[side].pop(0)
+            group[side].append(number)
+            ends[side] += len(data)
+        out.append(group)
+    return out
