@@ -137,19 +137,9 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how common their links are."""
     aligned = align_tokens(_table(spark, folder, "documents"), tokenizer_file(), piece_file())
-    ids = lambda group, side: F.concat_ws(",", group[side].cast("array<string>"))
-    groups = F.concat_ws(";", F.transform("groups", lambda g: F.concat(ids(g, "a"), F.lit("|"), ids(g, "b"))))
-    linked = stored(
-        aligned.select(
-            "doc_id",
-            "n_a",
-            "n_b",
-            F.size("groups").cast("long").alias("n_groups"),
-            F.when(F.size("groups") > 0, F.sha2(groups, 256)).otherwise("").alias("groups_sha256"),
-            F.transform("groups", lambda g: F.struct(F.element_at(g["a"], -1).alias("a"), F.element_at(g["b"], -1).alias("b"))).alias("links"),
-        ),
-        "token-links",
-    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    linked = stored(aligned.select("doc_id", "n_a", "n_b", digest, "links"), "token-links")
     scored = score_links(linked, link_counts(linked))
-    n_links = F.size("links").cast("long").alias("n_links")
-    return scored.select("doc_id", "n_a", "n_b", "n_groups", n_links, "n_best", "count_sum", "groups_sha256")
+    # each group ends with one link
+    n_groups, n_links = (F.size("links").cast("long").alias(name) for name in ("n_groups", "n_links"))
+    return scored.select("doc_id", "n_a", "n_b", n_groups, n_links, "n_best", "count_sum", "groups_sha256")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType
 from sentencepiece import SentencePieceProcessor
 
 from tallyline.llm.bpe import FragmentCoder, token_bytes
@@ -30,9 +30,10 @@ from tallyline.llm.texts import Slice, ranges, slices
 BLOCK_PAIRS = 2_000_000
 # Words with the spaces before them that a worker remembers the pieces of.
 MOST_KNOWN = 250_000
+# Words that are encoded in one call.
+AT_ONCE = 10_000
 
 _WORDS = re.compile(" +[^ ]*|[^ ]+")
-_GROUPS = ArrayType(StructType().add("a", ArrayType(IntegerType())).add("b", ArrayType(IntegerType())))
 
 
 class PieceCoder(dict):
@@ -52,26 +53,29 @@ class PieceCoder(dict):
             b"" if out else bytes([int(x[3:5], 16)]) if self.model.is_byte(i) else x.replace("▁", " ").encode()
             for i, (x, out) in enumerate(zip(pieces, special, strict=True))
         ]
-        self.space = [self.model.piece_to_id("▁")]
+        self.space = np.array([self.model.piece_to_id("▁")], np.int32).tobytes()
         self[" "] = self.space
 
-    def __missing__(self, word: str) -> list[int]:
-        if len(self) > MOST_KNOWN:
+    def learn(self, words: set[str]) -> None:
+        """Encode words that are new; the ids of each are kept as bytes."""
+        new = sorted(words - self.keys())
+        if len(self) + len(new) > MOST_KNOWN:
             self.clear()
             self[" "] = self.space
-        # the model puts a space of its own in front
-        self[word] = ids = self.model.encode(word[1:] if word[0] == " " else word, num_threads=1)
-        return ids
+            new = sorted(words - self.keys())
+        for at in range(0, len(new), AT_ONCE):
+            some = new[at : at + AT_ONCE]
+            # the model puts a space of its own in front
+            ids = self.model.encode([x[1:] if x[0] == " " else x for x in some], num_threads=1)
+            self.update(zip(some, (np.array(x, np.int32).tobytes() for x in ids), strict=True))
 
     def encode(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a slice in a row, and where those of each text start; texts begin with a space."""
         raw, starts = part.data.tobytes(), part.starts.tolist()
-        found, first = [], [0]
-        for start, end in zip(starts, starts[1:], strict=False):
-            ids = list(chain.from_iterable(map(self.__getitem__, _WORDS.findall(raw[start:end].decode("utf-8", "replace")))))
-            found.append(np.array(ids, np.int32))
-            first.append(first[-1] + len(ids))
-        return np.concatenate(found), np.array(first)
+        words = [_WORDS.findall(raw[a:b].decode("utf-8", "replace")) for a, b in zip(starts, starts[1:], strict=False)]
+        self.learn(set(chain.from_iterable(words)))
+        found = [b"".join(map(self.__getitem__, x)) for x in words]
+        return np.frombuffer(b"".join(found), np.int32), np.append(0, np.cumsum([len(x) // 4 for x in found]))
 
 
 class ByteTable:
@@ -138,29 +142,53 @@ def _aligned(files, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             a, b = _tokens(ids_a, at_a, first_bytes, keep), _tokens(ids_b, at_b, second_bytes, keep)
             pairs = overlaps(a, b)
             links = pairs[pairs["end_a"] == pairs["end_b"]].sort_values("number_a")
-            cut = lambda side, tokens: pa.ListArray.from_arrays(
-                pa.array(np.append(0, links[f"number_{side}"].to_numpy() + 1).astype(np.int32)),
-                pa.array(tokens["id"].to_numpy(np.int32)),
-            )
-            groups = pa.StructArray.from_arrays([cut("a", a), cut("b", b)], ["a", "b"])
+            cut_a, cut_b = (links[f"number_{side}"].to_numpy() + 1 for side in "ab")
             n = np.bincount(links["document"].to_numpy(), minlength=part.n)
+            last_a, last_b = a["id"].to_numpy(np.int64)[cut_a - 1], b["id"].to_numpy(np.int64)[cut_b - 1]
             yield pa.record_batch(
                 [
                     batch.column("doc_id").slice(part.first, part.n),
                     pa.array(np.bincount(a["document"].to_numpy(), minlength=part.n)),
                     pa.array(np.bincount(b["document"].to_numpy(), minlength=part.n)),
-                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)).astype(np.int32)), groups),
+                    pa.array(_written(a["id"].to_numpy(), cut_a, b["id"].to_numpy(), cut_b, n), pa.string()),
+                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)).astype(np.int32)), pa.array(last_a << 32 | last_b)),
                 ],
-                ["doc_id", "n_a", "n_b", "groups"],
+                ["doc_id", "n_a", "n_b", "groups", "links"],
             )
 
 
+def _written(a: np.ndarray, cut_a: np.ndarray, b: np.ndarray, cut_b: np.ndarray, groups: np.ndarray) -> list[bytes]:
+    """The groups of each document as text, from the ids of both sides and where each group ends."""
+    size_a, size_b = np.diff(cut_a, prepend=0), np.diff(cut_b, prepend=0)
+    ids = np.empty(len(a) + len(b), np.int64)
+    # each group has its a, then its b
+    ids[np.arange(len(a)) + np.repeat(cut_b - size_b, size_a)] = a
+    ids[np.arange(len(b)) + np.repeat(cut_a, size_b)] = b
+    digits, length = _digits()
+    text, size = digits[ids], length[ids]
+    marks = np.full(len(ids), ord(","), np.uint8)
+    marks[cut_a + cut_b - size_b - 1] = ord("|")
+    marks[cut_a + cut_b - 1] = ord(";")
+    text[np.arange(len(ids)), size] = marks
+    data = text[text > 0].tobytes()
+    ends = np.append(0, np.cumsum(size + 1))[np.append(0, cut_a + cut_b)][np.append(0, np.cumsum(groups))].tolist()
+    return [data[start : max(start, end - 1)] for start, end in zip(ends, ends[1:], strict=False)]
+
+
+@cache
+def _digits() -> tuple[np.ndarray, np.ndarray]:
+    """The decimal digits of all ids below 2**18, with room for a mark, and how many there are."""
+    text = [str(i).encode() for i in range(2**18)]
+    return np.array([x.ljust(7, b"\0") for x in text], "S7").view(np.uint8).reshape(-1, 7), np.array([len(x) for x in text])
+
+
 def align_tokens(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """Tokens of every text (doc_id, text) by both tokenizers, in groups that stand for the same bytes.
 
     ``byte_level`` is the file of a byte-level BPE tokenizer, ``pieces`` that of a sentence-piece model. Both
-    encode the text after a space. Returns doc_id, n_a, n_b (number of tokens) and groups, an array of structs
-    with the ids a and b; the last tokens of a group end together. Texts that are null or empty, or that either
+    encode the text after a space. Returns doc_id, n_a, n_b (number of tokens), groups and links. Groups are written as
+    ``a1,a2|b1;a3|b2,b3`` with the ids of both sides. Links are pairs of ids of tokens that end together, the last
+    ones of each group, as numbers a * 2**32 + b. Texts that are null or empty, or that either
     tokenizer can't give back byte by byte, have no tokens. Each input row gives one row; further columns
     are not read, but doc_id may be a struct that carries some.
     """
@@ -168,19 +196,20 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: str) -> DataFram
         files = documents.sparkSession.sparkContext.broadcast((one.read(), two.read()))
     spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).alias("text")
     rows = documents.select("doc_id", spaced)
-    schema = rows.drop("text").schema.add("n_a", LongType()).add("n_b", LongType()).add("groups", _GROUPS)
+    schema = rows.drop("text").schema.add("n_a", LongType()).add("n_b", LongType())
+    schema = schema.add("groups", StringType()).add("links", ArrayType(LongType()))
     return rows.mapInArrow(lambda batches: _aligned(files, batches), schema)
 
 
-def link_counts(links: DataFrame) -> DataFrame:
-    """(a, b, n, best) for a table with links, an array of structs (a, b): how often each pair of ids is linked.
+def link_counts(aligned: DataFrame) -> DataFrame:
+    """(pair, n, best) for all links: how often each pair of ids is linked.
 
     ``best`` tells whether no other a is linked with this b more often.
     """
-    pairs = links.select(F.explode("links").alias("link")).groupBy("link.a", "link.b").agg(F.count("*").alias("n"))
-    pairs = stored(pairs, "linked-ids")
+    pairs = aligned.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count("*").alias("n"))
+    pairs = stored(pairs.withColumn("b", F.col("pair").bitwiseAND(2**32 - 1)), "linked-ids")
     most = pairs.groupBy("b").agg(F.max("n").alias("most"))
-    return pairs.join(most, "b").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best"))
+    return pairs.join(most, "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
 def _scored(block, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,12 +218,11 @@ def _scored(block, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         lists = batch.column("links")
         row = np.repeat(np.arange(batch.num_rows), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        a, b = (lists.flatten().field(x).to_numpy(zero_copy_only=False).astype(np.int64) for x in ("a", "b"))
-        key = a << 32 | b
+        key = lists.flatten().to_numpy(zero_copy_only=False)
         place = np.minimum(np.searchsorted(pairs, key), max(len(pairs) - 1, 0))
         n = np.where(pairs[place] == key, counts[place], 0) if len(pairs) else np.zeros(len(key), np.int64)
         total = np.zeros((2, batch.num_rows), np.int64)
-        np.add.at(total[0], row, n & 1)
+        total[0] = np.bincount(row[n & 1 > 0], minlength=batch.num_rows)
         np.add.at(total[1], row, n >> 1)
         columns = dict(zip(batch.schema.names, batch.columns, strict=True))
         for name, more in zip(("n_best", "count_sum"), total, strict=True):
@@ -213,12 +241,9 @@ def score_links(rows: DataFrame, counts: DataFrame, block_pairs: int = BLOCK_PAI
     rows = rows.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
     schema, context = rows.schema, rows.sparkSession.sparkContext
     for number in range(blocks):
-        chosen = counts.where(F.pmod(F.hash("a", "b"), F.lit(blocks)) == number)
+        chosen = counts.where(F.pmod(F.hash("pair"), F.lit(blocks)) == number)
         # the lowest bit of a count tells whether the pair is a best one
-        packed = chosen.select(
-            (F.shiftleft(F.col("a").cast("long"), 32) + F.col("b")).alias("pair"),
-            (2 * F.col("n") + F.col("best").cast("int")).alias("n"),
-        ).toArrow()
+        packed = chosen.select("pair", (2 * F.col("n") + F.col("best").cast("int")).alias("n")).toArrow()
         pair, n = packed["pair"].to_numpy(), packed["n"].to_numpy()
         order = np.argsort(pair)
         block = context.broadcast((pair[order], n[order]))

@@ -7,7 +7,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -54,23 +53,22 @@ def groups(spark):
 def test_groups(groups, expected):
     rows = {r.doc_id: r for r in groups.collect()}
     for i, want in enumerate(expected):
-        assert [(g.a, g.b) for g in rows[i].groups] == want
+        written = ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in want)
+        assert rows[i].groups == written
         assert (rows[i].n_a, rows[i].n_b) == tuple(sum(len(g[side]) for g in want) for side in (0, 1))
     assert not expected[8] and sum(map(bool, expected)) == len(TEXTS) - 3
 
 
 @pytest.mark.parametrize("block", [10, 1_000_000])
 def test_scores_of_links(groups, expected, block):
-    links = groups.select("doc_id", F.transform("groups", lambda g: F.struct(F.element_at(g.a, -1).alias("a"), F.element_at(g.b, -1).alias("b"))).alias("links"))
     pairs = [[(a[-1], b[-1]) for a, b in of_text] for of_text in expected]
     n = Counter(x for of_text in pairs for x in of_text)
     most = {b: max(k for (_, other), k in n.items() if other == b) for _, b in n}
-    got = {r.doc_id: (r.n_best, r.count_sum) for r in score_links(links, link_counts(links), block).collect()}
+    got = {r.doc_id: (r.n_best, r.count_sum) for r in score_links(groups, link_counts(groups), block).collect()}
     assert got == {i: (sum(n[x] == most[x[1]] for x in of_text), sum(n[x] for x in of_text)) for i, of_text in enumerate(pairs)}
 
 
 def test_no_documents(spark):
     nothing = align_tokens(spark.createDataFrame([], SCHEMA), BYTE_LEVEL, PIECES)
     assert nothing.collect() == []
-    links = nothing.select(F.array(F.struct(F.lit(1).alias("a"), F.lit(1).alias("b"))).alias("links"))
-    assert score_links(links, link_counts(links)).collect() == []
+    assert score_links(nothing, link_counts(nothing)).collect() == []
