@@ -16,12 +16,13 @@ Instead the pairing is the union of
 1. ledger rows INNER JOIN settlement rows (the matched pairs); adaptive skew handling can split a
    hot id on either side of an inner join;
 2. ledger rows LEFT ANTI JOIN the distinct settlement ids (ledger-only rows);
-3. settlement rows LEFT ANTI JOIN the distinct ledger ids (settlement-only rows).
+3. settlement rows LEFT ANTI JOIN the distinct ledger ids (settlement-only rows);
+4. the rows without an id, which match nothing and are never shuffled.
 
 The distinct ids are pre-aggregated map-side, so a hot id crosses the shuffle once per map task,
-not once per row. A NULL id is shuffled on a salt unique to the row, so such rows spread over all
-partitions, and the salt can never equal another key. Each side's rows are shuffled once on the
-key and that shuffle is reused by its join and its anti join.
+not once per row. Each side's rows are shuffled once on the key and that shuffle is reused by its
+join and its anti join. No step depends on the order or place of a row, so a task that runs again
+after a lost executor gives the same rows.
 """
 
 from __future__ import annotations
@@ -65,36 +66,17 @@ def full_outer_pairs(
     clash = set(left.columns) & set(right.columns)
     if clash:
         raise ValueError(f"pairing inputs share column names: {sorted(clash)}")
-    lk = F.col(left_key)
-    # Shuffle keys: (False, id) for a row with an id; for a NULL id, (True, a salt unique to the
-    # row and its side), which spreads such rows and can never equal any other key.
-    left_salted = left.withColumn("__lk", _shuffle_key(left, left_key, "L"))
-    right_salted = right.withColumn("__rk", _shuffle_key(right, right_key, "R"))
-
-    matched = left_salted.join(right_salted, F.col("__lk") == F.col("__rk"), "inner")
-    left_ids = left_salted.filter(lk.isNotNull()).select(F.col("__lk").alias("__pair_key"))
-    right_ids = right_salted.filter(F.col(right_key).isNotNull()).select(
-        F.col("__rk").alias("__pair_key")
-    )
-    left_only = left_salted.join(
-        right_ids.distinct(), F.col("__lk") == F.col("__pair_key"), "left_anti"
-    )
-    right_only = right_salted.join(
-        left_ids.distinct(), F.col("__rk") == F.col("__pair_key"), "left_anti"
-    )
-    return (
-        matched.select(*left.columns, *right.columns)
-        .unionByName(left_only.select(*left.columns, *_nulls(right)))
-        .unionByName(right_only.select(*_nulls(left), *right.columns))
-    )
-
-
-def _shuffle_key(df: DataFrame, key: str, side: str):
-    # The row's position in its input split: reads no column, so column pruning is unaffected.
-    salt = F.concat(F.lit(side), F.monotonically_increasing_id().cast("string"))
-    return F.struct(
-        F.col(key).isNull().alias("no_id"), F.coalesce(F.col(key), salt).alias("id")
-    )
+    lk, rk = F.col(left_key), F.col(right_key)
+    keyed_left, keyed_right = left.where(lk.isNotNull()), right.where(rk.isNotNull())
+    ids = lambda rows, key: rows.select(key.alias("__pair_key")).distinct()
+    left_only = keyed_left.join(ids(keyed_right, rk), lk == F.col("__pair_key"), "left_anti")
+    right_only = keyed_right.join(ids(keyed_left, lk), rk == F.col("__pair_key"), "left_anti")
+    out = keyed_left.join(keyed_right, lk == rk)
+    for rows in (left_only, left.where(lk.isNull())):
+        out = out.unionByName(rows.select(*left.columns, *_nulls(right)))
+    for rows in (right_only, right.where(rk.isNull())):
+        out = out.unionByName(rows.select(*_nulls(left), *right.columns))
+    return out
 
 
 def _nulls(df: DataFrame):

@@ -37,8 +37,12 @@ _DAY_US = 86_400_000_000
 def candidates(
     ledger: DataFrame, settlements: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Ledger and settlement rows with amount and time whose id has no partner on the other side."""
-    led = ledger.select("order_id", "amount", F.col("timestamp_utc").alias("order_time"))
+    """Ledger and settlement rows with amount and time whose id has no partner on the other side.
+
+    A column ``order_row`` of the ledger stays with its row, for callers that have to tell equal orders apart.
+    """
+    row = F.col("order_row") if "order_row" in ledger.columns else F.lit(None).cast("long")
+    led = ledger.select("order_id", "amount", F.col("timestamp_utc").alias("order_time"), row.alias("order_row"))
     fee = F.col("fee") if "fee" in settlements.columns else F.lit(None).cast("decimal(10,2)")
     sett = settlements.select(
         "settlement_id",
@@ -71,7 +75,7 @@ def _time_line(led: DataFrame, sett: DataFrame) -> DataFrame:
         F.col("order_id").isNotNull().alias("k1"),
         F.col("order_id").alias("k2"),
         F.lit(1).alias("step"),
-        "order_id", "amount", "order_time",
+        "order_id", "order_row", "amount", "order_time",
         none_text.alias("settlement_id"), none_text.alias("s_order_id"),
         none_money.alias("s_fee"), none_time.alias("settled_time"),
     )
@@ -83,7 +87,7 @@ def _time_line(led: DataFrame, sett: DataFrame) -> DataFrame:
         F.col("settlement_id").isNull().alias("k1"),
         F.col("settlement_id").alias("k2"),
         F.lit(-1).alias("step"),
-        none_text.alias("order_id"), F.col("s_amount").alias("amount"), none_time.alias("order_time"),
+        none_text.alias("order_id"), F.lit(None).cast("long").alias("order_row"), F.col("s_amount").alias("amount"), none_time.alias("order_time"),
         "settlement_id", "s_order_id", "s_fee", "settled_time",
     )
     # Row numbers are taken from stored rows, so a task that runs again numbers them as before.
@@ -119,7 +123,7 @@ def kept_links(
     )
     opens = by_level.where(is_order).select(
         "amt", "level", F.col("level_pos").alias("next_pos"),
-        "order_id", "amount", "order_time",
+        "order_id", "order_row", "amount", "order_time",
     )
     closes = by_level.where(~is_order).select(
         "amt", "level", (F.col("level_pos") - 1).alias("next_pos"),
@@ -128,7 +132,7 @@ def kept_links(
     pairs = opens.join(closes, ["next_pos", "amt", "level"])
     gap_us = F.unix_micros("settled_time") - F.unix_micros("order_time")
     return pairs.where(gap_us <= F.lit(window_days * _DAY_US)).select(
-        "order_id", "settlement_id", "s_order_id", "s_fee", "amount", "order_time", "settled_time"
+        "order_id", "order_row", "settlement_id", "s_order_id", "s_fee", "amount", "order_time", "settled_time"
     )
 
 

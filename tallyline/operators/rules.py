@@ -8,6 +8,7 @@ a missing amount. The two agree whenever no id or amount is NULL.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
 
@@ -87,12 +88,12 @@ def as_of_column(as_of) -> Column:
     return F.lit(str(as_of)).cast("timestamp")
 
 
-def key_rule_breaks(pairs: DataFrame, as_of=None, tolerance=None) -> DataFrame:
+def key_rule_breaks(pairs: DataFrame, as_of=None, tolerance=None, carry: Sequence[str] = ()) -> DataFrame:
     """The gold break table from paired rows under the key rule.
 
     A pair is kept when its ledger id is NULL, its settlement id is NULL, or both amounts are
     present and differ (by more than ``tolerance`` when one is given). The fee is never compared
-    and matched pairs with a NULL amount are not breaks.
+    and matched pairs with a NULL amount are not breaks. Columns named in ``carry`` follow the usual ones.
     """
     reason = key_rule_reason(tolerance=tolerance)
     return pairs.filter(key_rule_filter(tolerance=tolerance)).select(
@@ -102,6 +103,7 @@ def key_rule_breaks(pairs: DataFrame, as_of=None, tolerance=None) -> DataFrame:
         F.col("fee").alias("gateway_fee"),
         reason.alias("discrepancy_reason"),
         as_of_column(as_of).alias("reconciled_at"),
+        *carry,
     )
 
 

@@ -95,6 +95,11 @@ def load_gateway_settlements(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.load_settlement_table(spark, layout)
 
 
+def _own_table() -> str:
+    """A table name for one run, so that the daily job's gold table stays as it is."""
+    return f"{pipeline.BREAK_TABLE}_{uuid.uuid4().hex[:12]}"
+
+
 def _gold_breaks(spark: SparkSession, root: str) -> DataFrame:
     ledger = pipeline.normalize_ledger(raw_ledger(spark, root))
     settlements = pipeline.normalize_settlements(raw_settlements(spark, root))
@@ -108,7 +113,8 @@ def replace_break_table(spark: SparkSession, root: str) -> DataFrame:
     the rows of one run, not two.
     """
     layout = _layout(spark, "gold")
-    name, path = pipeline.BREAK_TABLE, layout.table(pipeline.BREAK_TABLE)
+    name = _own_table()
+    path = layout.table(name)
     breaks = _gold_breaks(spark, root)
     replace_table(breaks, name, path)
     replace_table(breaks.limit(0), name, path)
@@ -122,7 +128,7 @@ def replace_break_table(spark: SparkSession, root: str) -> DataFrame:
 def scan_break_table(spark: SparkSession, root: str) -> DataFrame:
     """Every row of the saved gold table, with lower-case column names."""
     layout = _layout(spark, "gold")
-    name = pipeline.BREAK_TABLE
+    name = _own_table()
     replace_table(_gold_breaks(spark, root), name, layout.table(name))
     return scan_table(spark, name)
 
@@ -149,8 +155,7 @@ def read_breaks_with_fallback_job(spark: SparkSession, root: str) -> DataFrame:
     """Gold unresolvable, snapshot present: the snapshot's rows labelled, source ``snapshot``."""
     layout = _layout(spark, "fallback")
     _write_snapshot(spark, root, layout)
-    never_saved = f"{pipeline.BREAK_TABLE}_{uuid.uuid4().hex[:12]}"
-    return read_breaks_with_fallback(spark, never_saved, layout.snapshot)[0]
+    return read_breaks_with_fallback(spark, _own_table(), layout.snapshot)[0]
 
 
 def break_dashboard(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +164,7 @@ def break_dashboard(spark: SparkSession, root: str) -> DataFrame:
     The gold table is one of this run's own, so the daily job's table stays as it is.
     """
     layout = _layout(spark, "dashboard")
-    name = f"{pipeline.BREAK_TABLE}_{uuid.uuid4().hex[:12]}"
+    name = _own_table()
     replace_table(_gold_breaks(spark, root), name, layout.table(name))
     _write_snapshot(spark, root, layout)
     breaks, source = read_breaks_with_fallback(spark, name, layout.snapshot)
@@ -210,9 +215,8 @@ def warehouse_break_table(spark: SparkSession, root: str) -> DataFrame:
     layout = _layout(spark, "warehouse")
     pipeline.write_silver(raw_ledger(spark, root), raw_settlements(spark, root), layout)
     ledger, settlements = pipeline.load_warehouse_tables(spark, layout)
-    return spark.table(
-        pipeline.replace_gold(ledger, settlements, layout, latest_landing(spark, root))
-    )
+    as_of = latest_landing(spark, root)
+    return spark.table(pipeline.replace_gold(ledger, settlements, layout, as_of, table=_own_table()))
 
 
 def nightly_reconciliation(spark: SparkSession, root: str) -> DataFrame:

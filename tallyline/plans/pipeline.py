@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tallyline.operators import rules
 from tallyline.operators.normalize import (
@@ -20,11 +21,12 @@ from tallyline.operators.normalize import (
     settlement_errors,
 )
 from tallyline.operators.pairing import merged_pairs, pair_feeds
-from tallyline.schemas import GATEWAY_SETTLEMENTS, INTERNAL_ORDERS, SNAPSHOT_ORDER
+from tallyline.schemas import GATEWAY_SETTLEMENTS, INTERNAL_ORDERS, RAW_LEDGER, RAW_SETTLEMENT, SNAPSHOT_ORDER
 from tallyline.sources.files import (
     load_fixed,
     read_ledger_csv,
     read_parquet_folder,
+    read_sent_files,
     read_sent_ledger,
     read_sent_settlements,
     read_settlement_csv,
@@ -152,12 +154,21 @@ def load_warehouse_tables(
 
 
 def replace_gold(
-    ledger: DataFrame, settlements: DataFrame, layout: Layout, as_of, database: str | None = None
+    ledger: DataFrame,
+    settlements: DataFrame,
+    layout: Layout,
+    as_of,
+    database: str | None = None,
+    table: str = BREAK_TABLE,
+    carry: tuple[str, ...] = (),
 ) -> str:
-    """Build the key-rule break table and replace the gold table with it; return its name."""
-    name = _qualified(database, BREAK_TABLE)
-    breaks = rules.key_rule_breaks(pair_feeds(ledger, settlements), as_of=as_of)
-    replace_table(breaks, name, layout.table(BREAK_TABLE))
+    """Build the key-rule break table and replace the gold table with it; return its name.
+
+    ``carry`` names columns of either feed that break rows keep.
+    """
+    name = _qualified(database, table)
+    breaks = rules.key_rule_breaks(pair_feeds(ledger, settlements), as_of=as_of, carry=carry)
+    replace_table(breaks, name, layout.table(table))
     return name
 
 
@@ -188,13 +199,45 @@ def run_nightly_from_files(
     layout: Layout,
     as_of,
     database: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """The daily job over feed files as they were sent, with the manifest ``batches`` of them."""
-    ledger = read_sent_ledger(spark, ledger_path, batches)
-    settlements = read_sent_settlements(spark, settlement_path, batches)
+    """The daily job over feed files as they were sent, with the manifest ``batches`` of them.
+
+    With ``line_breaks=False``, for files without line breaks inside values, each file is read by many tasks.
+    """
+    ledger = read_sent_ledger(spark, ledger_path, batches, line_breaks)
+    settlements = read_sent_settlements(spark, settlement_path, batches, line_breaks)
     return run_nightly(spark, ledger, settlements, layout, as_of, database)
 
 
+SENT_LEDGER = T.StructType(RAW_LEDGER.fields[:4])
+SENT_SETTLEMENT = T.StructType(RAW_SETTLEMENT.fields[:5])
+
+
+def reconcile_files(
+    spark: SparkSession,
+    ledger_path: str,
+    settlement_path: str,
+    layout: Layout,
+    as_of,
+    table: str = BREAK_TABLE,
+    line_breaks: bool = True,
+) -> DataFrame:
+    """Reconcile the feed files of two folders and trace every break to the files that carried its rows.
+
+    Ledger files have order_id, user_id, amount and timestamp_utc, settlement files settlement_id, order_id,
+    settled_amount, fee and timestamp_est, both with a header. Writes silver, the break snapshot and the gold table, each
+    in place of the last run's, and returns gold with ledger_file and settlement_file; a break that has no row on
+    one side has no file there.
+    """
+    ledger = read_sent_files(spark, ledger_path, SENT_LEDGER, "ledger_file", line_breaks)
+    settlements = read_sent_files(spark, settlement_path, SENT_SETTLEMENT, "settlement_file", line_breaks)
+    write_silver(ledger, settlements, layout)
+    silver = read_silver(spark, layout)
+    write_snapshot(*silver, layout)
+    return spark.table(replace_gold(*silver, layout, as_of, table=table, carry=("ledger_file", "settlement_file")))
+
+
 def validate_and_load_ledger(raw: DataFrame, quarantine_path: str, silver_path: str) -> None:
     """Write unparseable ledger rows, with their reasons, to quarantine; load the rest strictly.
 

@@ -57,30 +57,47 @@ def read_settlement_csv(spark: SparkSession, path: str, multi_line: bool = False
     return read_feed_csv(spark, path, RAW_SETTLEMENT, multi_line)
 
 
+def read_sent_files(
+    spark: SparkSession, path: str, schema: T.StructType, file_column: str, line_breaks: bool = True
+) -> DataFrame:
+    """All feed files in a folder, with the name of each row's file in ``file_column``.
+
+    A file may also be a folder of parts, as Spark writes them; its rows then carry the folder's name. Without
+    ``line_breaks`` inside values, large files are read in splits.
+    """
+    reader = spark.read.options(**_CSV_READ, recursiveFileLookup="true", multiLine=line_breaks).schema(schema)
+    steps = F.split("_metadata.file_path", "/")
+    name = F.element_at(steps, -1)
+    name = F.when(name.startswith("part-"), F.element_at(steps, -2)).otherwise(name)
+    # paths are given as in urls, but with a plus sign for itself
+    name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return reader.csv(path).select("*", name.alias(file_column))
+
+
 def _read_sent(
-    spark: SparkSession, path: str, batches: DataFrame, schema: T.StructType, known: list[str]
+    spark: SparkSession, path: str, batches: DataFrame, schema: T.StructType, known: list[str], line_breaks: bool
 ) -> DataFrame:
     """Feed files without the columns ``known``, which the manifest gives for each file name."""
     sent = T.StructType([f for f in schema.fields if f.name not in known])
-    rows = read_feed_csv(spark, path, sent, multi_line=True).select("*", "_metadata.file_name")
+    rows = read_sent_files(spark, path, sent, "file_name", line_breaks)
     files = batches.select("file_name", *known).dropDuplicates(["file_name"])
     return conform(rows.join(files, "file_name", "left"), schema)
 
 
-def read_sent_ledger(spark: SparkSession, path: str, batches: DataFrame) -> DataFrame:
+def read_sent_ledger(spark: SparkSession, path: str, batches: DataFrame, line_breaks: bool = True) -> DataFrame:
     """Ledger files as the order system sends them: order_id, user_id, amount, timestamp_utc.
 
     ``batches`` is the manifest of landed files (file_name, batch_id); rows of a file it does not
     list have no batch.
     """
-    return _read_sent(spark, path, batches, RAW_LEDGER, ["batch_id"])
+    return _read_sent(spark, path, batches, RAW_LEDGER, ["batch_id"], line_breaks)
 
 
-def read_sent_settlements(spark: SparkSession, path: str, batches: DataFrame) -> DataFrame:
+def read_sent_settlements(spark: SparkSession, path: str, batches: DataFrame, line_breaks: bool = True) -> DataFrame:
     """Settlement files as gateways send them: settlement_id, order_id, settled_amount, fee,
     timestamp_est. The manifest ``batches`` gives the gateway and batch of each file.
     """
-    return _read_sent(spark, path, batches, RAW_SETTLEMENT, ["gateway", "batch_id"])
+    return _read_sent(spark, path, batches, RAW_SETTLEMENT, ["gateway", "batch_id"], line_breaks)
 
 
 def write_feed_csv(df: DataFrame, path: str) -> None:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyline.plans import audits, history, jobs, reports, streams
+from tallyline.plans import audits, controls, history, incremental, jobs, reports, streams
 from tests.helpers import duck_bag, spark_bag
 from tests.conftest import duck_over
 
@@ -72,6 +72,10 @@ JOBS = [
     (jobs.nightly_reconciliation, jobs.GOLD_BREAKS_SQL),
     (history.break_history_job, history.BREAK_HISTORY_SQL),
     (history.incremental_silver_by_file, history.INCREMENTAL_SILVER_SQL),
+    (controls.payout_bank_reconciliation, controls.PAYOUT_BANK_SQL),
+    (controls.landed_file_completeness, controls.FILE_COMPLETENESS_SQL),
+    (controls.break_lifecycles, controls.BREAK_LIFECYCLE_SQL),
+    (controls.split_payment_resolution, controls.SPLIT_PAYMENT_SQL),
     (streams.streaming_feed_ingest, streams.STREAM_INGEST_SQL),
     (streams.streaming_reconciliation, streams.STREAMING_RECONCILIATION_SQL),
     (streams.streaming_break_counts, streams.STREAMING_BREAK_COUNTS_SQL),
@@ -87,3 +91,10 @@ def test_job_matches_statement(spark, data_root, folder, job, sql):
     cols, want = duck_bag(duck_over(root), sql)
     assert df.columns == cols
     assert got == want
+
+
+def test_gold_by_landing_day_matches_statement(spark, data_root):
+    """One run for each of many days, so over one folder only."""
+    root = f"{data_root}/odd"
+    got = spark_bag(incremental.incremental_gold_breaks(spark, root))
+    assert got == duck_bag(duck_over(root), incremental.INCREMENTAL_GOLD_SQL)[1]
