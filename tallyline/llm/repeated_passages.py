@@ -9,8 +9,9 @@ the same place. A piece is the text of neighbouring windows with one anchor; pie
 are lined up at it, and at most 2 * LENGTH rounds find every window that two of them share.
 
 Pieces reach the tasks through a sort over all of them, as sequential files. A common passage may
-fill many tasks: groups that touch the edge of a batch also send hashes of their windows, each
-different one once, which are counted over all batches.
+fill many tasks, so groups that touch the edge of a batch are compared over all batches in two steps. Every
+window of LENGTH bytes holds a shorter one, a probe, that starts at a multiple of STEP from the anchor. Hashes of
+probes go first, a few for each piece; whole windows follow only around probes that repeat.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
 from tallyline.llm.stored import stored
-from tallyline.llm.texts import Slice, covered, ranges, runs, slices
+from tallyline.llm.texts import Slice, covered, mixed, ranges, runs, slices
 
 LENGTH = 200
 GRAM = 32
+STEP = 13  # bytes between probes, and less than a gram
 
 _PLACE = np.uint64(2**31 - 1)
 
@@ -153,7 +155,8 @@ def _range_minima(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.n
 
 
 def _matches(length: int, gram: int):
-    """Shared windows within each batch, and window hashes of the groups at its edges."""
+    """Shared windows within each batch, and probes of the groups at its edges."""
+    size = length - STEP + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,21 +169,66 @@ def _matches(length: int, gram: int):
                 first, last = shared_windows(part, a, group, length, gram)
                 hit = np.flatnonzero(first >= 0)
                 edge = np.flatnonzero((group == 0) | (group == group[-1]))
-                windows = (np.diff(part.starts) - length + 1)[edge]
-                at = np.repeat(part.starts[edge], windows) + ranges(windows)
-                owner = np.repeat(edge, windows)
-                # all places of a window that repeats in this batch are known already: one row tells the other batches
-                window, some, times = np.unique(part.hashes(at, at + length), return_index=True, return_counts=True)
-                at, owner = at[some], owner[some]
+                # places in the piece that are a multiple of STEP from its anchor
+                begin = a[edge] % STEP
+                count = np.maximum((np.diff(part.starts)[edge] - size - begin) // STEP + 1, 0)
+                at = np.repeat(begin, count) + STEP * ranges(count)
+                owner = np.repeat(edge, count)
+                start = part.starts[owner] + at
+                probe = part.hashes(start, start + size).view(np.int64)
                 yield pa.record_batch(
                     {
                         "gram": np.concatenate((g[hit], g[owner])),
                         "piece": np.concatenate((p[hit], p[owner])),
-                        "first": np.concatenate((first[hit], at - part.starts[owner])).astype(np.int32),
-                        "last": np.concatenate((last[hit], at - part.starts[owner])).astype(np.int32),
+                        "first": np.concatenate((first[hit], at)).astype(np.int32),
+                        "last": np.concatenate((last[hit], at)).astype(np.int32),
+                        "probe": pa.array(
+                            np.concatenate((np.zeros(len(hit), np.int64), probe)), mask=np.arange(len(hit) + len(at)) < len(hit)
+                        ),
+                    }
+                )
+
+    return run
+
+
+def _windows(length: int):
+    """Windows around the probes listed for each piece.
+
+    A window that repeats in the batch gives the first and last place of each of its pieces at once. One row for each
+    different window tells the other batches; ``alone`` marks those whose only place in the batch it is.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, pieces = (batch.column(x).to_numpy() for x in ("gram", "piece"))
+            for part in slices(batch.column("bytes")):
+                lists = batch.column("probes").slice(part.first, part.n)
+                probe = lists.flatten().to_numpy().astype(np.int64)
+                owner = np.repeat(np.arange(part.n), lists.value_lengths().to_numpy())
+                # the windows whose first probe this is
+                at = (probe[:, None] - np.arange(STEP)).ravel()
+                owner = np.repeat(owner, STEP)
+                fits = (at >= 0) & (at + length <= np.diff(part.starts)[owner])
+                at, owner = at[fits], owner[fits]
+                g, p = grams[part.first + owner], pieces[part.first + owner]
+                start = part.starts[owner] + at
+                # equal windows under different anchors are not compared
+                window = mixed(part.hashes(start, start + length) + g.view(np.uint64))
+                kinds, some, kind, times = np.unique(window, return_index=True, return_inverse=True, return_counts=True)
+                again = np.flatnonzero(times[kind] > 1)
+                first, last = np.full(part.n, 2**31 - 1), np.full(part.n, -1)
+                np.minimum.at(first, owner[again], at[again])
+                np.maximum.at(last, owner[again], at[again])
+                hit = np.flatnonzero(last >= 0)
+                yield pa.record_batch(
+                    {
+                        "gram": np.concatenate((grams[part.first + hit], g[some])),
+                        "piece": np.concatenate((pieces[part.first + hit], p[some])),
+                        "first": np.concatenate((first[hit], at[some])).astype(np.int32),
+                        "last": np.concatenate((last[hit], at[some])).astype(np.int32),
                         "window": pa.array(
-                            np.concatenate((np.zeros(len(hit), np.int64), window.view(np.int64))),
-                            mask=np.arange(len(hit) + len(at)) < len(hit),
+                            np.concatenate((np.zeros(len(hit), np.int64), kinds.view(np.int64))),
+                            mask=np.arange(len(hit) + len(some)) < len(hit),
                         ),
                         "alone": np.concatenate((np.zeros(len(hit), bool), times == 1)),
                     }
@@ -263,14 +311,24 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH, gram: i
     matches = stored(
         contents.repartitionByRange("gram", "piece")
         .sortWithinPartitions("gram", "piece")
-        .mapInArrow(_matches(length, gram), "gram long, piece long, first int, last int, window long, alone boolean"),
+        .mapInArrow(_matches(length, gram), "gram long, piece long, first int, last int, probe long"),
         "piece-matches",
     )
-    edges = matches.where("window is not null")
-    again = edges.groupBy("gram", "window").agg(F.count("*").alias("k")).where("k > 1").drop("k")
+    probes = matches.where("probe is not null")
+    again = probes.groupBy("gram", "probe").agg(F.count("*").alias("k")).where("k > 1").drop("k")
+    listed = probes.join(again, ["gram", "probe"]).groupBy("gram", "piece").agg(F.collect_set("first").alias("probes"))
+    windows = stored(
+        contents.join(listed, ["gram", "piece"])
+        .select("gram", "piece", "bytes", "probes")
+        .mapInArrow(_windows(length), "gram long, piece long, first int, last int, window long, alone boolean"),
+        "piece-windows",
+    )
+    repeated = windows.groupBy("gram", "window").agg(F.count("*").alias("k")).where("k > 1 and window is not null").drop("k")
+    found = ["gram", "piece", "first", "last"]
     partly = (
-        matches.where("window is null")
-        .unionByName(edges.where("alone").join(again, ["gram", "window"]).select(matches.columns))
+        matches.where("probe is null").select(found)
+        .unionByName(windows.where("window is null").select(found))
+        .unionByName(windows.where("alone").join(repeated, ["gram", "window"]).select(found))
         .groupBy("gram", "piece")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
