@@ -24,6 +24,7 @@ from tallyline.llm.texts import LOWER, WHITE, Slice, mixed, ranges, slices
 CHUNKS = 10
 CHUNK_SYMBOLS = 7
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
+PARITY_WORDS = 16  # 64-bit words of a set's parity sketch
 
 _SALTS = mixed(np.arange(1, SYMBOLS + 1, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019)) | np.uint64(1)
 
@@ -97,18 +98,32 @@ def _signatures(words: int):
     return run
 
 
+def parity_sketches(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """PARITY_WORDS words for each set: every bit tells whether an odd number of its shingles fall on it.
+
+    Two sketches differ in at most as many bits as the sets differ in shingles.
+    """
+    sketch = np.zeros((len(counts), PARITY_WORDS), np.uint64)
+    doc = np.repeat(np.arange(len(counts)), counts)
+    word = (shingles >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+    np.bitwise_xor.at(sketch, (doc, word.astype(np.int64)), np.uint64(1) << (shingles & np.uint64(63)))
+    return sketch
+
+
 def _shingles(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1), LOWER):
                 shingles, counts = shingle_sets(part, words)
                 places = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+                parity = parity_sketches(shingles, counts).view(np.int64).ravel()
                 yield pa.record_batch(
                     [
                         batch.column(0).slice(part.first, part.n),
                         pa.ListArray.from_arrays(places, pa.array(shingles.view(np.int64))),
+                        pa.ListArray.from_arrays(pa.array(np.arange(part.n + 1, dtype=np.int32) * PARITY_WORDS), pa.array(parity)),
                     ],
-                    ["doc", "shingles"],
+                    ["doc", "shingles", "parity"],
                 )
 
     return run
@@ -164,7 +179,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     texts = documents.select("doc_id", "text").join(
         central.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi"
     )
-    sets = stored(texts.mapInArrow(_shingles(words), "doc long, shingles array<long>"), "shingles")
+    sets = stored(texts.mapInArrow(_shingles(words), "doc long, shingles array<long>, parity array<long>"), "shingles")
 
     links, labels = None, None
     while True:
@@ -227,7 +242,11 @@ def _rare_pairs(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     share stands near the start of both: at most ``n - least overlap + 1`` places in. The
     overlap is at least ``percent`` of the larger set, and 2 * percent / (100 + percent) of the smaller
     one. Shingles that only one group has come first; no pair can share them, so they only take
-    up places. What a large family has in common comes last and makes no pairs.
+    up places. What a large family has in common comes last.
+
+    Two more tests, both without a miss, keep families of texts that are just too different from making pairs: the
+    shingles after the first shared one must be enough for the overlap, and the parity sketches of two sets must not
+    differ in more bits than the sets may differ in shingles.
     """
     docs = stored(docs.join(sets, "doc").withColumn("n", F.size("shingles")), "open-sets")
     sizes = docs.groupBy("group").agg(F.count("*").alias("members"))
@@ -245,11 +264,14 @@ def _rare_pairs(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     early = stored(
         held.withColumn("place", place)
         .where(F.col("place") <= F.col("n") - least(percent, 100) + 1)
+        .join(docs.select("doc", "parity"), "doc")
         .select(
             "shingle",
             "doc",
             "group",
             "n",
+            "parity",
+            (F.col("n") - F.col("place") + 1).alias("left"),
             (F.col("group") == F.col("largest")).alias("in_largest"),
             (F.col("place") <= F.col("n") - least(2 * percent, 100 + percent) + 1).alias("first"),
         ),
@@ -257,9 +279,15 @@ def _rare_pairs(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
     # members of a shingle's largest group don't meet each other
     meets = F.when(F.col("in_largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    larger = early.select("shingle", F.explode(meets).alias("in_largest"), *(F.col(c).alias(f"{c}_a") for c in ("doc", "group", "n")))
+    larger = early.select("shingle", F.explode(meets).alias("in_largest"), *(F.col(c).alias(f"{c}_a") for c in ("doc", "group", "n", "parity", "left")))
+    both = F.col("n") + F.col("n_a")
+    differ = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("parity_a", F.lit(i)))) for i in range(PARITY_WORDS))
     pairs = larger.join(early.where("first"), ["shingle", "in_largest"]).where(
-        (F.col("group_a") != F.col("group")) & (F.col("n_a") >= F.col("n")) & (100 * F.col("n") >= percent * F.col("n_a"))
+        (F.col("group_a") != F.col("group"))
+        & (F.col("n_a") >= F.col("n"))
+        & (100 * F.col("n") >= percent * F.col("n_a"))
+        & ((100 + percent) * F.least("left", "left_a") >= percent * both)
+        & ((100 + percent) * differ <= (100 - percent) * both)
     )
     return pairs.select(F.least("doc", "doc_a").alias("a"), F.greatest("doc", "doc_a").alias("b")).distinct()
 
