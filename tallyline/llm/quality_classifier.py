@@ -117,7 +117,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SA
 
     Positives are labelled 1, unlabelled text is every document given; the share of positives is
     estimated from the labels. At most ``sample_rows`` of each kind are used, those whose hashed ids come first.
-    Without labels every text scores 0.5.
+    Without labels of either kind of row, so also without documents, every text scores 0.5.
     """
     marks = labels.where("quality is not null").select("doc_id", "quality").dropDuplicates(["doc_id"])
     n, good = marks.agg(F.count("*"), F.sum("quality")).first()
@@ -131,6 +131,8 @@ def train_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SA
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("kind", "text")
     sample = rows.mapInArrow(_featured, "kind int, features array<float>").toArrow()
     kind = sample["kind"].to_numpy()
+    if not (kind == 1).any() or not (kind == 0).any():
+        return np.zeros(len(FEATURES) + 1)
     values = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit_positive_unlabelled(values[kind == 1], values[kind == 0], good / n)
 

@@ -79,11 +79,12 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shard_rows(_table(spark, folder, "documents"), SHARDS)
 
 
-def token_digests(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """Per document: number of tokens, and checksums of its ids and of the text decoded from them."""
-    text = round_trip(documents, tokenizer)
-    return text.select(
+def coded_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """Per document: text (decoded from its ids), ids, their number, and checksums of ids and text."""
+    return round_trip(documents, tokenizer).select(
         "doc_id",
+        "text",
+        "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
@@ -92,7 +93,7 @@ def token_digests(documents: DataFrame, tokenizer: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again."""
-    return token_digests(_table(spark, folder, "documents"), tokenizer_file())
+    return coded_texts(_table(spark, folder, "documents"), tokenizer_file()).drop("text", "ids")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

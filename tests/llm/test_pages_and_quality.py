@@ -29,6 +29,7 @@ def test_quality_of_held_out_texts(spark):
     assert score_quality(odd.limit(0), weights).count() == 0
     untaught = score_quality(odd, train_quality(odd, labels.limit(0))).collect()
     assert {r.score for r in untaught} == {0.5}
+    assert not train_quality(documents.limit(0), labels).any()
 
 
 def test_url_rules(spark):
@@ -77,3 +78,35 @@ def test_page_texts(spark):
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     expected = {i: f"Story {i}\nTea & cake number {i}.\nThe end of {i}." for i in range(6)} | {6: "", 7: "", 8: ""}
     assert len(found) == len(rows) and {r.page_id: r.text for r in found} == expected
+
+
+def test_text_survives_common_markup(spark):
+    """Each page is made up, on a host of its own unless it shares one on purpose."""
+    body = "<p>one &amp; two</p><p>three</p>"
+    pages = [
+        ("a.org", f"<body class='has-sidebar'><article>{body}</article></body>", "one & two\nthree"),
+        ("b.org", f"<article class='post share-buttons-on' id=post-825>{body}</article>", "one & two\nthree"),
+        ("c.org", "<article><p>one <svg-icon name=x></svg-icon><svg/> two</p><p>three</p></article>", "one two\nthree"),
+        ("d.org", "<article><p title=it's>one</p><p>two isn't lost</p></article>", "one\ntwo isn't lost"),
+        ("e.org", f"<nav>menu</nav><article>{body}<div class=comments>{'me too ' * 99}</div></article>", "one & two\nthree"),
+        ("e.org", f"<nav>menu</nav><main>{body}<aside>more</aside></main>", "one & two\nthree"),
+        ("f.org", f"<div class=menu>menu</div><div class=text>{body}</div><script>no</script><footer>end</footer>", "one & two\nthree"),
+        ("g.org", None, ""),
+        ("g.org", "", ""),
+        ("h.org", "<article>" + "<p>a  long\npage</p>" * 20_000 + "</article>", "\n".join(["a long page"] * 20_000)),
+    ]
+    pages.append(pages[0])
+    rows = [(i, f"https://{host}/x", html, "clash") for i, (host, html, _) in enumerate(pages)]
+    table = spark.createDataFrame([*rows, rows[0]], "page_id long, url string, html string, text string")
+    got = sorted((r.page_id, r.text) for r in extract_text(table).collect())
+    assert got == sorted([*((i, text) for i, (*_, text) in enumerate(pages)), (0, pages[0][2])])
+    assert extract_text(table.limit(0)).count() == 0
+
+
+def test_wrappers_do_not_grow_with_pages():
+    from tallyline.llm.wrappers import _merged, page_wrapper
+
+    page = "<article id=post-{0} class='p{0} post'><p>text {0}</p></article>"
+    of = lambda n: _merged(page_wrapper(page.format(i)) for i in range(n)).pack()
+    shape = lambda node: [node[0], [shape(x) for x in node[5]]]
+    assert shape(of(50)) == shape(of(2))
