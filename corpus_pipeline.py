@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyline.llm.decontamination import find_leaks
 from tallyline.llm.near_duplicates import near_duplicates
 from tallyline.llm.quality_rules import quality_rules
-from tallyline.llm.queries import token_digests, tokenizer_file
+from tallyline.llm.queries import coded_texts, tokenizer_file
 from tallyline.llm.repeated_passages import remove_repeated_passages
 from tallyline.llm.stored import stored
 
@@ -71,8 +71,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token counts and checksums of the ids and of the text decoded from them."""
-    return token_digests(docs, tokenizer_file())
+    """Every document with its token ids, their number, and checksums of the ids and of the text decoded from them."""
+    coded = coded_texts(_carried(docs), tokenizer_file())
+    return coded.select("doc_id.*", *coded.columns[1:])
 
 
 STAGES = [
