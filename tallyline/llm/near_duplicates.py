@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.components import connected_components
-from tallyline.llm.stored import stored
+from tallyline.llm.stored import stored, stored_for_now
 from tallyline.llm.texts import LOWER, WHITE, Slice, mixed, ranges, slices
 
 CHUNKS = 10
@@ -173,9 +173,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
     filed = firsts.select(F.col("doc_id").alias("doc"), F.explode("keys").alias("key"))
     shared = filed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    filed = stored(filed.join(shared, "key"), "index")
-    central = filed.groupBy("doc").agg(F.sum("n").alias("weight"))
-    filed = stored(filed.join(central, "doc").select("key", "doc", "weight"), "index")
+    with stored_for_now(filed.join(shared, "key"), "index") as counted:
+        central = stored(counted.groupBy("doc").agg(F.sum("n").alias("weight")), "weights")
+        filed = stored(counted.join(central, "doc").select("key", "doc", "weight"), "index")
     texts = documents.select("doc_id", "text").join(
         central.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi"
     )

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
-from tallyline.llm.stored import stored
+from tallyline.llm.stored import stored, stored_for_now
 from tallyline.llm.texts import Slice, covered, mixed, ranges, runs, slices
 
 LENGTH = 200
@@ -304,25 +304,25 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH, gram: i
         .agg(F.collect_list(F.struct("gram", "piece", "at", "windows", "anchor")).alias("pieces"))
     )
     texts = keyed.select("doc", "body", "text").join(wanted, ["doc", "body"]).dropDuplicates(["doc", "body"])
-    contents = stored(
-        texts.select("text", "pieces").mapInArrow(_contents(length), "gram long, piece long, anchor int, bytes binary"),
-        "piece-bytes",
-    )
-    matches = stored(
-        contents.repartitionByRange("gram", "piece")
-        .sortWithinPartitions("gram", "piece")
-        .mapInArrow(_matches(length, gram), "gram long, piece long, first int, last int, probe long"),
-        "piece-matches",
-    )
-    probes = matches.where("probe is not null")
-    again = probes.groupBy("gram", "probe").agg(F.count("*").alias("k")).where("k > 1").drop("k")
-    listed = probes.join(again, ["gram", "probe"]).groupBy("gram", "piece").agg(F.collect_set("first").alias("probes"))
-    windows = stored(
-        contents.join(listed, ["gram", "piece"])
-        .select("gram", "piece", "bytes", "probes")
-        .mapInArrow(_windows(length), "gram long, piece long, first int, last int, window long, alone boolean"),
-        "piece-windows",
+    bytes_of = texts.select("text", "pieces").mapInArrow(
+        _contents(length), "gram long, piece long, anchor int, bytes binary"
     )
+    with stored_for_now(bytes_of, "piece-bytes") as contents:
+        matches = stored(
+            contents.repartitionByRange("gram", "piece")
+            .sortWithinPartitions("gram", "piece")
+            .mapInArrow(_matches(length, gram), "gram long, piece long, first int, last int, probe long"),
+            "piece-matches",
+        )
+        probes = matches.where("probe is not null")
+        again = probes.groupBy("gram", "probe").agg(F.count("*").alias("k")).where("k > 1").drop("k")
+        listed = probes.join(again, ["gram", "probe"]).groupBy("gram", "piece").agg(F.collect_set("first").alias("probes"))
+        windows = stored(
+            contents.join(listed, ["gram", "piece"])
+            .select("gram", "piece", "bytes", "probes")
+            .mapInArrow(_windows(length), "gram long, piece long, first int, last int, window long, alone boolean"),
+            "piece-windows",
+        )
     repeated = windows.groupBy("gram", "window").agg(F.count("*").alias("k")).where("k > 1 and window is not null").drop("k")
     found = ["gram", "piece", "first", "last"]
     partly = (
