@@ -111,8 +111,8 @@ class Slice:
         return start, end, np.searchsorted(start, self.starts)
 
 
-def slices(column: pa.Array | pa.ChunkedArray, table: np.ndarray | None = None) -> Iterator[Slice]:
-    """Cut a string or binary column into slices of about SLICE_BYTES; ``table`` maps each byte."""
+def slices(column: pa.Array | pa.ChunkedArray, table: np.ndarray | None = None, size: int = SLICE_BYTES) -> Iterator[Slice]:
+    """Cut a string or binary column into slices of about ``size`` bytes; ``table`` maps each byte."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks() if column.num_chunks != 1 else column.chunk(0)
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -124,7 +124,7 @@ def slices(column: pa.Array | pa.ChunkedArray, table: np.ndarray | None = None)
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     at = 0
     while at < n:
-        to = int(np.searchsorted(starts, starts[at] + SLICE_BYTES, "right")) - 1
+        to = int(np.searchsorted(starts, starts[at] + size, "right")) - 1
         to = min(n, max(at + 1, to))
         part = data[starts[at] : starts[to]]
         yield Slice(part if table is None else table[part], starts[at : to + 1] - starts[at], at)

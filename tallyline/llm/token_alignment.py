@@ -29,7 +29,9 @@ from tallyline.llm.texts import Slice, ranges, slices
 # Pairs of ids whose counts are sent to the tasks at once, 16 bytes each.
 BLOCK_PAIRS = 2_000_000
 # Words with the spaces before them that a worker remembers the pieces of.
-MOST_KNOWN = 250_000
+MOST_KNOWN = 150_000
+# Bytes of text that are aligned at once; the tables of their tokens take far more memory.
+SLICE_BYTES = 400_000
 # Words that are encoded in one call.
 AT_ONCE = 10_000
 
@@ -135,7 +137,7 @@ def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
 def _aligned(files, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first, first_bytes, second, second_bytes = _coders(*files.value)
     for batch in batches:
-        for part in slices(batch.column("text")):
+        for part in slices(batch.column("text"), size=SLICE_BYTES):
             ids_a, at_a = first.encode(part)
             ids_b, at_b = second.encode(part)
             keep = _faithful(part, ids_a, at_a, first_bytes) & _faithful(part, ids_b, at_b, second_bytes)
