@@ -89,67 +89,24 @@ def one_row_per_settlement(silver: DataFrame) -> DataFrame:
 
 # ---- merging landed files by key ---------------------------------------------------------
 
+# Files are merged in this order. The latest one that holds a key speaks for it, so the order in which files are loaded,
+# and loading one again, change nothing.
+MERGE_ORDER = ["landed_at", "batch_id"]
 
-def with_merge_rank(rows: DataFrame, batches: DataFrame) -> DataFrame:
-    """Attach each row's file position in merge order: ``landed_at``, then ``batch_id``.
 
-    ``batches`` is the landing manifest, one row per file; rows of files missing from it get no
-    rank and are left out, since they were never landed.
-    """
-    manifest = batches.select("batch_id", F.struct("landed_at", "batch_id").alias("__rank"))
-    return rows.join(manifest, "batch_id", "inner")
-
-
-def merge_settlements_by_id(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert ranked settlement rows into a ranked silver table, one row per settlement id.
-
-    Both inputs carry ``__rank`` (see :func:`with_merge_rank`). For each id the row from the
-    latest-ranked file wins, so merging files one at a time in landing order, all at once, or
-    merging a file again all give the same table: a rerun of a file is a no-op.
-    """
-    both = current.unionByName(incoming)
-    cols = [c for c in both.columns if c not in ("settlement_id", "__rank")]
-    best = F.max(F.struct(F.col("__rank").alias("r"), *cols)).alias("__best")
-    return both.groupBy("settlement_id").agg(best).select(
-        "settlement_id", *[F.col(f"__best.{c}").alias(c) for c in cols], F.col("__best.r").alias("__rank")
-    )
+def latest_settlements(rows: DataFrame) -> DataFrame:
+    """One row per settlement id, from the latest file that holds it; ``rows`` have the landed_at of their file."""
+    cols = [c for c in rows.columns if c not in ("settlement_id", *MERGE_ORDER)]
+    best = F.max(F.struct(*MERGE_ORDER, *cols)).alias("__best")
+    return rows.groupBy("settlement_id").agg(best).select("settlement_id", "__best.*")
 
 
-def merge_ledger_by_order(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert ranked ledger rows: for each order id keep all rows of its latest-ranked file.
+def latest_order_rows(rows: DataFrame) -> DataFrame:
+    """For each order id all rows of the latest file that holds it; ``rows`` have the landed_at of their file.
 
-    Rows with a NULL order id are never replaced and are all kept. ``current`` must not hold
-    rows of the files in ``incoming`` (see :func:`upsert_ledger_file`). The latest rank per id is a
-    partial aggregate joined back to the rows, so a hot id is split by adaptive skew handling
-    rather than ranked inside one task.
+    Rows with a NULL order id are all kept. The latest file per id is a partial aggregate joined back to the rows, so a hot
+    id is split by adaptive skew handling rather than ranked inside one task.
     """
-    both = current.unionByName(incoming)
-    keyed = both.filter(F.col("order_id").isNotNull())
-    unkeyed = both.filter(F.col("order_id").isNull())
-    latest = keyed.groupBy(F.col("order_id").alias("__id")).agg(F.max("__rank").alias("__latest"))
-    kept = keyed.join(
-        latest,
-        (F.col("order_id") == F.col("__id")) & (F.col("__rank") == F.col("__latest")),
-        "left_semi",
-    )
-    return kept.unionByName(unkeyed)
-
-
-def drop_remerged_files(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """``current`` without the rows of any file present in ``incoming``.
-
-    Merging a file replaces whatever an earlier merge of the same file left behind, which makes
-    a rerun of a file a no-op instead of doubling its rows.
-    """
-    files = incoming.select("__rank").distinct()
-    return current.join(files, "__rank", "left_anti")
-
-
-def upsert_ledger_file(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge one or more ranked files into ranked silver ledger rows by order id."""
-    return merge_ledger_by_order(drop_remerged_files(current, incoming), incoming)
-
-
-def upsert_settlement_file(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge one or more ranked files into ranked silver settlements by settlement id."""
-    return merge_settlements_by_id(current, incoming)
+    keyed = rows.where("order_id is not null")
+    latest = keyed.groupBy("order_id").agg(F.max(F.struct(*MERGE_ORDER)).alias("__latest")).select("order_id", "__latest.*")
+    return keyed.join(latest, ["order_id", *MERGE_ORDER], "left_semi").unionByName(rows.where("order_id is null"))

@@ -7,9 +7,11 @@ Each ``*_SQL`` constant states the same result in DuckDB SQL over the raw tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyline.operators import audits, dedup, rematch, rules
 from tallyline.operators.pairing import pair_feeds
+from tallyline.plans.file_store import load_files, read_files
 from tallyline.plans.tables import (
     LATEST_LANDING_SQL,
     NORMALIZED_FEEDS_SQL,
@@ -23,6 +25,8 @@ from tallyline.plans.tables import (
     silver_settlements,
     utc_ts_sql,
 )
+from tallyline.schemas import SILVER_LEDGER, SILVER_SETTLEMENT
+from tallyline.session import new_work_dir
 
 
 def late_settlement_report(spark: SparkSession, root: str, threshold_hours: float = 24.0):
@@ -132,27 +136,27 @@ def settlement_lag_by_gateway_day(spark: SparkSession, root: str) -> DataFrame:
     return audits.settlement_lag_profile(silver_ledger(spark, root), silver_settlements(spark, root))
 
 
-def _ranked(spark, root, rows):
-    return dedup.with_merge_rank(rows, feed_batches(spark, root))
+def _by_file(rows: DataFrame, files: DataFrame, schema: StructType) -> DataFrame:
+    """The rows from a store that their files were loaded into, the first of them twice."""
+    spark = rows.sparkSession
+    store = new_work_dir(spark, "merged-files")
+    done = load_files(rows, files, store)
+    load_files(rows, files, store, redo=tuple(done[:1]))
+    return read_files(spark, store, schema)
 
 
 def settlement_upsert_by_id(spark: SparkSession, root: str) -> DataFrame:
-    """Silver settlements after merging every landed file by settlement id in landing order.
-
-    The merge keeps, per id, the row of the latest-landed file; it is order-independent and
-    idempotent, so all files merge in one pass with the same result as one file at a time.
-    """
-    silver = silver_settlements(spark, root)
-    incoming = _ranked(spark, root, silver)
-    merged = dedup.upsert_settlement_file(incoming.limit(0), incoming)
-    return merged.select(*silver.columns)
+    """Silver settlements with one row per settlement id; files that land later replace earlier copies."""
+    files = feed_batches(spark, root).where("feed = 'settlements'")
+    rows = _by_file(silver_settlements(spark, root), files, SILVER_SETTLEMENT)
+    return dedup.latest_settlements(rows).select(*SILVER_SETTLEMENT.names)
 
 
 def ledger_upsert_by_order(spark: SparkSession, root: str) -> DataFrame:
-    """Silver ledger after merging every landed file by order id in landing order."""
-    incoming = _ranked(spark, root, silver_ledger(spark, root))
-    merged = dedup.upsert_ledger_file(incoming.limit(0), incoming)
-    return merged.select("order_id", "user_id", "amount", "timestamp_utc", "batch_id")
+    """Silver ledger rows where a file that lands later replaces all earlier rows of the order ids in it."""
+    files = feed_batches(spark, root).where("feed = 'orders'")
+    rows = _by_file(silver_ledger(spark, root), files, SILVER_LEDGER)
+    return dedup.latest_order_rows(rows).select(*SILVER_LEDGER.names)
 
 
 # --- reference SQL -------------------------------------------------------------------------

@@ -1,4 +1,4 @@
-"""Dated outputs: a break table per business date, and silver built file by file.
+"""Dated outputs: a break table per business date, and silver loaded from landed files.
 
 Break history keeps, for every business date D, the key-rule breaks over all rows whose files
 cover D or earlier. Running the reconciliation once per date would read everything once per
@@ -18,20 +18,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tallyline.functions.money import sum_money
 from tallyline.functions.times import utc_midnight
-from tallyline.operators.normalize import normalize_ledger
 from tallyline.operators.rules import amounts_differ
+from tallyline.plans.file_store import load_files, read_files
 from tallyline.plans.tables import (
     NORMALIZED_FEEDS_SQL,
     feed_batches,
-    raw_ledger,
     silver_ledger,
     silver_settlements,
 )
-from tallyline.schemas import AMOUNT_MISMATCH, MISSING_IN_GATEWAY, MISSING_IN_INTERNAL
+from tallyline.schemas import AMOUNT_MISMATCH, MISSING_IN_GATEWAY, MISSING_IN_INTERNAL, SILVER_LEDGER
 from tallyline.session import new_work_dir
 from tallyline.sources.files import write_parquet
 
@@ -245,105 +243,17 @@ def break_aging_by_reason(spark: SparkSession, root: str, as_of=None) -> DataFra
     return break_aging(spans, as_of)
 
 
-# --- silver built one landed file at a time --------------------------------------------------
-
-SILVER_BY_FILE_COLUMNS = [
-    "order_id",
-    "user_id",
-    "amount",
-    "timestamp_utc",
-    "batch_id",
-    "business_date",
-    "landed_at",
-]
-
-
-def ledger_files(manifest: DataFrame) -> DataFrame:
-    """Ledger files of the manifest in landing order, then by id."""
-    return (
-        manifest.filter(F.col("feed") == "orders")
-        .select("batch_id", "business_date", "landed_at")
-        .orderBy("landed_at", "batch_id")
-    )
-
-
-def files_done(spark: SparkSession, progress_path: str) -> set[int]:
-    """Ids of the files the progress log records as loaded; empty before the first run."""
-    try:
-        rows = spark.read.parquet(progress_path).select("batch_id").distinct().collect()
-    except AnalysisException as err:
-        if (err.getCondition() or "").startswith("PATH_NOT_FOUND"):
-            return set()
-        raise
-    return {r.batch_id for r in rows}
-
-
-def load_ledger_file(raw: DataFrame, batch_id: int, business_date, landed_at, silver_path: str):
-    """Normalize one file's ledger rows and replace that file's folder of silver."""
-    rows = normalize_ledger(raw.filter(F.col("batch_id") == F.lit(batch_id)))
-    tagged = rows.select(
-        "order_id",
-        "user_id",
-        "amount",
-        "timestamp_utc",
-        F.lit(business_date).cast("date").alias("business_date"),
-        F.lit(landed_at).alias("landed_at"),
-    )
-    write_parquet(tagged, f"{silver_path.rstrip('/')}/batch_id={batch_id}")
-
-
-def record_file_done(spark: SparkSession, progress_path: str, batch_id: int) -> None:
-    """Append one row to the progress log: this file's silver is complete."""
-    done = spark.createDataFrame([(batch_id,)], "batch_id bigint")
-    done.withColumn("done_at", F.current_timestamp()).write.mode("append").parquet(progress_path)
-
-
-def load_ledger_files(
-    spark: SparkSession,
-    raw: DataFrame,
-    manifest: DataFrame,
-    silver_path: str,
-    progress_path: str,
-    max_files: int | None = None,
-    redo: tuple[int, ...] = (),
-) -> int:
-    """Load ledger files not yet done, in landing order; return how many were loaded.
-
-    A file counts as done only after its rows are written, so a run stopped at any point
-    resumes at the first file not done, and a file caught mid-write is simply written again.
-    Files in ``redo`` are loaded again even if done; their rows are replaced, not added. The
-    loop walks the manifest, one row per file, so only file metadata reaches the driver.
-    """
-    done = files_done(spark, progress_path)
-    loaded = 0
-    for f in ledger_files(manifest).collect():
-        if f.batch_id in done and f.batch_id not in redo:
-            continue
-        if max_files is not None and loaded >= max_files:
-            break
-        load_ledger_file(raw, f.batch_id, f.business_date, f.landed_at, silver_path)
-        record_file_done(spark, progress_path, f.batch_id)
-        loaded += 1
-    return loaded
-
-
-def read_silver_by_file(spark: SparkSession, silver_path: str) -> DataFrame:
-    df = spark.read.parquet(silver_path)
-    return df.withColumn("batch_id", F.col("batch_id").cast("bigint")).select(
-        *SILVER_BY_FILE_COLUMNS
-    )
+# --- silver loaded from landed files ---------------------------------------------------------
 
 
 def incremental_silver_by_file(spark: SparkSession, root: str) -> DataFrame:
-    """Silver loaded file by file: stopped after ten files, resumed, then one file redone."""
-    base = new_work_dir(spark, "silver-by-file")
-    silver, progress = f"{base}/silver/ledger", f"{base}/progress"
-    raw, manifest = raw_ledger(spark, root), feed_batches(spark, root)
-    load_ledger_files(spark, raw, manifest, silver, progress, max_files=10)
-    load_ledger_files(spark, raw, manifest, silver, progress)
-    first = ledger_files(manifest).first()
-    load_ledger_files(spark, raw, manifest, silver, progress, redo=(first.batch_id,))
-    return read_silver_by_file(spark, silver)
+    """Silver ledger rows loaded by file: stopped after ten files, resumed, then the first file loaded again."""
+    store, rows = new_work_dir(spark, "silver-by-file"), silver_ledger(spark, root)
+    files = feed_batches(spark, root).where("feed = 'orders'")
+    first = load_files(rows, files, store, most=10)[:1]
+    load_files(rows, files, store)
+    load_files(rows, files, store, redo=tuple(first))
+    return read_files(spark, store, SILVER_LEDGER)
 
 
 INCREMENTAL_SILVER_SQL = f"""WITH {NORMALIZED_FEEDS_SQL}

@@ -19,6 +19,7 @@ from tallyline.plans.tables import (
     raw_settlements,
 )
 from tallyline.session import new_work_dir
+from tallyline.streaming import corrections
 from tallyline.streaming import reconcile as rs
 
 FIRST_DELIVERY_DAYS = 20
@@ -73,8 +74,9 @@ def streaming_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
 def _reconcile_stream(spark: SparkSession, root: str, run: _Landing) -> None:
     ledger_parts = _deliveries(spark, root, raw_ledger(spark, root))
     settlement_parts = _deliveries(spark, root, raw_settlements(spark, root))
+    at = rs.all_decided_at(feed_batches(spark, root))
     deliveries = list(zip(ledger_parts, settlement_parts)) + [
-        (rs.heartbeat_ledger_row(spark), rs.heartbeat_settlement_row(spark))
+        (rs.heartbeat_ledger_row(spark, at), rs.heartbeat_settlement_row(spark, at))
     ]
     for ledger, settlements in deliveries:
         _land(ledger, run.ledger)
@@ -106,13 +108,29 @@ def streaming_gateway_hourly_totals(spark: SparkSession, root: str) -> DataFrame
     """Closed settlement hours per gateway, from the settlement feed streamed in file order."""
     run = _Landing(spark, "stream-hourly")
     parts = _deliveries(spark, root, raw_settlements(spark, root))
-    for part in parts + [rs.heartbeat_settlement_row(spark)]:
+    at = rs.all_decided_at(feed_batches(spark, root))
+    for part in parts + [rs.heartbeat_settlement_row(spark, at)]:
         _land(part, run.settlements)
         hourly = rs.gateway_hourly_totals(rs.read_settlement_stream(spark, run.settlements))
         _run(rs.write_stream(hourly, run.out, run.checkpoint))
     return spark.read.parquet(run.out)
 
 
+def late_partner_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Breaks published after a wait of three days and withdrawn by late partners, over two deliveries."""
+    run, manifest = _Landing(spark, "stream-corrections"), feed_batches(spark, root)
+    ledger_parts = _deliveries(spark, root, raw_ledger(spark, root))
+    settlement_parts = _deliveries(spark, root, raw_settlements(spark, root))
+    for ledger, settlements in zip(ledger_parts, settlement_parts):
+        _land(ledger, run.ledger)
+        _land(settlements, run.settlements)
+        rows = corrections.landed_rows(
+            rs.read_ledger_stream(spark, run.ledger), rs.read_settlement_stream(spark, run.settlements), manifest
+        )
+        _run(corrections.publish_breaks(rows, run.out, run.checkpoint))
+    return corrections.published_breaks(spark, run.out)
+
+
 STREAM_INGEST_SQL = NORMALIZED_SETTLEMENTS_SQL
 
 STREAMING_BREAKS_SQL = f"""WITH {NORMALIZED_FEEDS_SQL},
@@ -148,3 +166,20 @@ STREAMING_BREAK_COUNTS_SQL = (
     + """ SELECT discrepancy_reason, count(*)::BIGINT AS break_count
 FROM breaks GROUP BY discrepancy_reason"""
 )
+
+LATE_PARTNER_SQL = f"""WITH {NORMALIZED_FEEDS_SQL},
+f AS (SELECT batch_id, timezone('UTC', landed_at) AS landed FROM feed_batches),
+l AS (SELECT ledger.*, landed FROM ledger JOIN f USING (batch_id)),
+s AS (SELECT settlements.*, landed FROM settlements JOIN f USING (batch_id)),
+lf AS (SELECT order_id, min(landed) AS first FROM l GROUP BY order_id),
+sf AS (SELECT order_id, min(landed) AS first FROM s GROUP BY order_id)
+SELECT l.order_id, amount AS internal_amount, NULL AS gateway_amount, NULL AS gateway_fee,
+       CASE WHEN l.order_id IS NULL THEN 'Missing in Internal' ELSE 'Missing in Gateway' END AS discrepancy_reason,
+       landed + INTERVAL 3 DAY AS published_at, first AS withdrawn_at
+FROM l LEFT JOIN sf ON sf.order_id = l.order_id WHERE first IS NULL OR first > landed + INTERVAL 3 DAY
+UNION ALL
+SELECT s.order_id, NULL, settled_amount, fee, 'Missing in Internal', landed + INTERVAL 3 DAY, first
+FROM s LEFT JOIN lf ON lf.order_id = s.order_id WHERE first IS NULL OR first > landed + INTERVAL 3 DAY
+UNION ALL
+SELECT l.order_id, amount, settled_amount, fee, 'Amount Mismatch', greatest(l.landed, s.landed), NULL
+FROM l JOIN s ON l.order_id = s.order_id WHERE amount <> settled_amount"""

@@ -8,13 +8,16 @@ Event time bounds all state. A ledger row and a settlement row pair only when th
 within ``bound`` of each other, so once the watermark is past a row's time plus the bound, no
 partner can still arrive: the row is emitted as a break (if unpaired) and dropped from state.
 
-Control rows: a heartbeat is a row with ``batch_id`` = ``HEARTBEAT_BATCH`` and a time far ahead.
-It moves the watermark forward when a feed goes quiet, so the last open rows are decided. It is
-filtered out right after the watermark is taken, so it never reaches state or output.
+Control rows: a heartbeat is a row with ``batch_id`` = ``HEARTBEAT_BATCH`` that tells a quiet feed what
+time it is. It moves the watermark as any row of that time would, so open rows are decided once they
+are older than bound and lateness, and rows that land afterwards still count. It is filtered out right
+after the watermark is taken, so it never reaches state or output.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +32,6 @@ from tallyline.schemas import (
 )
 
 HEARTBEAT_BATCH = -1
-HEARTBEAT_TIME = "2999-01-01T00:00:00"
 DEFAULT_BOUND = "8 days"
 DEFAULT_LATENESS = "5 days"
 
@@ -54,19 +56,22 @@ def read_settlement_stream(
     return reader.parquet(landing)
 
 
-def heartbeat_ledger_row(spark: SparkSession) -> DataFrame:
-    """One ledger control row that only advances event time."""
-    return spark.createDataFrame(
-        [(None, None, None, HEARTBEAT_TIME + "Z", HEARTBEAT_BATCH)], RAW_LEDGER
-    )
+def all_decided_at(manifest: DataFrame, bound: str = DEFAULT_BOUND, lateness: str = DEFAULT_LATENESS) -> dt.datetime:
+    """The time from which all rows of the landed files are decided: bound and lateness after the last landing."""
+    at = F.max("landed_at") + F.expr(f"INTERVAL {bound}") + F.expr(f"INTERVAL {lateness}")
+    return dt.datetime.fromtimestamp(manifest.agg(F.unix_seconds(at)).first()[0] + 1, dt.UTC)
 
 
-def heartbeat_settlement_row(spark: SparkSession) -> DataFrame:
-    """One settlement control row that only advances event time."""
-    return spark.createDataFrame(
-        [("heartbeat", None, None, None, HEARTBEAT_TIME, "heartbeat", HEARTBEAT_BATCH)],
-        RAW_SETTLEMENT,
-    )
+def heartbeat_ledger_row(spark: SparkSession, at: dt.datetime) -> DataFrame:
+    """One ledger control row that only says that it is ``at`` (a time with zone)."""
+    text = at.astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return spark.createDataFrame([(None, None, None, text, HEARTBEAT_BATCH)], RAW_LEDGER)
+
+
+def heartbeat_settlement_row(spark: SparkSession, at: dt.datetime) -> DataFrame:
+    """One settlement control row that only says that it is ``at`` (a time with zone)."""
+    text = at.astimezone(dt.timezone(dt.timedelta(hours=-5))).strftime("%Y-%m-%dT%H:%M:%S")
+    return spark.createDataFrame([("heartbeat", None, None, None, text, "heartbeat", HEARTBEAT_BATCH)], RAW_SETTLEMENT)
 
 
 def _data_rows(df: DataFrame, time_col: str = "timestamp_utc") -> DataFrame:

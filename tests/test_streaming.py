@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from decimal import Decimal
@@ -9,6 +10,8 @@ from decimal import Decimal
 from tallyline.schemas import RAW_LEDGER, RAW_SETTLEMENT
 from tallyline.streaming import reconcile as rs
 
+LATER = dt.datetime(2026, 12, 1, tzinfo=dt.UTC)
+
 
 def _dirs():
     base = tempfile.mkdtemp(prefix="tallyline-stream-")
@@ -61,8 +64,8 @@ def test_bounded_pairing_and_heartbeat(spark):
         ],
         RAW_SETTLEMENT,
     )
-    beats = [(ledger, settlements), (rs.heartbeat_ledger_row(spark),
-                                     rs.heartbeat_settlement_row(spark))]
+    beats = [(ledger, settlements), (rs.heartbeat_ledger_row(spark, LATER),
+                                     rs.heartbeat_settlement_row(spark, LATER))]
     for led, sett in beats:
         led.write.mode("append").parquet(d["ledger"])
         sett.write.mode("append").parquet(d["settlements"])
@@ -91,7 +94,7 @@ def test_hourly_totals_drop_late_rows(spark):
     late = spark.createDataFrame(
         [("S4", "O4", "100.00", "2.00", "2026-11-01T05:20:00", "gw", 2)], RAW_SETTLEMENT
     )
-    for part in (on_time, late, rs.heartbeat_settlement_row(spark)):
+    for part in (on_time, late, rs.heartbeat_settlement_row(spark, LATER)):
         part.write.mode("append").parquet(d["settlements"])
         hourly = rs.gateway_hourly_totals(rs.read_settlement_stream(spark, d["settlements"]))
         _run(rs.write_stream(hourly, d["out"], d["ckpt"]))
@@ -102,3 +105,20 @@ def test_hourly_totals_drop_late_rows(spark):
         "2026-11-01 10:00:00": (2, Decimal("15.00")),
         "2026-11-01 14:00:00": (1, Decimal("1.00")),
     }
+
+
+def test_rows_after_a_heartbeat_count(spark):
+    """An unpaid order that lands after a quiet spell still becomes a break."""
+    d = _dirs()
+    steps = [("A", "2026-11-01T10:00:00Z", dt.datetime(2026, 11, 20, tzinfo=dt.UTC)),
+             ("B", "2026-11-20T10:00:00Z", dt.datetime(2026, 12, 20, tzinfo=dt.UTC))]
+    none = spark.createDataFrame([], RAW_SETTLEMENT)
+    for order_id, time, quiet in steps:
+        order = spark.createDataFrame([(order_id, "U", "10.00", time, 1)], RAW_LEDGER)
+        for led, sett in ((order, none), (rs.heartbeat_ledger_row(spark, quiet), rs.heartbeat_settlement_row(spark, quiet))):
+            led.write.mode("append").parquet(d["ledger"])
+            sett.write.mode("append").parquet(d["settlements"])
+            breaks = rs.streaming_breaks(rs.read_ledger_stream(spark, d["ledger"]),
+                                         rs.read_settlement_stream(spark, d["settlements"]))
+            _run(rs.write_stream(breaks, d["out"], d["ckpt"]))
+    assert sorted(r.order_id for r in spark.read.parquet(d["out"]).collect()) == ["A", "B"]
