@@ -116,11 +116,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Token totals by source, language and tokenizer, from a ledger that takes in all documents."""
+    """Token totals by source, language and tokenizer, from a ledger that takes in all documents.
+
+    The documents are committed, taken out again and put back, and the last batch runs twice, as it does after a failure.
+    """
     ledger, tokenizer = new_work_dir(spark, "token-ledger"), tokenizer_file()
     version = os.path.basename(tokenizer).partition(".")[0]
-    counted = token_counts.token_counts(_table(spark, folder, "documents"), tokenizer, version)
-    token_counts.commit_batch(token_counts.signed_changes(counted), ledger, "documents")
+    counted = stored(token_counts.token_counts(_table(spark, folder, "documents"), tokenizer, version), "token-counts")
+    added, removed = token_counts.signed_changes(counted), token_counts.signed_changes(None, counted)
+    for batch, changes in (("load", added), ("withdrawal", removed), ("return", added), ("return", added)):
+        token_counts.commit_batch(changes, ledger, batch)
     return token_counts.token_totals(spark, ledger)
 
 

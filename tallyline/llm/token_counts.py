@@ -2,23 +2,25 @@
 
 Totals are sums, so a batch of inserted, deleted and revised documents changes them by the sum of its
 new counts less the sum of its old ones; what did not change cancels out. A ledger folder holds
-``deltas`` and ``commits``. A batch counts from the moment its commit is written, and only with its
-latest commit, so a batch that fails half-way or runs again never counts twice.
+``deltas``, ``totals`` and ``commits``. Each commit adds its changes to the totals of the one before, so
+neither reading nor committing ever goes through old changes again. A batch counts from the moment its
+commit is written. If it runs again, its earlier changes are taken back, so it never counts twice. One
+batch is committed at a time.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tallyline.llm.bpe import encode
 
 KEYS = ["source", "lang", "tokenizer"]
-_DELTAS = "source string, lang string, tokenizer string, documents long, tokens long, batch string, attempt string"
-_COMMITS = "batch string, attempt string, at double"
+_TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
+_COMMITS = "number long, batch string, attempt string"
 
 
 def token_counts(documents: DataFrame, tokenizer: str, version: str) -> DataFrame:
@@ -54,23 +56,39 @@ def signed_changes(added: DataFrame | None = None, removed: DataFrame | None = N
     )
 
 
+def _commits(spark: SparkSession, ledger: str) -> DataFrame:
+    """One row per commit: its number, its batch, and the attempt that its changes and totals are stored under."""
+    try:
+        return spark.read.schema(_COMMITS).parquet(f"{ledger}/commits")
+    except AnalysisException as err:
+        if not (err.getCondition() or "").startswith("PATH_NOT_FOUND"):
+            raise
+        return spark.createDataFrame([], _COMMITS)
+
+
+def _latest(commits: DataFrame):
+    return commits.orderBy(F.desc("number")).first()
+
+
 def commit_batch(changes: DataFrame, ledger: str, batch: str) -> None:
-    """Add a batch of signed changes to the ledger; the same batch again replaces its earlier commit."""
+    """Add a batch of signed changes to the totals; the same batch again replaces its earlier changes."""
     spark, attempt = changes.sparkSession, uuid.uuid4().hex
-    marked = changes.select(*KEYS, "documents", "tokens", F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt"))
-    marked.write.mode("append").parquet(f"{ledger}/deltas")
-    commit = spark.createDataFrame([(batch, attempt, time.time())], _COMMITS)
+    commits = _commits(spark, ledger)
+    before, same = _latest(commits), _latest(commits.where(F.col("batch") == batch))
+    changes.select(*KEYS, "documents", "tokens").write.parquet(f"{ledger}/deltas/{attempt}")
+    stored = lambda part: spark.read.schema(_TOTALS).parquet(f"{ledger}/{part}")
+    added = stored(f"deltas/{attempt}")
+    if before:
+        added = added.unionByName(stored(f"totals/{before.attempt}"))
+    totals = signed_changes(added, stored(f"deltas/{same.attempt}") if same else None)
+    totals.write.parquet(f"{ledger}/totals/{attempt}")
+    commit = spark.createDataFrame([(before.number + 1 if before else 0, batch, attempt)], _COMMITS)
     commit.coalesce(1).write.mode("append").parquet(f"{ledger}/commits")
 
 
 def token_totals(spark: SparkSession, ledger: str) -> DataFrame:
     """Current totals of the ledger, without groups whose documents are all gone."""
-    commits = spark.read.schema(_COMMITS).parquet(f"{ledger}/commits")
-    latest = commits.groupBy("batch").agg(F.max_by("attempt", F.struct("at", "attempt")).alias("attempt"))
-    deltas = spark.read.schema(_DELTAS).parquet(f"{ledger}/deltas")
-    return (
-        deltas.join(latest, ["batch", "attempt"])
-        .groupBy(*KEYS)
-        .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-        .where("documents <> 0 or tokens <> 0")
-    )
+    last = _latest(_commits(spark, ledger))
+    if last is None:
+        return spark.createDataFrame([], _TOTALS)
+    return spark.read.schema(_TOTALS).parquet(f"{ledger}/totals/{last.attempt}")

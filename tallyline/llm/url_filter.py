@@ -2,7 +2,8 @@
 
 The urls that rules decide serve as labels. Each host's paths form a tree: segment by segment, values
 that lead to many different paths, on the host or over all hosts, stay; all others become the
-wildcard ``*``. How often a url is repeated plays no part. Branches of the same
+wildcard ``*``. A template branches as long as it holds both blocked paths and others; what is left of a
+path then becomes ``/**``. How often a url is repeated plays no part. Branches of the same
 template on different hosts are merged unless a host's labels differ from the rest by more than
 chance, and a template is rejected if the smoothed share of blocked urls reaches one half.
 """
@@ -15,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.stored import stored
+from tallyline.session import new_work_dir
 
-DEPTH = 2  # path segments told apart; the rest of a path counts as one wildcard
 COMMON_PATHS = 5  # different ones, for a segment to be a branch of its own
 COMMON_SHARE = 0.02  # of a parent's different paths, needed as well
 PRIOR_SHARE = 0.25  # of blocked urls, expected of a template before its labels are seen
@@ -55,15 +56,12 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]]) -> Data
     """
     host, path = url_parts(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
-    rows = rows.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("template", F.lit(""))
-    for depth in range(DEPTH):
-        rows = _branch(rows, depth)
-    deeper = F.size(F.split(F.regexp_replace("path", "/$", ""), "/")) > DEPTH + 1
-    rows = rows.withColumn("template", F.concat("template", F.when(deeper, "/**").otherwise("")))
+    match = matching_rule(F.col("host"), F.col("path"), rules)
     labelled = F.col("match.verdict").isNotNull().cast("int")
     blocked = F.coalesce((F.col("match.verdict") == "block").cast("int"), F.lit(0))
-    paths = rows.select("host", "path", "template", "match").distinct()
-    branches = paths.groupBy("host", "template").agg(F.sum(labelled).alias("n"), F.sum(blocked).alias("bad"))
+    paths = rows.select("host", "path").distinct().withColumn("match", match)
+    paths = _templates(paths.select("host", "path", labelled.alias("labelled"), blocked.alias("blocked")))
+    branches = paths.groupBy("host", "template").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("bad"))
     merged = branches.groupBy("template").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
     merged = merged.withColumn(
         "of_template", (F.col("all_bad") + PRIOR_WEIGHT * PRIOR_SHARE) / (F.col("all_n") + PRIOR_WEIGHT)
@@ -79,7 +77,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]]) -> Data
         .alias("block_share"),
     )
     by_template = F.when(F.col("block_share") >= 0.5, "block").otherwise("allow")
-    return rows.join(judged, ["host", "template"]).select(
+    judged_paths = paths.select("host", "path", "template").join(judged, ["host", "template"])
+    return rows.withColumn("match", match).join(judged_paths, ["host", "path"]).select(
         "page_id",
         "host",
         "path",
@@ -98,19 +97,37 @@ def _common(paths: DataFrame, parent: list[str]) -> DataFrame:
     return values.join(totals, parent).where(F.col("n") >= enough).select(*parent, "segment")
 
 
-def _branch(rows: DataFrame, depth: int) -> DataFrame:
+def _templates(paths: DataFrame) -> DataFrame:
+    """Add the template of every path (host, path, labelled, blocked).
+
+    Each round names one more segment of the templates that still branch. Rounds are written, so the plan stays small
+    however deep the paths are.
+    """
+    spark, finished = paths.sparkSession, new_work_dir(paths.sparkSession, "url-templates")
+    left, depth = stored(paths.withColumn("template", F.lit("")), "url-paths"), 0
+    schema = left.schema
+    while True:
+        size = F.count(F.lit(1))
+        worth = (size >= COMMON_PATHS) & (F.sum("blocked") > 0) & (F.sum("blocked") < size)
+        branching = stored(left.groupBy("template").agg(worth.alias("branches")).where("branches"), "url-branching")
+        marked = left.join(branching, "template", "left")
+        deeper = F.size(F.split(F.regexp_replace("path", "/$", ""), "/")) > depth + 1
+        goes_on = F.coalesce("branches", F.lit(False)) & deeper
+        rest = F.concat("template", F.when(deeper, "/**").otherwise(""))
+        marked.where(~goes_on).withColumn("template", rest).select(schema.names).write.mode("append").parquet(finished)
+        left = stored(_branch(marked.where(goes_on).drop("branches"), depth).select(schema.names), "url-paths")
+        if left.isEmpty():
+            return spark.read.schema(schema).parquet(finished)
+        depth += 1
+
+
+def _branch(paths: DataFrame, depth: int) -> DataFrame:
     """Add each path's next segment to its template, as a wildcard unless it is common.
 
     A host takes over the segments that are common over all hosts, so small hosts have them too.
     """
-    rows = rows.withColumn("segment", F.coalesce(F.get(F.split("path", "/"), F.lit(depth + 1)), F.lit("")))
-    paths = rows.select("host", "template", "segment", "path").distinct()
+    paths = paths.withColumn("segment", F.coalesce(F.get(F.split("path", "/"), F.lit(depth + 1)), F.lit("")))
     everywhere = paths.select("host", "template", "segment").distinct().join(_common(paths, ["template"]), ["template", "segment"])
     common = _common(paths, ["host", "template"]).unionByName(everywhere).distinct().withColumn("name", F.col("segment"))
-    common = stored(common, "url-branches")  # else each further segment multiplies the plan
     named = F.when(F.col("segment") == "", F.lit("")).otherwise(F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
-    return (
-        rows.join(common, ["host", "template", "segment"], "left")
-        .withColumn("template", F.concat("template", named))
-        .drop("segment", "name")
-    )
+    return paths.join(common, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", named))

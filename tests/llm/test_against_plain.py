@@ -132,12 +132,14 @@ def test_token_ledger(spark, tmp_path):
     count = lambda *texts: token_counts.token_counts(table(*texts), TOKENIZER, "v1")
     totals = lambda: [tuple(r) for r in token_counts.token_totals(spark, str(tmp_path)).collect()]
     tokens = lambda *texts: sum(len(Tokenizer.from_file(TOKENIZER).encode(t or "", add_special_tokens=False).ids) for t in texts)
+    assert totals() == []
     first = token_counts.signed_changes(count("one two", "three", None))
     for _ in range(2):  # the same batch again changes nothing
         token_counts.commit_batch(first, str(tmp_path), "day 1")
         assert totals() == [("s", None, "v1", 3, tokens("one two", "three"))]
     revised = token_counts.signed_changes(count("three and four"), count("three", None))
     token_counts.commit_batch(revised, str(tmp_path), "day 2")
+    token_counts.commit_batch(first, str(tmp_path), "day 1")  # an old batch again changes nothing either
     assert totals() == [("s", None, "v1", 2, tokens("one two", "three and four"))]
     token_counts.commit_batch(token_counts.signed_changes(None, count("one two", "three and four")), str(tmp_path), "day 3")
     assert totals() == []

@@ -53,6 +53,16 @@ def test_url_rules(spark):
     assert filter_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_sections_deep_in_a_path(spark):
+    """A blocked section at the fifth segment is told from its neighbours, on hosts without a rule as well."""
+    rules = (("allow", "org", "/"), ("block", "org", "/a/b/c/d/ads/"))
+    urls = [f"https://{host}/a/b/c/d/{part}/{i}" for host in ("x.org", "y.net") for part in ("ads", "news") for i in range(40)]
+    long = "https://y.net/" + "deep/" * 3000
+    pages = spark.createDataFrame(list(enumerate([*urls, long])), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in filter_urls(pages, rules).collect()}
+    assert got == {i: "block" if "/ads/" in url else "allow" for i, url in enumerate([*urls, long])}
+
+
 def test_small_hosts_and_repeated_urls(spark):
     rules = (("allow", "org", "/"), ("block", "org", "/es/"))
     urls = [f"https://h{i % 3}.org/{part}/{i}" for part in ("es", "en") for i in range(60)]
