@@ -147,5 +147,5 @@ def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
     linked = stored(aligned.select("doc_id", "n_a", "n_b", digest, "links"), "token-links")
     scored = score_links(linked, link_counts(linked))
     # each group ends with one link
-    n_groups, n_links = (F.size("links").cast("long").alias(name) for name in ("n_groups", "n_links"))
-    return scored.select("doc_id", "n_a", "n_b", n_groups, n_links, "n_best", "count_sum", "groups_sha256")
+    n_groups = F.col("n_links").alias("n_groups")
+    return scored.select("doc_id", "n_a", "n_b", n_groups, "n_links", "n_best", "count_sum", "groups_sha256")

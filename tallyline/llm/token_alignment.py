@@ -34,6 +34,8 @@ MOST_KNOWN = 150_000
 SLICE_BYTES = 400_000
 # Words that are encoded in one call.
 AT_ONCE = 10_000
+# Documents whose links are scored at once.
+SCORED_AT_ONCE = 500
 
 _WORDS = re.compile(" +[^ ]*|[^ ]+")
 
@@ -60,16 +62,18 @@ class PieceCoder(dict):
 
     def learn(self, words: set[str]) -> None:
         """Encode words that are new; the ids of each are kept as bytes."""
-        new = sorted(words - self.keys())
+        new = [x for x in words if x not in self]
         if len(self) + len(new) > MOST_KNOWN:
             self.clear()
             self[" "] = self.space
-            new = sorted(words - self.keys())
+            new = [x for x in words if x not in self]
         for at in range(0, len(new), AT_ONCE):
             some = new[at : at + AT_ONCE]
             # the model puts a space of its own in front
             ids = self.model.encode([x[1:] if x[0] == " " else x for x in some], num_threads=1)
-            self.update(zip(some, (np.array(x, np.int32).tobytes() for x in ids), strict=True))
+            data = np.fromiter(chain.from_iterable(ids), np.int32).tobytes()
+            ends = (4 * np.cumsum([len(x) for x in ids])).tolist()
+            self.update(zip(some, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
 
     def encode(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a slice in a row, and where those of each text start; texts begin with a space."""
@@ -127,10 +131,13 @@ def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
     on both sides without gaps.
     """
     columns = ["document", "start", "end", "number"]
-    left = pd.merge_asof(a[columns], b[columns].assign(other=b["start"]), on="start", by="document", suffixes=("_a", "_b"))
-    right = pd.merge_asof(b[columns], a[columns].assign(other=a["start"]), on="start", by="document", suffixes=("_b", "_a"))
-    right = right[right["other"] != right["start"]]  # common starts are in ``left``
     out = ["document", "number_a", "end_a", "number_b", "end_b"]
+    left = pd.merge_asof(a[columns], b[columns].assign(other=b["start"]), on="start", by="document", suffixes=("_a", "_b"))
+    # a common start gives the same pair in both directions
+    common = left.loc[left["other"] == left["start"], "number_b"].to_numpy()
+    rest = np.ones(len(b), bool)
+    rest[np.searchsorted(b["number"].to_numpy(), common)] = False
+    right = pd.merge_asof(b.loc[rest, columns], a[columns], on="start", by="document", suffixes=("_b", "_a"))
     return pd.concat((left[out], right[out]))
 
 
@@ -214,10 +221,11 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     return pairs.join(most, "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
-def _scored(block, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add what the pairs of a block contribute to n_best and count_sum."""
+def _scored(block, names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add what the pairs of a block contribute to n_best and count_sum; ``names`` are the columns to return."""
+    _coders.cache_clear()  # a worker that aligned texts before needs its coders no more
     pairs, counts = block.value
-    for batch in batches:
+    for batch in (x.slice(at, SCORED_AT_ONCE) for x in batches for at in range(0, x.num_rows, SCORED_AT_ONCE)):
         lists = batch.column("links")
         row = np.repeat(np.arange(batch.num_rows), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
         key = lists.flatten().to_numpy(zero_copy_only=False)
@@ -229,19 +237,20 @@ def _scored(block, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         columns = dict(zip(batch.schema.names, batch.columns, strict=True))
         for name, more in zip(("n_best", "count_sum"), total, strict=True):
             columns[name] = pa.array(columns[name].to_numpy() + more)
-        yield pa.record_batch(list(columns.values()), list(columns))
+        yield pa.record_batch([columns[name] for name in names], names)
 
 
 def score_links(rows: DataFrame, counts: DataFrame, block_pairs: int = BLOCK_PAIRS) -> DataFrame:
-    """Add n_best and count_sum to rows with links: links whose pair is best, and the sum of their pairs' counts.
+    """Replace the links of rows by n_links, n_best (links whose pair is best) and count_sum (over their pairs' counts).
 
     ``counts`` comes from :func:`link_counts`. It goes to the tasks in blocks of about ``block_pairs`` pairs, one after
     another, as both sums can be taken in parts; most corpora need one block.
     """
     counts = stored(counts, "pair-counts")
     blocks = max(1, -(-counts.count() // block_pairs))
-    rows = rows.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
-    schema, context = rows.schema, rows.sparkSession.sparkContext
+    none = F.lit(0).cast("long")
+    rows = rows.withColumns({"n_links": F.size("links").cast("long"), "n_best": none, "count_sum": none})
+    context = rows.sparkSession.sparkContext
     for number in range(blocks):
         chosen = counts.where(F.pmod(F.hash("pair"), F.lit(blocks)) == number)
         # the lowest bit of a count tells whether the pair is a best one
@@ -251,5 +260,7 @@ def score_links(rows: DataFrame, counts: DataFrame, block_pairs: int = BLOCK_PAI
         block = context.broadcast((pair[order], n[order]))
         if number:
             rows = stored(rows, "scored-links")
-        rows = rows.mapInArrow(lambda batches, block=block: _scored(block, batches), schema)
+        # the last block is the last to need the links
+        schema = (rows.drop("links") if number == blocks - 1 else rows).schema
+        rows = rows.mapInArrow(lambda batches, block=block, names=schema.names: _scored(block, names, batches), schema)
     return rows
