@@ -2,14 +2,14 @@
 
 A batch of documents is one uint8 array and the offsets at which each document starts. Words,
 shingles and substrings are then index ranges into that array, and their hashes are differences of
-one prefix sum. All functions treat a null text as an empty one.
+prefix sums. All functions treat a null text as an empty one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,9 @@ import pyarrow as pa
 # Bytes worked on at once; a longer document makes a slice of its own.
 SLICE_BYTES = 1_000_000
 
-_PRIME = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_PRIME, -1, 2**64)
-_MASK = 2**64 - 1
+# Two primes below 2**32, each with the base of its polynomial. Modulo a power of two, some different texts
+# would be equal under every base.
+_MODULI = ((2**32 - 5, 0x9E3779B9), (2**32 - 17, 0x7F4A7C15))
 
 
 def lowered() -> np.ndarray:
@@ -52,20 +52,35 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_PRIME))
+_BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64."""
+def _rest(x: np.ndarray, prime: int) -> np.ndarray:
+    """x modulo a prime; division by a constant is faster than the remainder."""
+    return x - x // np.uint64(prime) * np.uint64(prime)
+
+
+def powers(base: int, n: int, prime: int) -> np.ndarray:
+    """base**0 .. base**(n-1) modulo a prime below 2**32."""
     out = np.ones(max(n, 1), np.uint64)
     have = 1
     while have < n:
         take = min(have, n - have)
-        out[have : have + take] = out[:take] * np.uint64(pow(base, have, 2**64))
+        out[have : have + take] = _rest(out[:take] * np.uint64(pow(base, have, prime)), prime)
         have += take
     return out[:n]
 
 
+@cache
+def _usual_powers(base: int, prime: int) -> np.ndarray:
+    return powers(base, SLICE_BYTES + 1, prime)
+
+
+def _powers(base: int, n: int, prime: int) -> np.ndarray:
+    """:func:`powers`, remembered for slices of the usual size."""
+    return _usual_powers(base, prime)[:n] if n <= SLICE_BYTES + 1 else powers(base, n, prime)
+
+
 @dataclass
 class Slice:
     """Consecutive documents: their bytes in a row, and where each of them starts (n + 1 offsets)."""
@@ -79,20 +94,19 @@ class Slice:
         return len(self.starts) - 1
 
     @cached_property
-    def sums(self) -> np.ndarray:
-        """Prefix sums of position-weighted byte codes; see :meth:`hashes`."""
-        out = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[self.data] * powers(_PRIME, len(self.data)), out=out[1:])
+    def _sums(self) -> list[tuple[np.ndarray, np.ndarray, int]]:
+        """For each prime: prefix sums of position-weighted byte codes, inverse weights, and the prime."""
+        out, n = [], len(self.data)
+        for prime, base in _MODULI:
+            sums = np.zeros(n + 1, np.uint64)
+            np.cumsum(_rest(_BYTE_CODES[self.data] * _powers(base, n, prime), prime), out=sums[1:])
+            out.append((sums, _powers(pow(base, -1, prime), n + 1, prime), prime))
         return out
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """64-bit hashes of the substrings [start, end), equal for equal bytes anywhere."""
-        back = self._backward[start]
-        return mixed((self.sums[end] - self.sums[start]) * back + (end - start).astype(np.uint64))
-
-    @cached_property
-    def _backward(self) -> np.ndarray:
-        return powers(_INVERSE, len(self.data) + 1)
+        high, low = (_rest(_rest(sums[end] - sums[start], prime) * back[start], prime) for sums, back, prime in self._sums)
+        return mixed((high << np.uint64(32) | low) + (end - start).astype(np.uint64))
 
     def words(self, parting: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of every word, and per document the number of its first word (n + 1)."""
