@@ -1,30 +1,30 @@
 """The gold break table kept current day by day, from the orders that new files touch.
 
-A store is one folder with three parts:
+A store is one folder with four parts:
 
 * ``ledger`` and ``settlements``: normalized rows of all landed files, a folder for each landing day;
-* ``gold``: break rows, a folder for each run;
+* ``touched``: the order ids in the files of each run's day, a folder for each run;
+* ``gold``: the breaks of these orders, a folder for each run;
 * ``runs``: one row for each finished run, with the key buckets that it renewed.
 
-All files are sorted by key bucket, so reading some buckets skips the rest of a file. A run takes the files that
-landed on one day. It pairs all rows so far of the order ids in them and replaces those orders' breaks. Only buckets
-with such an id are read and written; for all others the files of an earlier run go on counting. A run counts from the moment its row is written, so one that breaks off leaves nothing behind,
-and a repeated run takes the place of its earlier self.
+A run takes the files that landed on one day, and pairs all rows so far of the order ids in them. The latest run that
+touched an order speaks for it, so a run writes nothing about other orders. Runs that are due together share one pass
+over the rows. Landed files are sorted by key bucket, so a run of few orders skips the rest of a file. A run counts from
+the moment its row is written, so one that breaks off leaves nothing behind, and a repeated run takes the place of its
+earlier self.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tallyline.functions.times import utc_date, utc_midnight
-from tallyline.operators.pairing import pair_feeds
+from tallyline.operators.pairing import full_outer_pairs, ledger_side, settlement_side
 from tallyline.operators.rules import key_rule_breaks
 from tallyline.plans.tables import NORMALIZED_FEEDS_SQL, feed_batches, silver_ledger, silver_settlements
 from tallyline.schemas import KEY_RULE_BREAKS, SILVER_LEDGER, SILVER_SETTLEMENT, ddl
@@ -32,6 +32,8 @@ from tallyline.session import new_work_dir
 
 BUCKETS = 16
 NO_ID = -1  # the bucket of rows without an order id
+# Landing days whose runs share one pass; each order is paired anew for every one of them that touches it.
+DAYS_AT_ONCE = 8
 
 _RUNS = "run_date date, attempt string, buckets array<int>, finished_at timestamp"
 
@@ -73,49 +75,68 @@ def finished_runs(spark: SparkSession, store: str) -> dict[dt.date, tuple[str, l
 
 def current_breaks(spark: SparkSession, store: str, before: dt.date | None = None) -> DataFrame:
     """The gold table after the latest finished run, or after the last one before a date, with each row's bucket."""
-    runs = finished_runs(spark, store)
-    dates = sorted(d for d in runs if before is None or d < before)
-    latest = {bucket: runs[d][0] for d in dates for bucket in runs[d][1]}
-    live: dict[str, list[int]] = {runs[d][0]: [NO_ID] for d in dates}
-    for bucket, attempt in latest.items():
-        live[attempt].append(bucket)
-    schema = f"{ddl(KEY_RULE_BREAKS)}, bucket int, attempt string"
+    live = [attempt for day, (attempt, _) in finished_runs(spark, store).items() if before is None or day < before]
+    schema = f"{ddl(KEY_RULE_BREAKS)}, bucket int"
     if not live:
-        return spark.createDataFrame([], schema).drop("attempt")
-    # these conditions choose folders, and parts of their files
-    parts = [(F.col("attempt") == attempt) & F.col("bucket").isin(buckets) for attempt, buckets in live.items()]
-    return spark.read.schema(schema).parquet(f"{store}/gold").where(reduce(or_, parts)).drop("attempt")
+        return spark.createDataFrame([], schema)
+
+    def written(name: str, columns: str) -> DataFrame:
+        rows = spark.read.schema(f"{columns}, attempt string").parquet(f"{store}/{name}")
+        return rows.where(F.col("attempt").isin(live))
+
+    # names of attempts begin with their day
+    last = written("touched", "order_id string").groupBy(F.col("order_id").alias("id")).agg(F.max("attempt").alias("last"))
+    renewed_later = (F.col("order_id") == F.col("id")) & (F.col("attempt") < F.col("last"))
+    return written("gold", schema).join(last, renewed_later, "left_anti").drop("attempt")
 
 
 def renew_breaks(spark: SparkSession, store: str, run_date: dt.date, buckets: int = BUCKETS) -> None:
     """Run one landing day: replace the breaks of all orders that its files touch."""
-    rows = {}
-    for name, schema in (("ledger", SILVER_LEDGER), ("settlements", SILVER_SETTLEMENT)):
-        rows[name] = _landed(spark, f"{store}/{name}", schema).where(F.col("run_date") <= F.lit(run_date))
-    today = {name: x.where(F.col("run_date") == F.lit(run_date)) for name, x in rows.items()}
-    ids = today["ledger"].select("order_id", "bucket").unionByName(today["settlements"].select("order_id", "bucket"))
-    touched = ids.where(F.col("bucket") != NO_ID).distinct()
-    renewed = sorted(r.bucket for r in touched.select("bucket").distinct().collect())
-    touched = touched.select("order_id")
-
-    def so_far(name: str) -> DataFrame:
-        """All rows of touched orders, and today's rows without an id."""
-        known = rows[name].where(F.col("bucket").isin(renewed)).join(touched, "order_id", "left_semi")
-        return known.unionByName(today[name].where(F.col("bucket") == NO_ID)).drop("run_date", "bucket")
-
-    as_of = utc_midnight(F.lit(run_date + dt.timedelta(days=1)))
-    breaks = key_rule_breaks(pair_feeds(so_far("ledger"), so_far("settlements")), as_of=as_of)
-    kept = current_breaks(spark, store, before=run_date).where(F.col("bucket").isin(renewed))
-    gold = breaks.withColumn("bucket", key_bucket("order_id", buckets)).unionByName(kept.join(touched, "order_id", "left_anti"))
-    attempt = uuid.uuid4().hex
-    gold.sortWithinPartitions("bucket").write.parquet(f"{store}/gold/attempt={attempt}")
-    done = spark.range(1).select(
-        F.lit(run_date).alias("run_date"),
-        F.lit(attempt).alias("attempt"),
-        F.array(*map(F.lit, renewed)).cast("array<int>").alias("buckets"),
-        F.current_timestamp().alias("finished_at"),
+    renew_days(spark, store, [run_date], buckets)
+
+
+def renew_days(spark: SparkSession, store: str, days: list[dt.date], buckets: int = BUCKETS) -> None:
+    """Run landing days in one pass over the store; each gives the breaks that it gives alone."""
+    rows = {
+        name: _landed(spark, f"{store}/{name}", schema).where(F.col("run_date") <= F.lit(max(days)))
+        for name, schema in (("ledger", SILVER_LEDGER), ("settlements", SILVER_SETTLEMENT))
+    }
+    due = F.col("run_date").isin(days)
+    token = uuid.uuid4().hex
+    attempt = F.concat(F.col("run").cast("string"), F.lit(f"-{token}")).alias("attempt")
+
+    ids = [x.where(due & (F.col("bucket") != NO_ID)).select("order_id", F.col("run_date").alias("run")) for x in rows.values()]
+    ids = ids[0].unionByName(ids[1]).distinct()
+    ids.select("*", attempt).write.mode("append").partitionBy("attempt").parquet(f"{store}/touched")
+    touched = spark.read.schema("order_id string, run date, attempt string").parquet(f"{store}/touched")
+    touched = touched.where(F.col("attempt").isin([f"{day}-{token}" for day in days])).drop("attempt")
+    found = touched.groupBy("run").agg(F.collect_set(key_bucket("order_id", buckets)).alias("buckets")).collect()
+    renewed = {r.run: sorted(r.buckets) for r in found}
+
+    def so_far(name: str, run: str, *amounts: str) -> DataFrame:
+        """For each run all rows of its orders up to its day, and that day's rows without an id."""
+        some = F.col("bucket").isin(sorted({b for x in renewed.values() for b in x}))
+        known = rows[name].where(some).join(touched, "order_id").where(F.col("run_date") <= F.col("run"))
+        nameless = rows[name].where(due & (F.col("bucket") == NO_ID)).withColumn("run", F.col("run_date"))
+        # days have one length as text, so no two orders and runs share a key
+        key = F.concat("order_id", F.col("run").cast("string")).alias(f"{run}_key")
+        return known.unionByName(nameless.select(known.columns)).select("order_id", *amounts, F.col("run").alias(run), key)
+
+    # pairing reads each side several times, but the search through all rows is done once
+    ledger = so_far("ledger", "ledger_run", "amount").persist()
+    settlements = so_far("settlements", "settlement_run", "settled_amount", "fee").persist()
+    pairs = full_outer_pairs(
+        ledger_side(ledger), settlement_side(settlements), "ledger_run_key", "settlement_run_key"
+    ).withColumn("run", F.coalesce("ledger_run", "settlement_run"))
+    breaks = key_rule_breaks(pairs, as_of=utc_midnight(F.date_add("run", 1)), carry=["run"])
+    gold = breaks.withColumn("bucket", key_bucket("order_id", buckets)).select("*", attempt).drop("run")
+    gold.write.mode("append").partitionBy("attempt").parquet(f"{store}/gold")
+    ledger.unpersist()
+    settlements.unpersist()
+    done = spark.createDataFrame(
+        [(day, f"{day}-{token}", renewed.get(day, [])) for day in days], "run_date date, attempt string, buckets array<int>"
     )
-    done.write.mode("append").parquet(f"{store}/runs")
+    done.withColumn("finished_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{store}/runs")
 
 
 def _landed(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -123,18 +144,23 @@ def _landed(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def run_landed_days(
-    spark: SparkSession, store: str, manifest: DataFrame, most: int | None = None, buckets: int = BUCKETS
+    spark: SparkSession,
+    store: str,
+    manifest: DataFrame,
+    most: int | None = None,
+    buckets: int = BUCKETS,
+    at_once: int = DAYS_AT_ONCE,
 ) -> list[dt.date]:
     """Run all landing days of the manifest that are not finished, in order; return those that ran.
 
-    ``most`` ends the series early. Days must run in order, so a day that landed again has to be run again with all later
-    ones: :func:`renew_breaks`.
+    ``most`` ends the series early; ``at_once`` days are run in one pass and recorded together. Days must run in order, so
+    a day that landed again has to be run again with all later ones: :func:`renew_breaks`.
     """
     days = sorted(r.day for r in manifest.select(utc_date("landed_at").alias("day")).distinct().collect())
     done = finished_runs(spark, store)
     todo = [day for day in days if day not in done][:most]
-    for day in todo:
-        renew_breaks(spark, store, day, buckets)
+    for at in range(0, len(todo), at_once):
+        renew_days(spark, store, todo[at : at + at_once], buckets)
     return todo
 
 

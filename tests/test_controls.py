@@ -164,6 +164,22 @@ def test_gold_is_renewed_for_touched_orders_only(spark):
     assert {i: r[:3] for i, r in gold().items()} == {i: r[:3] for i, r in last.items()}
 
 
+def test_runs_due_together_share_a_pass_and_write_touched_orders_only(spark):
+    """All orders lie in one key bucket, and still each break stays in the file of the last run that touched it."""
+    ledger = _ledger(spark, ("quiet", "5.00", NOON, 0), ("paid", "5.00", NOON, 0), ("short", "5.00", NOON, 0))
+    settlements = _settlements(spark, ("S0", "paid", "5.00", NOON, 11), ("S1", "short", "4.00", NOON, 12), ("S2", "short", "3.00", NOON, 13))
+    found = []
+    for at_once in (1, 8):
+        store, manifest = tempfile.mkdtemp(prefix="gold-"), _manifest(spark)
+        incremental.land_files(ledger, settlements, manifest, store, buckets=1)
+        assert len(incremental.run_landed_days(spark, store, manifest, buckets=1, at_once=at_once)) == 4
+        rows = incremental.current_breaks(spark, store).selectExpr("order_id", "gateway_amount", "reconciled_at", "_metadata.file_path AS file").collect()
+        days = {r.order_id: r.file.split("attempt=")[1][:10] for r in rows}
+        assert days == {"quiet": "2026-11-02", "short": "2026-11-05"}
+        found.append(sorted((r.order_id, str(r.gateway_amount), r.reconciled_at) for r in rows))
+    assert found[0] == found[1] and len(found[0]) == 3
+
+
 def test_breaks_name_their_files(spark, capsys):
     base = tempfile.mkdtemp(prefix="sent-")
 
