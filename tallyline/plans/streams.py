@@ -92,7 +92,7 @@ def streaming_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Key-rule breaks from both feeds streamed with an 8-day pairing bound."""
     run = _Landing(spark, "stream-reconcile")
     _reconcile_stream(spark, root, run)
-    return spark.read.parquet(run.out)
+    return spark.read.parquet(run.out).drop("batch")
 
 
 def streaming_break_counts(spark: SparkSession, root: str) -> DataFrame:

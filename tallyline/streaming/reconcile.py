@@ -6,7 +6,11 @@ have read, and the Parquet sink commits each micro-batch once, so nothing is los
 
 Event time bounds all state. A ledger row and a settlement row pair only when their times are
 within ``bound`` of each other, so once the watermark is past a row's time plus the bound, no
-partner can still arrive: the row is emitted as a break (if unpaired) and dropped from state.
+partner can still arrive: the row is emitted as a break (if unpaired) and no longer read.
+
+Reconciliation keeps its state as Parquet files beside the checkpoint and pairs each micro-batch with batch joins. Rows
+that wait for a partner so take disk, not executor memory, and a hot order id can be split over tasks. Each micro-batch
+has folders of its own number and counts from the moment its row is logged, so one that is replayed changes nothing.
 
 Control rows: a heartbeat is a row with ``batch_id`` = ``HEARTBEAT_BATCH`` that tells a quiet feed what
 time it is. It moves the watermark as any row of that time would, so open rows are decided once they
@@ -17,10 +21,12 @@ after the watermark is taken, so it never reaches state or output.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from tallyline.operators.normalize import normalize_ledger, normalize_settlements
 from tallyline.schemas import (
@@ -98,88 +104,137 @@ def ingest_settlements(
     return writer.start()
 
 
+_WAITING = "is_order boolean, order_id string, amount decimal(10,2), fee decimal(10,2), at timestamp, beat boolean"
+_DECIDED = "batch long, ledger_until timestamp, settlements_until timestamp, decided timestamp"
+
+
+@dataclass(frozen=True)
+class BreakStream:
+    """Both feeds as one stream of timed rows, and how to pair them; :func:`write_stream` runs it."""
+
+    rows: DataFrame
+    bound: str
+    lateness: str
+
+
 def streaming_breaks(
     ledger_raw: DataFrame,
     settlements_raw: DataFrame,
     bound: str = DEFAULT_BOUND,
     lateness: str = DEFAULT_LATENESS,
-) -> DataFrame:
+) -> BreakStream:
     """Key-rule breaks of two raw streams, pairing rows whose times are within ``bound``.
 
     Rows without a time are left out: they cannot be placed in event time. ``lateness`` is how
     far behind the newest time a row may still arrive; older rows are dropped as late.
     """
-    led = (
-        normalize_ledger(ledger_raw)
-        .filter(F.col("timestamp_utc").isNotNull())
-        .withWatermark("timestamp_utc", lateness)
+    beat = F.coalesce(F.col("batch_id") == HEARTBEAT_BATCH, F.lit(False)).alias("beat")
+    time = F.col("timestamp_utc").alias("at")
+    orders = normalize_ledger(ledger_raw).select(
+        F.lit(True).alias("is_order"), "order_id", "amount", F.lit(None).cast("decimal(10,2)").alias("fee"), time, beat
     )
-    sett = (
-        normalize_settlements(settlements_raw)
-        .filter(F.col("timestamp_utc").isNotNull())
-        .withWatermark("timestamp_utc", lateness)
+    paid = normalize_settlements(settlements_raw).select(
+        F.lit(False).alias("is_order"), "order_id", F.col("settled_amount").alias("amount"), "fee", time, beat
     )
-    led = _data_rows(led).select(
-        F.col("order_id").alias("lid"), "amount", F.col("timestamp_utc").alias("order_time")
+    return BreakStream(orders.unionByName(paid).where("at is not null"), bound, lateness)
+
+
+def _last_decided(spark: SparkSession, log: str):
+    """The log's row of the latest finished micro-batch, None before the first."""
+    try:
+        return spark.read.schema(_DECIDED).parquet(log).orderBy(F.desc("batch")).first()
+    except AnalysisException as err:
+        if (err.getCondition() or "").startswith("PATH_NOT_FOUND"):
+            return None
+        raise
+
+
+def decide_breaks(stream: BreakStream, rows: DataFrame, batch: int, path: str, state: str) -> None:
+    """Take in one micro-batch of the stream's rows, and write the breaks that it decides to ``path``.
+
+    A pair is a break at once if its amounts differ. A row without partner is one when the time of both feeds, less
+    lateness, is past its own time plus the bound. Partners of such a row are at most twice the bound old, so nothing
+    older is read.
+    """
+    spark = rows.sparkSession
+    last = _last_decided(spark, f"{state}/log")
+    if last and last.batch >= batch:
+        return
+    bound = F.expr(f"INTERVAL {stream.bound}")
+    before = F.lit(last.decided if last else None).cast("timestamp")
+    in_time = F.col("order_id").isNull() | before.isNull() | (F.col("at") > before)
+    rows.where(in_time).write.mode("overwrite").parquet(f"{state}/rows/batch={batch}")
+
+    stored = spark.read.schema(f"{_WAITING}, batch long").parquet(f"{state}/rows").where(F.col("batch") <= batch)
+    new = F.col("batch") == batch
+    seen = stored.where(new).agg(
+        F.max(F.when(F.col("is_order"), F.col("at"))).alias("ledger"),
+        F.max(F.when(~F.col("is_order"), F.col("at"))).alias("settlements"),
     )
-    sett = _data_rows(sett).select(
-        F.col("order_id").alias("sid"),
-        "settled_amount",
-        "fee",
-        F.col("timestamp_utc").alias("settled_time"),
+    # greatest() passes over nulls; a feed without any row yet leaves all open
+    until = [F.greatest(name, F.lit(last[f"{name}_until"] if last else None).cast("timestamp")) for name in seen.columns]
+    both = until[0].isNotNull() & until[1].isNotNull()
+    time = F.greatest(before, F.when(both, F.least(*until)) - F.expr(f"INTERVAL {stream.lateness}"))
+    now = seen.select(F.lit(batch).cast("long"), *until, time).toDF(*(c.split()[0] for c in _DECIDED.split(", "))).first()
+    after = F.lit(now.decided).cast("timestamp")
+
+    waiting = stored.where(~F.col("beat") & F.col("order_id").isNotNull())
+    if last and last.decided:
+        waiting = waiting.where(F.col("at") >= before - bound - bound)
+    side = lambda kind, *names: waiting.where(kind).select(
+        *(F.col(c).alias(n) for c, n in zip(("order_id", "at", "amount", "fee", "batch"), names, strict=False))
     )
-    band = F.expr(f"INTERVAL {bound}")
-    # Rows without an id never pair, so they are breaks at once. They are kept out of the join
-    # because its state store would treat two NULL ids as equal keys.
-    joined = led.filter(F.col("lid").isNotNull()).join(
-        sett.filter(F.col("sid").isNotNull()),
+    orders = side(F.col("is_order"), "lid", "order_time", "internal_amount", "no_fee", "order_batch").drop("no_fee")
+    paid = side(~F.col("is_order"), "sid", "settled_time", "gateway_amount", "gateway_fee", "paid_batch")
+    partners = (
         (F.col("lid") == F.col("sid"))
-        & (F.col("settled_time") >= F.col("order_time") - band)
-        & (F.col("settled_time") <= F.col("order_time") + band),
-        "full_outer",
+        & (F.col("settled_time") >= F.col("order_time") - bound)
+        & (F.col("settled_time") <= F.col("order_time") + bound)
     )
-    has_ledger = F.col("order_time").isNotNull()
-    has_settlement = F.col("settled_time").isNotNull()
-    reason = (
-        F.when(~has_ledger, F.lit(MISSING_IN_INTERNAL))
-        .when(~has_settlement, F.lit(MISSING_IN_GATEWAY))
-        .when(F.col("amount") != F.col("settled_amount"), F.lit(AMOUNT_MISMATCH))
-    )
-    paired = joined.select(
-        F.coalesce("lid", "sid").alias("order_id"),
-        F.col("amount").alias("internal_amount"),
-        F.col("settled_amount").alias("gateway_amount"),
-        F.col("fee").alias("gateway_fee"),
-        reason.alias("discrepancy_reason"),
-    ).filter(F.col("discrepancy_reason").isNotNull())
-    none_money = F.lit(None).cast("decimal(10,2)")
-    led_no_id = led.filter(F.col("lid").isNull()).select(
-        F.col("lid").alias("order_id"),
-        F.col("amount").alias("internal_amount"),
-        none_money.alias("gateway_amount"),
-        none_money.alias("gateway_fee"),
-        F.lit(MISSING_IN_INTERNAL).alias("discrepancy_reason"),
-    )
-    sett_no_id = sett.filter(F.col("sid").isNull()).select(
-        F.col("sid").alias("order_id"),
-        none_money.alias("internal_amount"),
-        F.col("settled_amount").alias("gateway_amount"),
-        F.col("fee").alias("gateway_fee"),
-        F.lit(MISSING_IN_INTERNAL).alias("discrepancy_reason"),
+    none = F.lit(None).cast("decimal(10,2)")
+
+    def breaks(of: DataFrame, order_id: str, reason: str, internal=none, gateway=none, fee=none) -> DataFrame:
+        return of.select(
+            F.col(order_id).alias("order_id"),
+            F.lit(internal).alias("internal_amount"),
+            F.lit(gateway).alias("gateway_amount"),
+            F.lit(fee).alias("gateway_fee"),
+            F.lit(reason).alias("discrepancy_reason"),
+        )
+
+    def over(time: str) -> Column:
+        """Rows for which this micro-batch is the first that lets no partner arrive any more."""
+        open_before = before.isNull() | (F.col(time) >= before - bound)
+        return open_before & (F.col(time) < after - bound)
+
+    order, payment = F.col("internal_amount"), (F.col("gateway_amount"), F.col("gateway_fee"))
+    fresh = (F.col("order_batch") == batch) | (F.col("paid_batch") == batch)
+    differ = orders.join(paid, partners & fresh & (order != payment[0]))
+    nameless = stored.where(new & ~F.col("beat") & F.col("order_id").isNull())
+    found = (
+        breaks(differ, "lid", AMOUNT_MISMATCH, order, *payment)
+        .unionByName(breaks(orders.where(over("order_time")).join(paid, partners, "left_anti"), "lid", MISSING_IN_GATEWAY, order))
+        .unionByName(breaks(paid.where(over("settled_time")).join(orders, partners, "left_anti"), "sid", MISSING_IN_INTERNAL, none, *payment))
+        .unionByName(breaks(nameless.where("is_order"), "order_id", MISSING_IN_INTERNAL, F.col("amount")))
+        .unionByName(breaks(nameless.where("not is_order"), "order_id", MISSING_IN_INTERNAL, none, F.col("amount"), F.col("fee")))
     )
-    return paired.unionByName(led_no_id).unionByName(sett_no_id)
+    found.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+    spark.createDataFrame([now], _DECIDED).coalesce(1).write.mode("append").parquet(f"{state}/log")
 
 
 def write_stream(
-    df: DataFrame, path: str, checkpoint: str, available_now: bool = True
+    df: DataFrame | BreakStream, path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append a stream to Parquet at ``path`` with its progress in ``checkpoint``."""
-    writer = (
-        df.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    """Append a stream to Parquet at ``path`` with its progress in ``checkpoint``.
+
+    Breaks get a folder for each micro-batch, which readers see as a column ``batch``.
+    """
+    if isinstance(df, BreakStream):
+        state = f"{checkpoint.rstrip('/')}-waiting"
+        writer = df.rows.writeStream.foreachBatch(lambda rows, batch: decide_breaks(df, rows, batch, path, state))
+    else:
+        writer = df.writeStream.format("parquet").option("path", path).outputMode("append")
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

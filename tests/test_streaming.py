@@ -122,3 +122,29 @@ def test_rows_after_a_heartbeat_count(spark):
                                          rs.read_settlement_stream(spark, d["settlements"]))
             _run(rs.write_stream(breaks, d["out"], d["ckpt"]))
     assert sorted(r.order_id for r in spark.read.parquet(d["out"]).collect()) == ["A", "B"]
+
+
+def test_a_replayed_batch_adds_no_breaks_and_rows_wait_on_disk(spark):
+    """The checkpoint forgets that the last micro-batch was done, as after a crash, and it runs again."""
+    d = _dirs()
+    for order_id, time in (("A", "2026-11-01T10:00:00Z"), ("B", "2026-11-20T10:00:00Z")):
+        spark.createDataFrame([(order_id, "U", "10.00", time, 1)], RAW_LEDGER).write.mode("append").parquet(d["ledger"])
+        paid = spark.createDataFrame([(f"S{order_id}", None, "1.00", "0.02", time[:-1], "gw", 1)], RAW_SETTLEMENT)
+        paid.write.mode("append").parquet(d["settlements"])
+
+        def run():
+            breaks = rs.streaming_breaks(rs.read_ledger_stream(spark, d["ledger"]), rs.read_settlement_stream(spark, d["settlements"]))
+            query = rs.write_stream(breaks, d["out"], d["ckpt"])
+            _run(query)
+            assert not any(p.stateOperators for p in query.recentProgress)
+
+        run()
+    files = lambda: sorted(r.file for r in spark.read.parquet(d["out"]).selectExpr("_metadata.file_path AS file").collect())
+    first = files()
+    commits = os.path.join(d["ckpt"], "commits")
+    last = max(int(x) for x in os.listdir(commits) if x.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    run()
+    assert files() == first
+    assert sorted(r.order_id or "" for r in spark.read.parquet(d["out"]).collect()) == ["", "", "A"]
