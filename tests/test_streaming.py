@@ -148,3 +148,22 @@ def test_a_replayed_batch_adds_no_breaks_and_rows_wait_on_disk(spark):
     run()
     assert files() == first
     assert sorted(r.order_id or "" for r in spark.read.parquet(d["out"]).collect()) == ["", "", "A"]
+
+
+def test_live_counts_follow_breaks_of_all_batches(spark):
+    d = _dirs()
+    view, seen = d["out"] + "-view", []
+    for order_id, day in (("A", 1), ("B", 20)):
+        order = spark.createDataFrame([(order_id, "U", "10.00", f"2026-11-{day:02d}T10:00:00Z", 1)], RAW_LEDGER)
+        order.write.mode("append").parquet(d["ledger"])
+        rs.heartbeat_settlement_row(spark, LATER).write.mode("append").parquet(d["settlements"])
+        rs.heartbeat_ledger_row(spark, dt.datetime(2026, 11, day + 10, tzinfo=dt.UTC)).write.mode("append").parquet(d["ledger"])
+        breaks = rs.streaming_breaks(rs.read_ledger_stream(spark, d["ledger"]), rs.read_settlement_stream(spark, d["settlements"]))
+        query = rs.write_stream(breaks, d["out"], d["ckpt"])
+        _run(query)
+        assert not any(p.stateOperators for p in query.recentProgress)
+        stream = spark.readStream.schema(spark.read.parquet(d["out"]).schema).parquet(d["out"])
+        _run(rs.live_break_counts(stream, view, d["ckpt"] + "-view"))
+        seen.append([tuple(r) for r in spark.read.parquet(view).collect()])
+    # B, of the 20th, is still waiting on the 30th
+    assert seen == [[], [("Missing in Gateway", 1)]]
