@@ -70,14 +70,18 @@ class Layout:
     def snapshot(self) -> str:
         return self.path("snapshot", "breaks")
 
+    @property
+    def broken_pairs(self) -> str:
+        return self.path("gold", "pairs")
+
     def table(self, name: str) -> str:
         return self.path("warehouse", name)
 
 
 def land_bronze(ledger_raw: DataFrame, settlements_raw: DataFrame, layout: Layout) -> None:
-    """Land both raw feeds unchanged as CSV, replacing the previous load."""
-    write_feed_csv(ledger_raw, layout.bronze_ledger)
-    write_feed_csv(settlements_raw, layout.bronze_settlements)
+    """Land both raw feeds unchanged as compressed CSV, replacing the previous load."""
+    write_feed_csv(ledger_raw, layout.bronze_ledger, compression="gzip")
+    write_feed_csv(settlements_raw, layout.bronze_settlements, compression="gzip")
 
 
 def read_bronze(spark: SparkSession, layout: Layout) -> tuple[DataFrame, DataFrame]:
@@ -103,7 +107,19 @@ def read_silver(spark: SparkSession, layout: Layout) -> tuple[DataFrame, DataFra
     )
 
 
+def broken_pairs(ledger: DataFrame, settlements: DataFrame, layout: Layout) -> DataFrame:
+    """The pairs that are a break under either rule, stored, so that gold and the snapshot share one pairing."""
+    pairs = pair_feeds(ledger, settlements).where(rules.key_rule_filter() | rules.amount_rule_filter())
+    write_parquet(pairs, layout.broken_pairs)
+    return pairs.sparkSession.read.schema(pairs.schema).parquet(layout.broken_pairs)
+
+
 def snapshot_of(ledger: DataFrame, settlements: DataFrame, n: int = SNAPSHOT_ROWS) -> DataFrame:
+    """The snapshot of two feeds: :func:`snapshot_of_pairs`."""
+    return snapshot_of_pairs(pair_feeds(ledger, settlements), n)
+
+
+def snapshot_of_pairs(pairs: DataFrame, n: int = SNAPSHOT_ROWS) -> DataFrame:
     """The first ``n`` amount-rule breaks in a total order, NULLs last, without their label.
 
     Sorting with a limit is planned as a per-partition top-``n`` and one merge of at most ``n``
@@ -111,7 +127,7 @@ def snapshot_of(ledger: DataFrame, settlements: DataFrame, n: int = SNAPSHOT_ROW
     """
     from pyspark.sql import functions as F
 
-    breaks = rules.amount_rule_breaks(merged_pairs(pair_feeds(ledger, settlements)))
+    breaks = rules.amount_rule_breaks(merged_pairs(pairs))
     return (
         breaks.drop("discrepancy_reason")
         .orderBy(*[F.asc_nulls_last(c) for c in SNAPSHOT_ORDER])
@@ -166,8 +182,20 @@ def replace_gold(
 
     ``carry`` names columns of either feed that break rows keep.
     """
+    return replace_gold_by_pairs(pair_feeds(ledger, settlements), layout, as_of, database, table, carry)
+
+
+def replace_gold_by_pairs(
+    pairs: DataFrame,
+    layout: Layout,
+    as_of,
+    database: str | None = None,
+    table: str = BREAK_TABLE,
+    carry: tuple[str, ...] = (),
+) -> str:
+    """The same from feeds that are paired already."""
     name = _qualified(database, table)
-    breaks = rules.key_rule_breaks(pair_feeds(ledger, settlements), as_of=as_of, carry=carry)
+    breaks = rules.key_rule_breaks(pairs, as_of=as_of, carry=carry)
     replace_table(breaks, name, layout.table(table))
     return name
 
@@ -186,9 +214,9 @@ def run_nightly(
     """
     land_bronze(ledger_raw, settlements_raw, layout)
     write_silver(*read_bronze(spark, layout), layout)
-    write_snapshot(*read_silver(spark, layout), layout)
-    ledger, settlements = load_warehouse_tables(spark, layout, database)
-    return spark.table(replace_gold(ledger, settlements, layout, as_of, database))
+    pairs = broken_pairs(*load_warehouse_tables(spark, layout, database), layout)
+    write_parquet(snapshot_of_pairs(pairs), layout.snapshot)
+    return spark.table(replace_gold_by_pairs(pairs, layout, as_of, database))
 
 
 def run_nightly_from_files(
@@ -233,9 +261,9 @@ def reconcile_files(
     ledger = read_sent_files(spark, ledger_path, SENT_LEDGER, "ledger_file", line_breaks)
     settlements = read_sent_files(spark, settlement_path, SENT_SETTLEMENT, "settlement_file", line_breaks)
     write_silver(ledger, settlements, layout)
-    silver = read_silver(spark, layout)
-    write_snapshot(*silver, layout)
-    return spark.table(replace_gold(*silver, layout, as_of, table=table, carry=("ledger_file", "settlement_file")))
+    pairs = broken_pairs(*read_silver(spark, layout), layout)
+    write_parquet(snapshot_of_pairs(pairs), layout.snapshot)
+    return spark.table(replace_gold_by_pairs(pairs, layout, as_of, table=table, carry=("ledger_file", "settlement_file")))
 
 
 def validate_and_load_ledger(raw: DataFrame, quarantine_path: str, silver_path: str) -> None:

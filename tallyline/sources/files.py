@@ -100,13 +100,13 @@ def read_sent_settlements(spark: SparkSession, path: str, batches: DataFrame, li
     return _read_sent(spark, path, batches, RAW_SETTLEMENT, ["gateway", "batch_id"], line_breaks)
 
 
-def write_feed_csv(df: DataFrame, path: str) -> None:
+def write_feed_csv(df: DataFrame, path: str, compression: str = "none") -> None:
     """Write a feed as CSV with a header, replacing earlier output at ``path``.
 
     Leading and trailing white space is kept (Spark trims it by default when writing); quotes,
     commas and line breaks are quoted.
     """
-    df.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
+    df.write.mode("overwrite").options(**_CSV_WRITE).csv(path, compression=compression)
 
 
 def all_text(schema: T.StructType) -> T.StructType:
