@@ -130,7 +130,9 @@ def break_causes(spark: SparkSession, root: str, as_of=None) -> DataFrame:
         write_parquet(df, f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    return causes.break_causes(*_without_repeats(spark, root), as_of, written)
+    # several steps read both feeds; repeated rows are looked for once
+    ledger, settlements = _without_repeats(spark, root)
+    return causes.break_causes(written(ledger, "ledger"), written(settlements, "settlements"), as_of, written)
 
 
 # --- reference SQL -------------------------------------------------------------------------
