@@ -9,7 +9,8 @@ within ``bound`` of each other, so once the watermark is past a row's time plus
 partner can still arrive: the row is emitted as a break (if unpaired) and no longer read.
 
 Reconciliation keeps its state as Parquet files beside the checkpoint and pairs each micro-batch with batch joins. Rows
-that wait for a partner so take disk, not executor memory, and a hot order id can be split over tasks. Each micro-batch
+that wait for a partner so take disk, not executor memory, and a hot order id can be split over tasks. A row is paired
+once, when it arrives; after that only the few rows still without partner are carried on. Each micro-batch
 has folders of its own number and counts from the moment its row is logged, so one that is replayed changes nothing.
 
 Control rows: a heartbeat is a row with ``batch_id`` = ``HEARTBEAT_BATCH`` that tells a quiet feed what
@@ -104,7 +105,13 @@ def ingest_settlements(
     return writer.start()
 
 
-_WAITING = "is_order boolean, order_id string, amount decimal(10,2), fee decimal(10,2), at timestamp, beat boolean"
+_ROWS = "is_order boolean, order_id string, amount decimal(10,2), fee decimal(10,2), at timestamp, beat boolean, in_time boolean"
+_BREAKS = (
+    "order_id string, internal_amount decimal(10,2), gateway_amount decimal(10,2), gateway_fee decimal(10,2), "
+    "discrepancy_reason string"
+)
+# Breaks beside the time of the row that has no partner so far; differing amounts and rows without id are final, and have none.
+_FOUND = f"{_BREAKS}, open_at timestamp"
 _DECIDED = "batch long, ledger_until timestamp, settlements_until timestamp, decided timestamp"
 
 
@@ -136,7 +143,7 @@ def streaming_breaks(
     paid = normalize_settlements(settlements_raw).select(
         F.lit(False).alias("is_order"), "order_id", F.col("settled_amount").alias("amount"), "fee", time, beat
     )
-    return BreakStream(orders.unionByName(paid).where("at is not null"), bound, lateness)
+    return BreakStream(orders.unionByName(paid), bound, lateness)
 
 
 def _last_decided(spark: SparkSession, log: str):
@@ -149,12 +156,54 @@ def _last_decided(spark: SparkSession, log: str):
         raise
 
 
+def _pair(near: DataFrame, alone: DataFrame | None, bound: Column) -> DataFrame:
+    """What new rows bring: pairs whose amounts differ, and the rows that have no partner yet.
+
+    ``near`` has the new rows and all older ones that can be their partners, ``alone`` the older rows without partner,
+    as breaks. Every row of ``alone`` that can still have a partner is in ``near`` too, so it gives no pairs here.
+    """
+    fresh = F.when(F.col("new"), "new").otherwise("old")
+    orders = near.where("is_order").select(
+        F.col("order_id").alias("lid"), F.col("at").alias("order_time"), F.col("amount").alias("internal_amount"), fresh.alias("order_is")
+    )
+    paid = near.where("not is_order").select(
+        F.col("order_id").alias("sid"), F.col("at").alias("settled_time"), F.col("amount").alias("gateway_amount"),
+        F.col("fee").alias("gateway_fee"), fresh.alias("paid_is"),
+    )
+    partners = (
+        (F.col("lid") == F.col("sid"))
+        & (F.col("settled_time") >= F.col("order_time") - bound)
+        & (F.col("settled_time") <= F.col("order_time") + bound)
+    )
+    asking_orders, asking_paid = orders, paid.where("paid_is = 'new'")
+    if alone is not None:
+        of_order, still = F.col("discrepancy_reason") == MISSING_IN_GATEWAY, F.lit("alone")
+        asking_orders = orders.union(alone.where(of_order).select("order_id", "open_at", "internal_amount", still))
+        asking_paid = asking_paid.union(alone.where(~of_order).select("order_id", "open_at", "gateway_amount", "gateway_fee", still))
+
+    # one join gives both the pairs and the orders without payment
+    no_payment = F.col("sid").isNull()
+    differ = (F.col("internal_amount") != F.col("gateway_amount")) & (
+        (F.col("order_is") == "new") | ((F.col("order_is") == "old") & (F.col("paid_is") == "new"))
+    )
+    of_orders = asking_orders.join(paid, partners, "left").where((no_payment & (F.col("order_is") != "old")) | differ)
+    of_orders = of_orders.select(
+        F.col("lid").alias("order_id"), "internal_amount", "gateway_amount", "gateway_fee",
+        F.when(no_payment, MISSING_IN_GATEWAY).otherwise(AMOUNT_MISMATCH).alias("discrepancy_reason"),
+        F.when(no_payment, F.col("order_time")).alias("open_at"),
+    )
+    of_paid = asking_paid.join(orders, partners, "left_anti").select(
+        F.col("sid").alias("order_id"), F.lit(None).cast("decimal(10,2)").alias("internal_amount"), "gateway_amount", "gateway_fee",
+        F.lit(MISSING_IN_INTERNAL).alias("discrepancy_reason"), F.col("settled_time").alias("open_at"),
+    )
+    return of_orders.unionByName(of_paid)
+
+
 def decide_breaks(stream: BreakStream, rows: DataFrame, batch: int, path: str, state: str) -> None:
     """Take in one micro-batch of the stream's rows, and write the breaks that it decides to ``path``.
 
     A pair is a break at once if its amounts differ. A row without partner is one when the time of both feeds, less
-    lateness, is past its own time plus the bound. Partners of such a row are at most twice the bound old, so nothing
-    older is read.
+    lateness, is past its own time plus the bound; until then it is carried on from one micro-batch to the next.
     """
     spark = rows.sparkSession
     last = _last_decided(spark, f"{state}/log")
@@ -162,64 +211,51 @@ def decide_breaks(stream: BreakStream, rows: DataFrame, batch: int, path: str, s
         return
     bound = F.expr(f"INTERVAL {stream.bound}")
     before = F.lit(last.decided if last else None).cast("timestamp")
-    in_time = F.col("order_id").isNull() | before.isNull() | (F.col("at") > before)
-    rows.where(in_time).write.mode("overwrite").parquet(f"{state}/rows/batch={batch}")
+    # a column, as a filter here would parse each time twice
+    in_time = F.col("at").isNotNull() & (F.col("order_id").isNull() | before.isNull() | (F.col("at") > before))
+    rows.withColumn("in_time", in_time).write.mode("overwrite").parquet(f"{state}/rows/batch={batch}")
 
-    stored = spark.read.schema(f"{_WAITING}, batch long").parquet(f"{state}/rows").where(F.col("batch") <= batch)
-    new = F.col("batch") == batch
+    stored = spark.read.schema(f"{_ROWS}, batch long").parquet(f"{state}/rows").where((F.col("batch") <= batch) & F.col("in_time"))
+    new, named = F.col("batch") == batch, ~F.col("beat") & F.col("order_id").isNotNull()
     seen = stored.where(new).agg(
         F.max(F.when(F.col("is_order"), F.col("at"))).alias("ledger"),
         F.max(F.when(~F.col("is_order"), F.col("at"))).alias("settlements"),
+        F.coalesce(F.bool_or(named), F.lit(False)).alias("any"),
     )
     # greatest() passes over nulls; a feed without any row yet leaves all open
-    until = [F.greatest(name, F.lit(last[f"{name}_until"] if last else None).cast("timestamp")) for name in seen.columns]
+    until = [F.greatest(f, F.lit(last[f"{f}_until"] if last else None).cast("timestamp")) for f in ("ledger", "settlements")]
     both = until[0].isNotNull() & until[1].isNotNull()
     time = F.greatest(before, F.when(both, F.least(*until)) - F.expr(f"INTERVAL {stream.lateness}"))
-    now = seen.select(F.lit(batch).cast("long"), *until, time).toDF(*(c.split()[0] for c in _DECIDED.split(", "))).first()
-    after = F.lit(now.decided).cast("timestamp")
-
-    waiting = stored.where(~F.col("beat") & F.col("order_id").isNotNull())
-    if last and last.decided:
-        waiting = waiting.where(F.col("at") >= before - bound - bound)
-    side = lambda kind, *names: waiting.where(kind).select(
-        *(F.col(c).alias(n) for c, n in zip(("order_id", "at", "amount", "fee", "batch"), names, strict=False))
-    )
-    orders = side(F.col("is_order"), "lid", "order_time", "internal_amount", "no_fee", "order_batch").drop("no_fee")
-    paid = side(~F.col("is_order"), "sid", "settled_time", "gateway_amount", "gateway_fee", "paid_batch")
-    partners = (
-        (F.col("lid") == F.col("sid"))
-        & (F.col("settled_time") >= F.col("order_time") - bound)
-        & (F.col("settled_time") <= F.col("order_time") + bound)
-    )
-    none = F.lit(None).cast("decimal(10,2)")
-
-    def breaks(of: DataFrame, order_id: str, reason: str, internal=none, gateway=none, fee=none) -> DataFrame:
-        return of.select(
-            F.col(order_id).alias("order_id"),
-            F.lit(internal).alias("internal_amount"),
-            F.lit(gateway).alias("gateway_amount"),
-            F.lit(fee).alias("gateway_fee"),
-            F.lit(reason).alias("discrepancy_reason"),
-        )
-
-    def over(time: str) -> Column:
-        """Rows for which this micro-batch is the first that lets no partner arrive any more."""
-        open_before = before.isNull() | (F.col(time) >= before - bound)
-        return open_before & (F.col(time) < after - bound)
+    names = [c.split()[0] for c in _DECIDED.split(", ")]
+    now = seen.select(F.lit(batch).cast("long"), *until, time, "any").toDF(*names, "any").first()
 
-    order, payment = F.col("internal_amount"), (F.col("gateway_amount"), F.col("gateway_fee"))
-    fresh = (F.col("order_batch") == batch) | (F.col("paid_batch") == batch)
-    differ = orders.join(paid, partners & fresh & (order != payment[0]))
     nameless = stored.where(new & ~F.col("beat") & F.col("order_id").isNull())
-    found = (
-        breaks(differ, "lid", AMOUNT_MISMATCH, order, *payment)
-        .unionByName(breaks(orders.where(over("order_time")).join(paid, partners, "left_anti"), "lid", MISSING_IN_GATEWAY, order))
-        .unionByName(breaks(paid.where(over("settled_time")).join(orders, partners, "left_anti"), "sid", MISSING_IN_INTERNAL, none, *payment))
-        .unionByName(breaks(nameless.where("is_order"), "order_id", MISSING_IN_INTERNAL, F.col("amount")))
-        .unionByName(breaks(nameless.where("not is_order"), "order_id", MISSING_IN_INTERNAL, none, F.col("amount"), F.col("fee")))
+    found = nameless.select(
+        "order_id",
+        F.when(F.col("is_order"), F.col("amount")).alias("internal_amount"),
+        F.when(~F.col("is_order"), F.col("amount")).alias("gateway_amount"),
+        F.col("fee").alias("gateway_fee"),
+        F.lit(MISSING_IN_INTERNAL).alias("discrepancy_reason"),
+        F.lit(None).cast("timestamp").alias("open_at"),
     )
-    found.write.mode("overwrite").parquet(f"{path}/batch={batch}")
-    spark.createDataFrame([now], _DECIDED).coalesce(1).write.mode("append").parquet(f"{state}/log")
+    alone = None
+    if last:
+        alone = spark.read.schema(_FOUND).parquet(f"{state}/found/batch={last.batch}").where("open_at is not null")
+        if last.decided:
+            alone = alone.where(F.col("open_at") >= before - bound)
+    if now["any"]:
+        # partners of new rows are at most the bound older than the time up to which all was decided
+        near = stored.where(named & (F.col("at") >= before - bound)) if last and last.decided else stored.where(named)
+        found = found.unionByName(_pair(near.withColumn("new", new), alone, bound))
+    elif alone is not None:
+        found = found.unionByName(alone)
+    found.write.mode("overwrite").parquet(f"{state}/found/batch={batch}")
+
+    decided = F.col("open_at").isNull() | (F.col("open_at") < F.lit(now.decided).cast("timestamp") - bound)
+    breaks = spark.read.schema(_FOUND).parquet(f"{state}/found/batch={batch}").where(decided).drop("open_at")
+    breaks.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+    line = [F.lit(now[c.split()[0]]).cast(c.split()[1]).alias(c.split()[0]) for c in _DECIDED.split(", ")]
+    spark.range(0, 1, 1, 1).select(*line).write.mode("append").parquet(f"{state}/log")
 
 
 def write_stream(
@@ -273,19 +309,18 @@ def live_break_counts(
 ) -> StreamingQuery:
     """Keep a small table of break counts per reason, replaced after every micro-batch.
 
-    The running counts are one row per reason, so each micro-batch rewrites the whole view.
+    The counts of each micro-batch lie in a folder of its number beside the checkpoint, and the view is their sum, so
+    a replayed micro-batch counts once.
     """
-    counts = breaks_stream.groupBy("discrepancy_reason").agg(
-        F.count(F.lit(1)).alias("break_count")
-    )
+    parts = f"{checkpoint.rstrip('/')}-counts"
 
-    def replace_view(batch: DataFrame, _batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(view_path)
+    def replace_view(rows: DataFrame, batch: int) -> None:
+        counts = rows.groupBy("discrepancy_reason").agg(F.count(F.lit(1)).alias("break_count"))
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{parts}/batch={batch}")
+        known = rows.sparkSession.read.schema("discrepancy_reason string, break_count long, batch long").parquet(parts)
+        total = known.where(F.col("batch") <= batch).groupBy("discrepancy_reason").agg(F.sum("break_count").alias("break_count"))
+        total.coalesce(1).write.mode("overwrite").parquet(view_path)
 
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(replace_view)
-    )
+    writer = breaks_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(replace_view)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -167,3 +167,50 @@ def test_live_counts_follow_breaks_of_all_batches(spark):
         seen.append([tuple(r) for r in spark.read.parquet(view).collect()])
     # B, of the 20th, is still waiting on the 30th
     assert seen == [[], [("Missing in Gateway", 1)]]
+
+
+def test_live_counts_keep_no_streaming_state_and_count_a_replayed_batch_once(spark):
+    """The checkpoint forgets that the last micro-batch was done, as after a crash, and it runs again."""
+    d = _dirs()
+
+    def run():
+        query = rs.live_break_counts(spark.readStream.schema("discrepancy_reason string").parquet(d["ledger"]), d["out"], d["ckpt"])
+        _run(query)
+        assert not any(p.stateOperators for p in query.recentProgress)
+        return {r.discrepancy_reason: r.break_count for r in spark.read.parquet(d["out"]).collect()}
+
+    for reasons, want in ((["a", "a", "b"], {"a": 2, "b": 1}), (["b"], {"a": 2, "b": 2})):
+        spark.createDataFrame([(r,) for r in reasons], "discrepancy_reason string").write.mode("append").parquet(d["ledger"])
+        assert run() == want
+    commits = os.path.join(d["ckpt"], "commits")
+    last = max(int(x) for x in os.listdir(commits) if x.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    assert run() == {"a": 2, "b": 2}
+
+
+def test_partners_of_later_batches(spark):
+    """Each pair is judged once, in whichever micro-batch its later row comes; only rows still alone are carried on."""
+    d = _dirs()
+    day = lambda n: f"2026-11-{n:02d}T10:00:00"
+    order = lambda name, amount, n: (name, "U", amount, day(n) + "Z", 1)
+    payment = lambda name, amount, n: (f"S{name}{n}", name, amount, "0.10", day(n), "gw", 1)
+    batches = [
+        ([order("late", "5.00", 1), order("twice", "5.00", 1), order("short", "5.00", 1), order("never", "5.00", 1)],
+         [payment("twice", "5.00", 1), payment("early", "5.00", 1)]),
+        ([order("early", "5.00", 3)],
+         [payment("late", "5.00", 3), payment("twice", "4.00", 3), payment("short", "4.00", 3)]),
+        ([], []),
+    ]
+    for orders, paid in batches:
+        spark.createDataFrame(orders, RAW_LEDGER).write.mode("append").parquet(d["ledger"])
+        spark.createDataFrame(paid, RAW_SETTLEMENT).write.mode("append").parquet(d["settlements"])
+        if not orders:
+            rs.heartbeat_ledger_row(spark, LATER).write.mode("append").parquet(d["ledger"])
+            rs.heartbeat_settlement_row(spark, LATER).write.mode("append").parquet(d["settlements"])
+        breaks = rs.streaming_breaks(rs.read_ledger_stream(spark, d["ledger"]), rs.read_settlement_stream(spark, d["settlements"]))
+        _run(rs.write_stream(breaks, d["out"], d["ckpt"]))
+    got = sorted((r.order_id, r.discrepancy_reason, r.batch) for r in spark.read.parquet(d["out"]).collect())
+    assert got == [("never", "Missing in Gateway", 2), ("short", "Amount Mismatch", 1), ("twice", "Amount Mismatch", 1)]
+    carried = spark.read.parquet(d["ckpt"] + "-waiting/found").where("open_at is not null").collect()
+    assert sorted((r.order_id, r.batch) for r in carried if r.batch) == [("never", 1), ("never", 2)]
