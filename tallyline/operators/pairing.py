@@ -15,13 +15,13 @@ Instead the pairing is the union of
 
 1. ledger rows INNER JOIN settlement rows (the matched pairs); adaptive skew handling can split a
    hot id on either side of an inner join;
-2. ledger rows LEFT ANTI JOIN the distinct settlement ids (ledger-only rows);
-3. settlement rows LEFT ANTI JOIN the distinct ledger ids (settlement-only rows);
+2. ledger rows LEFT JOIN the distinct settlement ids, where that finds none (ledger-only rows);
+3. settlement rows LEFT JOIN the distinct ledger ids, where that finds none (settlement-only rows);
 4. the rows without an id, which match nothing and are never shuffled.
 
 The distinct ids are pre-aggregated map-side, so a hot id crosses the shuffle once per map task,
 not once per row. Each side's rows are shuffled once on the key and that shuffle is reused by its
-join and its anti join. No step depends on the order or place of a row, so a task that runs again
+two joins. No step depends on the order or place of a row, so a task that runs again
 after a lost executor gives the same rows.
 """
 
@@ -69,8 +69,10 @@ def full_outer_pairs(
     lk, rk = F.col(left_key), F.col(right_key)
     keyed_left, keyed_right = left.where(lk.isNotNull()), right.where(rk.isNotNull())
     ids = lambda rows, key: rows.select(key.alias("__pair_key")).distinct()
-    left_only = keyed_left.join(ids(keyed_right, rk), lk == F.col("__pair_key"), "left_anti")
-    right_only = keyed_right.join(ids(keyed_left, lk), rk == F.col("__pair_key"), "left_anti")
+    # not written as anti joins: Spark moves those below the renaming of columns, and then shuffles the same rows anew
+    alone = lambda rows, key, others: rows.join(others, key == F.col("__pair_key"), "left").where("__pair_key is null")
+    left_only = alone(keyed_left, lk, ids(keyed_right, rk))
+    right_only = alone(keyed_right, rk, ids(keyed_left, lk))
     out = keyed_left.join(keyed_right, lk == rk)
     for rows in (left_only, left.where(lk.isNull())):
         out = out.unionByName(rows.select(*left.columns, *_nulls(right)))

@@ -35,3 +35,15 @@ def test_metrics_aggregate_in_spark(spark, data_root):
     plan = _plan(reports.business_metrics_summary(spark, f"{data_root}/sf0.001"))
     assert "HashAggregate" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_pairing_shuffles_each_feed_once(spark, data_root):
+    """The rows with and without partner come from the same shuffle of a feed; only the distinct ids are another."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = reports.paired_feeds(spark, f"{data_root}/sf0.001")
+        df.collect()
+        assert _plan(df).split("Initial Plan")[0].count("ReusedExchange") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
