@@ -5,13 +5,14 @@ stays in the table with the time at which it was withdrawn. What is published de
 the order in which they are read.
 
 The store is one folder. Each micro-batch adds its rows and, for every order id in them, all breaks of that id so far;
-the latest micro-batch that knows an id speaks for it. Both parts lie in a folder of the batch's number, so a batch that
-is replayed puts the same files in the same place.
+the latest micro-batch that knows an id speaks for it. All parts lie in a folder of the batch's number, so a batch that
+is replayed puts the same files in the same place. Most orders are paid in time with the right amount. A summary of each
+id tells them apart, so that only the rows of the others are paired.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -81,17 +82,33 @@ def dated_breaks(rows: DataFrame, wait: str = DEFAULT_WAIT) -> DataFrame:
     )
 
 
+def _may_break(wait: str) -> Column:
+    """Whether the rows of an order id can have any break: a side is missing or late, or not all amounts are equal."""
+    order, payment = (F.min(F.when(side, F.col("landed_at"))) for side in (F.col("is_order"), ~F.col("is_order")))
+    late = F.greatest(order, payment) > F.least(order, payment) + F.expr(f"INTERVAL {wait}")
+    differ = F.min("amount") < F.max("amount")
+    return order.isNull() | payment.isNull() | late | F.coalesce(differ, F.lit(False))
+
+
 def correct_breaks(rows: DataFrame, batch: int, store: str, wait: str = DEFAULT_WAIT) -> None:
     """Take in one micro-batch of landed rows, and renew the breaks of the order ids in it."""
     spark = rows.sparkSession
     rows.write.mode("overwrite").parquet(f"{store}/rows/batch={batch}")
     known = spark.read.schema(f"{_ROWS}, batch long").parquet(f"{store}/rows").where(F.col("batch") <= batch)
-    new = known.where(F.col("batch") == batch)
-    touched = new.where("order_id is not null").select("order_id").distinct()
-    concerned = known.join(touched, "order_id", "left_semi").unionByName(new.where("order_id is null")).drop("batch")
+    new = F.col("batch") == batch
+    named = known.where("order_id is not null")
+    # ids of this micro-batch that may have breaks, or may have had some that are gone
+    ids = named.groupBy("order_id").agg(
+        F.bool_or(new).alias("now"), F.bool_or(~new).alias("before"), _may_break(wait).alias("may_break")
+    )
+    ids = ids.where("now and (before or may_break)").select("order_id", "before")
+    named.join(ids, "order_id").drop("batch").write.mode("overwrite").parquet(f"{store}/concerned/batch={batch}")
+    concerned = spark.read.schema(f"{_ROWS}, before boolean").parquet(f"{store}/concerned/batch={batch}")
+    nameless = known.where(new & F.col("order_id").isNull()).drop("batch")
     # an id whose breaks are all gone needs a row to say so
+    touched = concerned.where("before").select("order_id").distinct()
     settled = touched.select("order_id", *(F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in _BREAKS.split(", ")[1:]))
-    breaks = dated_breaks(concerned, wait).unionByName(settled)
+    breaks = dated_breaks(concerned.drop("before").unionByName(nameless), wait).unionByName(settled)
     breaks.write.mode("overwrite").parquet(f"{store}/breaks/batch={batch}")
 
 

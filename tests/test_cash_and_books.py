@@ -176,3 +176,20 @@ def test_a_feed_without_files(spark):
     none = spark.createDataFrame([], SILVER_SETTLEMENT)
     assert file_store.load_files(none, _files(spark, "orders").limit(0), store) == []
     assert latest_settlements(file_store.read_files(spark, store, SILVER_SETTLEMENT)).collect() == []
+
+
+def test_orders_paid_in_time_are_not_paired_again(spark, tmp_path):
+    """Only orders that can have breaks are looked at row by row, and only ids known before get a row that they are settled."""
+    day = lambda n: dt.datetime(2026, 11, n, tzinfo=dt.UTC)
+    row = lambda is_order, name, amount, n: (is_order, name, D(amount), None, day(n))
+    parts = [
+        [row(True, "fine", "5.00", 1), row(False, "fine", "5.00", 2), row(True, "late", "5.00", 1), row(False, "short", "4.00", 4), row(True, "short", "5.00", 1)],
+        [row(False, "late", "5.00", 9), row(True, "fresh", "1.00", 9), row(False, "fresh", "1.00", 9)],
+    ]
+    store = str(tmp_path / "store")
+    for batch, rows in enumerate(parts):
+        corrections.correct_breaks(spark.createDataFrame(rows, corrections._ROWS), batch, store)
+    concerned = spark.read.parquet(f"{store}/concerned").select("batch", "order_id").distinct().collect()
+    assert sorted(map(tuple, concerned)) == [(0, "late"), (0, "short"), (1, "late")]
+    got = sorted((r.order_id, r.discrepancy_reason, r.withdrawn_at is not None) for r in corrections.published_breaks(spark, store).collect())
+    assert got == [("late", "Missing in Gateway", True), ("short", "Amount Mismatch", False)]
