@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow as pa
 
-from tallyline.llm.texts import SLICE_BYTES, slices
+from tallyline.llm.texts import SLICE_BYTES, give_back_memory, slices
 
 
 def _hash(text: str) -> int:
@@ -36,3 +38,17 @@ def test_equal_bytes_are_equal_anywhere():
         by_text.setdefault(text[a:b], set()).add(h)
     assert all(len(x) == 1 for x in by_text.values())
     assert len(set(first.tolist())) == len(by_text)
+
+
+def _resident() -> int:
+    """Bytes of memory that this process holds."""
+    with open("/proc/self/statm", encoding="ascii") as file:
+        return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+
+def test_freed_memory_goes_back():
+    blocks = [bytes(1000) for _ in range(100_000)]
+    before, last = _resident(), blocks[-1]
+    del blocks
+    give_back_memory()
+    assert last and _resident() < before - 50_000_000
