@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
@@ -16,6 +17,7 @@ from tallyline.llm.near_duplicates import near_duplicates
 from tallyline.llm.quality_rules import quality_rules
 from tallyline.llm.repeated_passages import remove_repeated_passages
 from tallyline.llm.sharding import shard_rows
+from tallyline.session import shared_root
 from tests.llm import plain
 
 SCHEMA = "doc_id long, text string, key string, row long"
@@ -62,6 +64,15 @@ def test_near_duplicates(documents, rows, words):
     assert got == plain.groups(rows, words, 80)
 
 
+def test_near_duplicates_leave_no_large_tables(documents):
+    spark = documents.sparkSession
+    folder = Path(shared_root(spark).removeprefix("file://"), "tallyline")
+    before = set(folder.glob("*"))
+    near_duplicates(documents).count()
+    left = set(folder.glob("*")) - before
+    assert left and not {c for x in left for c in spark.read.parquet(str(x)).columns} & {"keys"}
+
+
 def test_pairs_within_a_family_of_forms(spark):
     # made-up forms: all are just too different from each other, but for one partner each
     rng = random.Random(8)
