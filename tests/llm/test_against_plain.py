@@ -70,7 +70,7 @@ def test_near_duplicates_leave_no_large_tables(documents):
     before = set(folder.glob("*"))
     near_duplicates(documents).count()
     left = set(folder.glob("*")) - before
-    assert left and not {c for x in left for c in spark.read.parquet(str(x)).columns} & {"keys"}
+    assert left and not {c for x in left for c in spark.read.parquet(str(x)).columns} & {"keys", "shingles", "parity"}
 
 
 def test_pairs_within_a_family_of_forms(spark):
