@@ -6,12 +6,15 @@ import os
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tallyline.llm.bpe import token_bytes
-from tallyline.llm.token_alignment import align_tokens, link_counts, score_links
+from tallyline.llm import bpe
+from tallyline.llm.bpe import FragmentCoder, token_bytes
+from tallyline.llm.texts import slices
+from tallyline.llm.token_alignment import PieceCoder, align_tokens, link_counts, score_links
 from tests.llm import plain
 
 BYTE_LEVEL, PIECES = (os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -72,3 +75,36 @@ def test_no_documents(spark):
     nothing = align_tokens(spark.createDataFrame([], SCHEMA), BYTE_LEVEL, PIECES)
     assert nothing.collect() == []
     assert score_links(nothing, link_counts(nothing)).collect() == []
+
+
+def coders():
+    with open(BYTE_LEVEL, encoding="utf-8") as one, open(PIECES, "rb") as two:
+        return FragmentCoder(one.read()), PieceCoder(two.read())
+
+
+def test_marks_at_words_need_no_new_encoding():
+    text = " (word), word; word: word! \"word\" word) e\u0301, \n<word> word\n  word"
+    coder = coders()[1]
+    for part in slices(pa.array([text, " word", text])):
+        ids, first = coder.encode(part)
+    want = [coder.model.encode(x[1:]) for x in (text, " word", text)]
+    assert [ids[a:b].tolist() for a, b in zip(first, first[1:], strict=False)] == want
+    learned = []
+    coder.coded = lambda texts: learned.extend(texts) or [[] for _ in texts]
+    for part in slices(pa.array([" word: (word) word, word!"])):
+        coder.encode(part)
+    assert learned == []
+
+
+@pytest.mark.parametrize("which", [0, 1])
+def test_fragments_that_come_again_are_kept(monkeypatch, which):
+    monkeypatch.setattr(bpe, "MOST_KNOWN", 40)
+    coder, learned = coders()[which], []
+    coded = coder.coded
+    coder.coded = lambda texts: learned.extend(texts) or coded(texts)
+    for number in range(200):
+        text = f" often {'qxzjk'[number % 5] * (number // 5 + 1)}"
+        (part,) = slices(pa.array([text]))
+        assert coder.encode(part)[0].tolist() == coded([text])[0]
+    assert learned.count(" often") == 1
+    assert len(coder.known) < 50
