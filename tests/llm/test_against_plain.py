@@ -10,13 +10,14 @@ from pathlib import Path
 import pytest
 from tokenizers import Tokenizer
 
-from tallyline.llm import bpe, token_counts
+from tallyline.llm import bpe, repeated_passages, token_counts
 from tallyline.llm.components import connected_components
 from tallyline.llm.decontamination import find_leaks
 from tallyline.llm.near_duplicates import near_duplicates
 from tallyline.llm.quality_rules import quality_rules
 from tallyline.llm.repeated_passages import remove_repeated_passages
 from tallyline.llm.sharding import shard_rows
+from tallyline.llm.stored import stored
 from tallyline.session import shared_root
 from tests.llm import plain
 
@@ -107,6 +108,29 @@ def test_a_common_passage_over_many_tasks(spark):
     assert got == [(i, x[1], x[3]) for i, x in enumerate(plain.without_repeats(texts, 200))]
 
 
+def test_batches_tell_each_other_few_windows(spark, monkeypatch):
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    common, sides = letters(190), [(letters(80), letters(80)) for _ in range(15)]
+    texts = [f"{letters(100)}{left}{common}{right}{letters(100)}" for left, right in sides for _ in range(20)]
+    rows = {}
+
+    def counted(df, name):
+        out = stored(df, name)
+        rows[name] = out.count()
+        return out
+
+    monkeypatch.setattr(repeated_passages, "stored", counted)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    try:
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        got = sorted((r.doc_id, r.n_removed, bytes(r.kept)) for r in remove_repeated_passages(docs).collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == [(i, x[1], x[3]) for i, x in enumerate(plain.without_repeats(texts, 200))]
+    assert rows["piece-windows"] < 10_000
+
+
 @pytest.mark.parametrize("block_words", [30, 500_000])
 def test_benchmark_leaks(spark, documents, rows, block_words):
     by_id = dict(rows)
